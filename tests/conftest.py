@@ -66,22 +66,26 @@ def duck(folder: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def _norm(value):
-    if isinstance(value, float) and math.isnan(value):
-        return None
+def _norm(value, float_digits=None):
     if hasattr(value, "item"):
-        return value.item()
+        value = value.item()
+    if isinstance(value, float):
+        if math.isnan(value):
+            return None
+        if float_digits:
+            return float(f"{value:.{float_digits}g}")
     return value
 
 
-def rows(df) -> Counter:
+def rows(df, float_digits=None) -> Counter:
     """Rows of a Spark DataFrame as a multiset of tuples."""
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    return Counter(tuple(_norm(v, float_digits) for v in r) for r in df.collect())
 
 
-def same_rows(df, expected: list[tuple]) -> None:
-    got = rows(df)
-    want = Counter(tuple(_norm(v) for v in r) for r in expected)
+def same_rows(df, expected: list[tuple], float_digits=None) -> None:
+    """Equal multisets of rows; computed doubles compared to ``float_digits``."""
+    got = rows(df, float_digits)
+    want = Counter(tuple(_norm(v, float_digits) for v in r) for r in expected)
     if got != want:
         missing = want - got
         extra = got - want
