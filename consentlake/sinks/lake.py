@@ -62,7 +62,7 @@ class Lake:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def declare(self, name: str, schema: StructType, fmt: str | None = None,
                 partition_by: tuple[str, ...] = (), options: dict | None = None) -> None:
@@ -80,6 +80,9 @@ class Lake:
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
+        """The stored table, its file listing refreshed (another session or
+        application may have written since this session last read it)."""
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def replace(self, df: DataFrame, name: str, fmt: str | None = None,
