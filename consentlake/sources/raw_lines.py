@@ -26,11 +26,15 @@ def classify(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_rows(classified: DataFrame, feed: str) -> DataFrame:
+    """Typed rows of one feed's accepted lines from already classified lines."""
+    mine = classified.where(F.col("path").startswith(f"landing/{feed}/") & (F.col("outcome") == "accepted"))
+    return mine.selectExpr("line_id", *j.typed_columns(schemas.FEEDS[feed]))
+
+
 def ingest_feed(lines: DataFrame, feed: str) -> DataFrame:
     """Typed rows of one feed's accepted lines, keyed by ``line_id``."""
-    schema = schemas.FEEDS[feed]
-    c = classify(lines.where(F.col("path").startswith(f"landing/{feed}/")))
-    return c.where(F.col("outcome") == "accepted").selectExpr("line_id", *j.typed_columns(schema))
+    return typed_rows(classify(lines.where(F.col("path").startswith(f"landing/{feed}/"))), feed)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
