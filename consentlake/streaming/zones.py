@@ -84,9 +84,9 @@ def training_alignment_stream(device: DataFrame, phone: DataFrame) -> DataFrame:
     return z.training_table(device, phone)
 
 
-def stream_lake(spark: SparkSession, landing: str) -> Lake:
+def stream_lake(spark: SparkSession, source: str) -> Lake:
     """The lake database the streaming jobs append to."""
-    return Lake.for_source(spark, landing, suffix="_stream")
+    return Lake.for_source(spark, source, suffix="_stream")
 
 
 def _run(spark: SparkSession, landing: str, df: DataFrame, name: str) -> DataFrame:
