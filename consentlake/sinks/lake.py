@@ -48,11 +48,17 @@ class Lake:
     def for_source(cls, spark: SparkSession, source: str, fmt: str = "parquet", suffix: str = "") -> "Lake":
         """The lake that holds the tables derived from one landing folder.
 
-        The root is ``consentlake.lake.root`` when set, otherwise a folder in
+        The root is ``consentlake.lake.root`` when set (tables then persist
+        across applications), otherwise a folder of this application inside
         the session's checkpoint folder.  Each landing folder gets its own
         database, so runs over different inputs never read each other's tables.
         """
-        root = spark.conf.get(ROOT_CONF, None) or f"{checkpoint_dir(spark)}/consentlake"
+        root = spark.conf.get(ROOT_CONF, None)
+        if not root:
+            # No lake configured: keep this application's tables apart, so two
+            # applications over the same input never replace each other's files.
+            app = re.sub(r"[^0-9a-zA-Z]+", "_", spark.sparkContext.applicationId)
+            root = f"{checkpoint_dir(spark)}/consentlake/{app}"
         return cls(spark, root, _database_for(source) + suffix, fmt)
 
     def location(self, name: str) -> str:
