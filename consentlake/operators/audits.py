@@ -496,3 +496,33 @@ def _consent_pairs(trusted: DataFrame) -> DataFrame:
         .where(F.col("_c_email").isNotNull() & F.col("_c_consent").isNotNull())
         .distinct()
     )
+
+
+def withdrawn_consent(customers: DataFrame, accelerometer_trusted: DataFrame) -> DataFrame:
+    """Emails whose latest record carries no research consent although an older
+    record does, with the trusted readings the zone jobs still keep for them.
+
+    Consent has no end date, so job 1 keeps the older consenting record and
+    job 2 keeps readings under it even after the account dropped consent.
+    The latest records are found with a per-email max (NULL ranks lowest), not
+    a window, so a large account never lands in one task.
+    """
+    c = customers.where(customers["email"].isNotNull())
+    latest = c.groupBy(c["email"].alias("_e")).agg(F.max("lastupdatedate").alias("_m"))
+    tagged = c.join(latest, (c["email"] == latest["_e"]) & c["lastupdatedate"].eqNullSafe(latest["_m"]), "left")
+    is_latest = tagged["_e"].isNotNull()
+    per_email = tagged.groupBy(tagged["email"].alias("email")).agg(
+        F.count_if(~is_latest & tagged[z.CONSENT].isNotNull()).alias("consenting_records"),
+        F.count_if(is_latest & tagged[z.CONSENT].isNotNull()).alias("_latest_consenting"),
+    )
+    withdrawn = per_email.where((F.col("consenting_records") > 0) & (F.col("_latest_consenting") == 0))
+    readings = (
+        accelerometer_trusted.where(accelerometer_trusted["user"].isNotNull())
+        .groupBy(accelerometer_trusted["user"].alias("_u"))
+        .agg(F.count(F.lit(1)).alias("trusted_readings"))
+    )
+    out = withdrawn.join(readings, withdrawn["email"] == readings["_u"], "left")
+    return out.select(
+        "email", "consenting_records",
+        F.coalesce("trusted_readings", F.lit(0)).cast("bigint").alias("trusted_readings"),
+    )

@@ -152,6 +152,12 @@ def rule_drop_report(spark: SparkSession, landing: str) -> DataFrame:
                         zones.accelerometer_trusted, zones.customers_curated, zones.step_trainer_trusted)
 
 
+def audit_withdrawn_consent(spark: SparkSession, landing: str) -> DataFrame:
+    """Accounts whose latest record dropped consent, and the readings still kept."""
+    feeds, zones = _inputs(spark, landing)
+    return a.withdrawn_consent(feeds.customer, zones.accelerometer_trusted)
+
+
 # --- checks ------------------------------------------------------------------
 
 
@@ -462,3 +468,14 @@ CONSENT_NOT_NULL_CHECK_SQL = (
     "AS violations, CASE WHEN COUNT(*) FILTER (WHERE sharewithresearchasofdate IS NULL) = 0 THEN 'PASS' "
     "ELSE 'FAIL' END AS status FROM ct"
 )
+AUDIT_WITHDRAWN_CONSENT_SQL = (
+    f"WITH {ZONE_CTES}, c AS (SELECT * FROM customer_landing WHERE email IS NOT NULL), "
+    "m AS (SELECT email, MAX(lastupdatedate) AS m FROM c GROUP BY email), "
+    "t AS (SELECT c.email, (c.lastupdatedate IS NOT DISTINCT FROM m.m) AS latest, "
+    "c.sharewithresearchasofdate IS NOT NULL AS consents FROM c JOIN m ON c.email = m.email), "
+    "e AS (SELECT email, COUNT(*) FILTER (WHERE NOT latest AND consents) AS consenting_records, "
+    "COUNT(*) FILTER (WHERE latest AND consents) AS latest_consenting FROM t GROUP BY email) "
+    "SELECT e.email, e.consenting_records, "
+    '(SELECT COUNT(*) FROM accelerometer_trusted a WHERE a."user" = e.email) AS trusted_readings '
+    "FROM e WHERE consenting_records > 0 AND latest_consenting = 0"
+)

@@ -1,13 +1,16 @@
-"""A run ledger: one small append-only table recording each step's state.
+"""A run ledger: an append-only Parquet folder recording each step's state.
 
-Multi-step jobs record a step as done after its table is stored, so a stopped
-run can be resumed with the same run id and skips what is already stored.
+Multi-step jobs record a step after its table is stored, so a stopped run can
+be resumed with the same run id and skip what is already stored.  The ledger
+is plain files in the lake folder, not a catalog table, so a new application
+finds it without declaring anything.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from consentlake.sinks.lake import Lake
@@ -19,20 +22,20 @@ SCHEMA = "run_id string, step string, state string, detail string, recorded_at t
 class RunLedger:
     def __init__(self, lake: Lake):
         self.lake = lake
+        self.path = lake.location(LEDGER)
 
     def record(self, run_id: str, step: str, state: str, detail: str = "") -> None:
         row = [(run_id, step, state, detail, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.lake.append(self.lake.spark.createDataFrame(row, SCHEMA), LEDGER)
+        self.lake.spark.createDataFrame(row, SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def states(self, run_id: str) -> dict[str, tuple[str, str]]:
         """Latest (state, detail) of each step of one run.
 
-        The ledger holds a few rows per run, so it is read on the driver.
+        The ledger holds a few rows per run, so they are read on the driver.
         """
-        if not self.lake.exists(LEDGER):
+        try:
+            ledger = self.lake.spark.read.schema(SCHEMA).parquet(self.path)
+            rows = ledger.where(F.col("run_id") == run_id).orderBy("recorded_at").collect()
+        except AnalysisException:
             return {}
-        rows = (
-            self.lake.table(LEDGER).where(F.col("run_id") == run_id)
-            .orderBy("recorded_at").collect()
-        )
         return {r["step"]: (r["state"], r["detail"]) for r in rows}

@@ -36,6 +36,7 @@ CASES = [
     ("customers_without_consent", plans.customers_without_consent, plans.CUSTOMERS_WITHOUT_CONSENT_SQL),
     ("consenting_emails", plans.consenting_emails, plans.CONSENTING_EMAILS_SQL),
     ("consent_not_null_check", plans.consent_not_null_check, plans.CONSENT_NOT_NULL_CHECK_SQL),
+    ("audit_withdrawn_consent", plans.audit_withdrawn_consent, plans.AUDIT_WITHDRAWN_CONSENT_SQL),
 ]
 
 
