@@ -428,7 +428,7 @@ def rule_drops(customer: DataFrame, accelerometer: DataFrame, step_trainer: Data
     make ``rows_out`` exceed ``rows_in - rows_dropped``.  The training table's
     size comes from per-instant counts rather than the join itself.
     """
-    users = _active_users_frame(accelerometer_trusted)
+    users = z.active_users(accelerometer_trusted)
     serials = curated.select(curated["serialnumber"].alias("_s")).where(F.col("_s").isNotNull()).distinct()
     instants = (
         accelerometer_trusted.select(accelerometer_trusted["timestamp"].alias("_i"))
@@ -482,14 +482,6 @@ def rule_drops(customer: DataFrame, accelerometer: DataFrame, step_trainer: Data
     )
 
 
-def _active_users_frame(accelerometer_trusted: DataFrame) -> DataFrame:
-    return (
-        accelerometer_trusted.select(accelerometer_trusted["user"].alias("_a_user"))
-        .where(F.col("_a_user").isNotNull())
-        .distinct()
-    )
-
-
 def _consent_pairs(trusted: DataFrame) -> DataFrame:
     return (
         trusted.select(trusted["email"].alias("_c_email"), trusted[z.CONSENT].alias("_c_consent"))

@@ -84,8 +84,11 @@ def pre_consent_readings(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     )
 
 
-def _active_users(accelerometer_trusted: DataFrame) -> DataFrame:
-    # Pre-aggregate to distinct users before the join: a hot account is one row.
+def active_users(accelerometer_trusted: DataFrame) -> DataFrame:
+    """Distinct non-NULL users of the trusted readings, as ``_a_user``.
+
+    Pre-aggregated before any join, so a hot account is a single row.
+    """
     return (
         accelerometer_trusted.select(accelerometer_trusted["user"].alias("_a_user"))
         .where(F.col("_a_user").isNotNull())
@@ -99,7 +102,7 @@ def active_customers(trusted: DataFrame, accelerometer_trusted: DataFrame) -> Da
     Written as a semi join on the distinct reading users, which gives the same
     rows as join-then-DISTINCT without fanning customers out over readings.
     """
-    users = _active_users(accelerometer_trusted)
+    users = active_users(accelerometer_trusted)
     return (
         trusted.join(users, trusted["email"] == users["_a_user"], "left_semi")
         .select(*_own(trusted, CUSTOMER_COLUMNS))
@@ -112,7 +115,7 @@ def inactive_customers(trusted: DataFrame, accelerometer_trusted: DataFrame) ->
 
     Records with a NULL email are included: they can never be active.
     """
-    users = _active_users(accelerometer_trusted)
+    users = active_users(accelerometer_trusted)
     return (
         trusted.join(users, trusted["email"] == users["_a_user"], "left_anti")
         .select(*_own(trusted, CUSTOMER_COLUMNS))

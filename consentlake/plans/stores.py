@@ -208,12 +208,13 @@ def merge_latest(lake: Lake, batch: DataFrame, name: str = SNAPSHOT, buckets: in
 
 
 def latest_customer_per_email(spark: SparkSession, landing: str) -> DataFrame:
-    """Merge every customer record into a fresh snapshot of each email's latest."""
+    """Merge every customer record into the snapshot of each email's latest.
+
+    Merging is idempotent, so running the job again over the same records
+    leaves the snapshot unchanged.
+    """
     lake = Lake.for_source(spark, landing)
-    customers = read_landing(spark, landing).customer
-    empty = snapshot.with_bucket(customers.limit(0), 64)
-    lake.replace(empty, SNAPSHOT, partition_by=(snapshot.BUCKET,))
-    return merge_latest(lake, customers)
+    return merge_latest(lake, read_landing(spark, landing).customer)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------
