@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from consentlake import schemas
+from consentlake.functions import json_lines as j
 from consentlake.sinks.lake import Lake
 from consentlake.sources import raw_lines as r
 from consentlake.streaming.zones import checkpoint_of, read_stream, run_to_completion, stream_lake
@@ -77,3 +78,38 @@ def stream_ingest_landing_lines(spark: SparkSession, landing: str) -> DataFrame:
     src = read_stream(spark, landing, LINES_SCHEMA, "landing_lines")
     run_to_completion(ingest_lines_stream(src, lake))
     return routed_table(lake, OUTCOMES)
+
+
+def read_feed_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines of every JSON-lines file below ``folder``, nested
+    folders included, with each line's file and the file's arrival time."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value"),
+    )
+
+
+def route_feed_files(lines: DataFrame, feed: str, lake: Lake, available_now: bool = True):
+    """Route a stream of one feed's file lines: typed rows to ``<feed>_landing``,
+    rejected lines to ``<feed>_quarantine``, blank lines skipped.  Each batch
+    overwrites its own folders, so a replayed batch lands once."""
+    def route(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.withColumn("_w", F.expr(j.WRAPPED)).withColumn("outcome", F.expr(j.OUTCOME)).persist()
+        try:
+            typed = parsed.where(F.col("outcome") == "accepted").selectExpr(
+                "file_path", *j.typed_columns(schemas.FEEDS[feed]))
+            _write_batch(typed, lake, f"{feed}_landing", batch_id)
+            _write_batch(parsed.where(F.col("outcome") == "rejected").select("file_path", "value"),
+                         lake, f"{feed}_quarantine", batch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = lines.writeStream.foreachBatch(route).option(
+        "checkpointLocation", checkpoint_of(lake, f"{feed}_files_router"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

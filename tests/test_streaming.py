@@ -79,3 +79,23 @@ def test_line_router_routes_each_line_once(spark):
     for feed in schemas.FEEDS:
         assert rows(si.routed_table(lake, f"{feed}_landing")) == rows(
             getattr(ingest_plans, f"ingest_{feed}_lines")(spark, folder))
+
+
+def test_feed_folder_stream_picks_up_nested_and_late_files(spark, scratch_dir):
+    # Made-up device lines in a dated folder tree, one file under replay/.
+    root = os.path.join(scratch_dir, "landing", "step_trainer")
+    day = os.path.join(root, "2024", "03", "01")
+    os.makedirs(os.path.join(day, "replay"))
+    with open(os.path.join(day, "a.json"), "w") as f:
+        f.write('{"sensorReadingTime":1,"serialNumber":"S","distanceFromObject":5}\n<html>\n\n')
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), "feed_folder_stream_test")
+    si.run_to_completion(si.route_feed_files(si.read_feed_files_stream(spark, root), "step_trainer", lake))
+    with open(os.path.join(day, "replay", "b.json"), "w") as f:
+        f.write('{"SENSORREADINGTIME":"2","serialnumber":"S","distancefromobject":-1}\n')
+    for _ in range(2):
+        si.run_to_completion(si.route_feed_files(si.read_feed_files_stream(spark, root), "step_trainer", lake))
+    typed = {(r["sensorreadingtime"], r["serialnumber"], r["distancefromobject"])
+             for r in si.routed_table(lake, "step_trainer_landing").collect()}
+    assert typed == {(1, "S", 5), (2, "S", -1)}
+    assert si.routed_table(lake, "step_trainer_landing").count() == 2
+    assert [r["value"] for r in si.routed_table(lake, "step_trainer_quarantine").collect()] == ["<html>"]
