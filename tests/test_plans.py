@@ -70,3 +70,40 @@ def test_hot_account_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_instant_of_the_alignment_is_split(spark):
+    # Made-up readings: a third of the phone rows share one instant with ten device rows.
+    n = 240_000
+    phone = spark.range(n).select(
+        F.lit("u@x").alias("user"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).cast("bigint").alias("timestamp"),
+        (F.col("id") / 7).alias("x"), F.lit(0.1).alias("y"), F.lit(-1.0).alias("z"),
+    ).repartition(16)
+    device = spark.range(20_000).select(
+        F.when(F.col("id") < 10, F.lit(0)).otherwise(F.col("id") * 3 + 1).cast("bigint").alias("sensorreadingtime"),
+        F.lit("S").alias("serialnumber"), F.lit(7).alias("distancefromobject"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = z.align_on_time(device, phone)
+        text = final_plan(out)
+        assert "skew=true" in text.replace(" ", "")
+        hot = phone.where("timestamp = 0").count()
+        expected = 10 * hot + phone.where("timestamp % 3 = 1 AND timestamp BETWEEN 31 AND 59998").count()
+        assert out.count() == expected
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
