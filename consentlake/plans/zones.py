@@ -13,11 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from consentlake.operators import zones as z
+from consentlake.operators.sql import zone_tables_sql
 from consentlake.schemas import TRAINING_COLUMNS
 from consentlake.sinks.lake import Lake
 from consentlake.sources.landing import LandingFeeds, read_landing
 
 
+JOB_ORDER = [
+    "customer_trusted",
+    "accelerometer_trusted",
+    "customers_curated",
+    "step_trainer_trusted",
+    "machine_learning_curated",
+]
+
+
 @dataclass(frozen=True)
 class Zones:
     """The five zone tables of one run, as DataFrames."""
@@ -45,6 +55,11 @@ def build_zones(feeds: LandingFeeds, cutoff: bool = True, gate: str = "curated")
     return Zones(customer_trusted, accelerometer_trusted, customers_curated, step_trainer_trusted, training)
 
 
+def stored_zones(lake: Lake) -> Zones:
+    """The five zone tables as stored in the lake, for audits of a finished run."""
+    return Zones(*[lake.table(name) for name in JOB_ORDER])
+
+
 # --- stored jobs -------------------------------------------------------------
 
 
@@ -80,15 +95,6 @@ def job_machine_learning_curated(lake: Lake) -> DataFrame:
     return lake.replace(out, "machine_learning_curated")
 
 
-JOB_ORDER = [
-    "customer_trusted",
-    "accelerometer_trusted",
-    "customers_curated",
-    "step_trainer_trusted",
-    "machine_learning_curated",
-]
-
-
 def run_jobs(lake: Lake, feeds: LandingFeeds, upto: str = "machine_learning_curated",
              skip: set[str] | None = None) -> DataFrame:
     """Run the stored jobs in dependency order up to and including ``upto``.
@@ -191,6 +197,13 @@ def owner_scoped_alignment(spark: SparkSession, landing: str) -> DataFrame:
     return z.keep_columns(out, TRAINING_COLUMNS)
 
 
+def machine_learning_curated_sql(spark: SparkSession, landing: str) -> DataFrame:
+    """The training table computed through the Spark SQL forms of the five rules,
+    each statement run over named DataFrames."""
+    feeds = read_landing(spark, landing)
+    return zone_tables_sql(spark, feeds.customer, feeds.accelerometer, feeds.step_trainer)["machine_learning_curated"]
+
+
 def device_consent_cutoff(spark: SparkSession, landing: str) -> DataFrame:
     """Job 4 with readings before the gating record's consent dropped."""
     feeds = read_landing(spark, landing)

@@ -28,6 +28,7 @@ CASES = [
      plans.MACHINE_LEARNING_CURATED_BY_TRUSTED_GATE_SQL),
     ("owner_scoped_alignment", plans.owner_scoped_alignment, plans.OWNER_SCOPED_ALIGNMENT_SQL),
     ("device_consent_cutoff", plans.device_consent_cutoff, plans.DEVICE_CONSENT_CUTOFF_SQL),
+    ("machine_learning_curated_sql", plans.machine_learning_curated_sql, plans.MACHINE_LEARNING_CURATED_SQL),
 ]
 
 
@@ -50,3 +51,15 @@ def test_rerun_replaces_instead_of_appending(spark):
     folder = data_dir("sf0.001")
     first = plans.customer_trusted(spark, folder).count()
     assert plans.customer_trusted(spark, folder).count() == first
+
+
+def test_stored_zones_equal_the_composed_ones(spark):
+    from consentlake.sinks.lake import Lake
+    from consentlake.sources.landing import read_landing
+
+    folder = data_dir("sf0.001")
+    plans.machine_learning_curated(spark, folder)
+    stored = plans.stored_zones(Lake.for_source(spark, folder))
+    composed = plans.build_zones(read_landing(spark, folder))
+    for name in plans.JOB_ORDER:
+        assert rows(getattr(stored, name)) == rows(getattr(composed, name)), name
