@@ -8,9 +8,24 @@ from pyspark.sql import functions as F
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def as_calendar_date(text: Column) -> Column:
-    """The date named by ``YYYY-MM-DD`` text, or NULL when the text has another
-    shape or names no day of the proleptic Gregorian calendar (``1975-02-30``).
-    No trimming: surrounding spaces make the text unusable."""
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")
-    return F.when(text.rlike(DATE_SHAPE), parsed)
+def is_calendar_date(text: Column) -> Column:
+    """True when ``text`` is ``YYYY-MM-DD`` naming a real day of the proleptic
+    Gregorian calendar (years 0000-9999; ``1975-02-30`` is not a day).
+
+    Checked arithmetically rather than with a date parser, so no era, time
+    zone or calendar switch is involved.  No trimming: surrounding spaces make
+    the text unusable.  NULL stays NULL.
+    """
+    year = F.substring(text, 1, 4).cast("int")
+    month = F.substring(text, 6, 2).cast("int")
+    day = F.substring(text, 9, 2).cast("int")
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    last_day = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    shaped = text.rlike(DATE_SHAPE)
+    return F.when(text.isNull(), F.lit(None)).otherwise(
+        shaped & F.coalesce(month.between(1, 12) & day.between(F.lit(1), last_day), F.lit(False))
+    )

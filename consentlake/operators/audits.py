@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentlake.functions.dates import as_calendar_date
+from consentlake.functions.dates import is_calendar_date
 from consentlake.functions.keys import normal_key
 from consentlake.operators import zones as z
 from consentlake.schemas import CUSTOMER_COLUMNS
@@ -94,12 +94,16 @@ def reused_serials(customers: DataFrame) -> DataFrame:
 
 
 def bad_birthdays(customers: DataFrame, lo: str = "1900-01-01", hi: str = "2024-12-31") -> DataFrame:
-    """Records whose birthday text is not a usable date, with the reason."""
-    day = as_calendar_date(customers["birthday"])
-    lo_d, hi_d = dt.date.fromisoformat(lo), dt.date.fromisoformat(hi)
+    """Records whose birthday text is not a usable date, with the reason.
+
+    Valid ``YYYY-MM-DD`` text orders like the dates it names, so the range test
+    compares text with the ISO bounds.
+    """
+    text = customers["birthday"]
+    lo, hi = dt.date.fromisoformat(lo).isoformat(), dt.date.fromisoformat(hi).isoformat()
     reason = (
-        F.when(day.isNull(), F.lit("unparseable"))
-        .when((day < F.lit(lo_d)) | (day > F.lit(hi_d)), F.lit("out_of_range"))
+        F.when(~is_calendar_date(text), F.lit("unparseable"))
+        .when((text < F.lit(lo)) | (text > F.lit(hi)), F.lit("out_of_range"))
     )
     return (
         customers.where(customers["birthday"].isNotNull())
