@@ -23,8 +23,9 @@ from tests.conftest import data_dir, rows
     (sz.stream_step_trainer_trusted, zone_plans.step_trainer_trusted),
     (sz.stream_training_alignment, zone_plans.machine_learning_curated),
 ], ids=["customer", "accelerometer", "step_trainer", "alignment"])
-def test_stream_equals_batch_and_rerun_adds_nothing(spark, stream, batch):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_equals_batch_and_rerun_adds_nothing(spark, stream, batch, scale):
+    folder = data_dir(scale)
     expected = rows(batch(spark, folder))
     assert rows(stream(spark, folder)) == expected
     assert rows(stream(spark, folder)) == expected
