@@ -2,11 +2,15 @@
 
     python -m consentlake list
     python -m consentlake run JOB --landing FOLDER [--lake ROOT] [--out PATH]
+    python -m consentlake step ZONE_TABLE --landing FOLDER --lake ROOT
 
-JOB is any job of ``consentlake.plans`` or ``consentlake.streaming`` taking
-a session and a landing folder.  Stored jobs write into the lake (``--lake``
-or the ``consentlake.lake.root`` setting, else the session's checkpoint
-folder); ``--out`` also writes the job's result as Parquet.
+``run`` runs any job of ``consentlake.plans`` or ``consentlake.streaming``
+taking a session and a landing folder (zone jobs build their upstream tables
+first).  ``step`` runs one zone job alone: it reads its upstream tables by
+name from the lake, as stored by earlier applications, and replaces its own.
+Stored tables go to the lake (``--lake`` or the ``consentlake.lake.root``
+setting, else the session's checkpoint folder); ``--out`` also writes the
+result as Parquet.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ import sys
 
 from consentlake.plans import audits, ingest, stores, zones
 from consentlake.session import build_session
+from consentlake.sinks.lake import Lake
+from consentlake.sources.landing import read_landing
 from consentlake.streaming import ingest as stream_ingest
 from consentlake.streaming import zones as stream_zones
 
@@ -45,8 +51,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--lake", help="root folder of the lake (shared storage on a cluster)")
     run.add_argument("--out", help="also write the result as Parquet here")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    step = sub.add_parser("step", help="run one zone job over stored upstream tables")
+    step.add_argument("table", choices=zones.JOB_ORDER)
+    step.add_argument("--landing", required=True)
+    step.add_argument("--lake", required=True)
+    step.add_argument("--master")
     args = parser.parse_args(argv)
 
+    if args.command == "step":
+        spark = build_session(f"consentlake-{args.table}", master=args.master,
+                              conf={"consentlake.lake.root": args.lake})
+        lake = Lake.for_source(spark, args.landing)
+        done = set(zones.JOB_ORDER[: zones.JOB_ORDER.index(args.table)])
+        out = zones.run_jobs(lake, read_landing(spark, args.landing), upto=args.table, skip=done)
+        print(f"{lake.qualified(args.table)}: {out.count()} rows")
+        return 0
+
     available = jobs()
     if args.command == "list":
         for name in sorted(available):

@@ -85,9 +85,24 @@ class Lake:
         if partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
+    def attach(self, name: str, schema: StructType | None = None, fmt: str | None = None) -> None:
+        """Register a table stored by an earlier application over its folder.
+
+        Parquet keeps its schema in the files; text formats need ``schema``.
+        """
+        if self.exists(name):
+            return
+        fmt = fmt or self.fmt
+        cols = f" ({ddl(schema)})" if schema is not None else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)}{cols} USING {fmt} LOCATION '{self.location(name)}'"
+        )
+
     def table(self, name: str) -> DataFrame:
-        """The stored table, its file listing refreshed (another session or
-        application may have written since this session last read it)."""
+        """The stored table, attached if an earlier application stored it, and
+        its file listing refreshed (another session or application may have
+        written since this session last read it)."""
+        self.attach(name)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
