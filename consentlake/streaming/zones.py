@@ -16,6 +16,7 @@ pair may complete whenever its second side arrives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -78,10 +79,31 @@ def step_trainer_trusted_stream(readings: DataFrame, curated: DataFrame) -> Data
     return z.device_gate(readings, curated)
 
 
-def training_alignment_stream(device: DataFrame, phone: DataFrame) -> DataFrame:
+def training_alignment_stream(device: DataFrame, phone: DataFrame,
+                              allowed_lateness: str | None = None) -> DataFrame:
     """Job 5 as a stream-stream join: a pair is emitted when its later side
-    arrives, however late."""
-    return z.training_table(device, phone)
+    arrives.
+
+    By default nothing is ever late: both sides stay in state so a pair can
+    complete however late its second reading lands.  ``allowed_lateness``
+    (e.g. ``"2 days"``) opts into event-time watermarks on both sides; the
+    instant equality then also equates the watermarked event times, so Spark
+    evicts state older than the allowance, and pairs whose second side lands
+    later than that are not produced.
+    """
+    if allowed_lateness is None:
+        return z.training_table(device, phone)
+    d = device.withColumn("_d_event", F.timestamp_millis("sensorreadingtime")).withWatermark(
+        "_d_event", allowed_lateness)
+    p = phone.select(
+        F.col("timestamp").alias("_p_time"), F.col("x").alias("_p_x"), F.col("y").alias("_p_y"),
+        F.col("z").alias("_p_z"), F.timestamp_millis("timestamp").alias("_p_event"),
+    ).withWatermark("_p_event", allowed_lateness)
+    joined = d.join(p, (d["sensorreadingtime"] == p["_p_time"]) & (d["_d_event"] == p["_p_event"]), "inner")
+    return joined.select(
+        *[d[c] for c in schemas.STEP_TRAINER_COLUMNS],
+        p["_p_x"].alias("x"), p["_p_y"].alias("y"), p["_p_z"].alias("z"),
+    )
 
 
 def stream_lake(spark: SparkSession, source: str) -> Lake:

@@ -100,3 +100,17 @@ def test_feed_folder_stream_picks_up_nested_and_late_files(spark, scratch_dir):
     assert typed == {(1, "S", 5), (2, "S", -1)}
     assert si.routed_table(lake, "step_trainer_landing").count() == 2
     assert [r["value"] for r in si.routed_table(lake, "step_trainer_quarantine").collect()] == ["<html>"]
+
+
+def test_bounded_lateness_alignment_equals_unbounded_when_nothing_is_late(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    zones = zone_plans.build_zones(read_landing(spark, folder))
+    dev_dir, ph_dir = os.path.join(scratch_dir, "dev"), os.path.join(scratch_dir, "ph")
+    zones.step_trainer_trusted.write.parquet(dev_dir)
+    zones.accelerometer_trusted.write.parquet(ph_dir)
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), "stream_lateness_test")
+    d = sz.read_stream(spark, dev_dir, schemas.STEP_TRAINER)
+    p = sz.read_stream(spark, ph_dir, schemas.ACCELEROMETER)
+    query = sz.start_append(sz.training_alignment_stream(d, p, allowed_lateness="36500 days"), lake, "ml")
+    sz.run_to_completion(query)
+    assert rows(lake.table("ml")) == rows(zones.machine_learning_curated)
