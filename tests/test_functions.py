@@ -25,6 +25,7 @@ def _python_date(text):
 
 
 def test_calendar_dates(spark):
+    # Made-up date text, valid and invalid.
     samples = ["1975-02-30", "2000-02-29", "1900-02-29", "1600-02-29", "0000-02-29", "1323-01-01", "2024-13-01",
                "2024-00-10", "2024-01-00", "2024-1-01", " 1980-01-01", "", "abcd-ef-gh", "1980-04-31",
                "1980-04-30", "9999-12-31", None]
@@ -34,6 +35,7 @@ def test_calendar_dates(spark):
 
 
 def test_keys_and_blanks(spark):
+    # Made-up emails and blank values.
     samples = [" A@X.com\t", "a@x.com", "\r\n", "", "  ", "x", None]
     df = spark.createDataFrame([(s,) for s in samples], "t string")
     got = {r["t"]: (r["n"], r["b"]) for r in df.select("t", normal_key(df["t"]).alias("n"), is_blank(df["t"]).alias("b")).collect()}
