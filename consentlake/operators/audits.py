@@ -522,3 +522,57 @@ def withdrawn_consent(customers: DataFrame, accelerometer_trusted: DataFrame) ->
         "email", "consenting_records",
         F.coalesce("trusted_readings", F.lit(0)).cast("bigint").alias("trusted_readings"),
     )
+
+
+def alignment_coverage(device: DataFrame, curated: DataFrame, phone: DataFrame) -> DataFrame:
+    """Per trusted device serial: readings, readings with any trusted phone
+    reading at the same instant, and readings with one taken by an owner of the
+    device (an email on a curated record carrying the serial).
+
+    Instants and (user, instant) pairs are de-duplicated before the joins, so
+    each reading meets at most one row on each side.
+    """
+    instants = phone.select(phone["timestamp"].alias("_i")).where(F.col("_i").isNotNull()).distinct()
+    owners = (
+        curated.where(curated["serialnumber"].isNotNull() & curated["email"].isNotNull())
+        .select(curated["serialnumber"].alias("_o_serial"), curated["email"].alias("_o_email"))
+        .distinct()
+    )
+    user_instants = (
+        phone.where(phone["user"].isNotNull() & phone["timestamp"].isNotNull())
+        .select(phone["user"].alias("_u"), phone["timestamp"].alias("_t"))
+        .distinct()
+    )
+    # Device (serial, instant) pairs with an owner's phone reading at that instant.
+    owned = (
+        owners.join(user_instants, owners["_o_email"] == user_instants["_u"])
+        .select(F.col("_o_serial").alias("_os"), F.col("_t").alias("_ot"))
+        .distinct()
+    )
+    d = device.where(device["serialnumber"].isNotNull())
+    flagged = d.join(instants, d["sensorreadingtime"] == instants["_i"], "left").join(
+        owned, (d["serialnumber"] == owned["_os"]) & (d["sensorreadingtime"] == owned["_ot"]), "left"
+    )
+    return flagged.groupBy(d["serialnumber"]).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.col("_i")).alias("any_aligned"),
+        F.count(F.col("_ot")).alias("owner_aligned"),
+    )
+
+
+def readings_before_registration(readings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per phone user: readings taken before the user's account existed (before
+    the earliest registration instant of its customer records), typically
+    device clocks reset towards 1970."""
+    first = (
+        customers.where(customers["email"].isNotNull() & customers["registrationdate"].isNotNull())
+        .groupBy(customers["email"].alias("_e"))
+        .agg(F.min("registrationdate").alias("registered_at"))
+    )
+    r = readings.where(readings["timestamp"].isNotNull())
+    early = r.join(first, (r["user"] == first["_e"]) & (r["timestamp"] < first["registered_at"]), "inner")
+    return early.groupBy(r["user"].alias("user")).agg(
+        F.first("registered_at").alias("registered_at"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min(r["timestamp"]).alias("earliest_reading"),
+    )

@@ -158,6 +158,18 @@ def audit_withdrawn_consent(spark: SparkSession, landing: str) -> DataFrame:
     return a.withdrawn_consent(feeds.customer, zones.accelerometer_trusted)
 
 
+def alignment_coverage_per_device(spark: SparkSession, landing: str) -> DataFrame:
+    """Per trusted device: readings that align with any phone, and with an owner's."""
+    _, zones = _inputs(spark, landing)
+    return a.alignment_coverage(zones.step_trainer_trusted, zones.customers_curated, zones.accelerometer_trusted)
+
+
+def audit_readings_before_registration(spark: SparkSession, landing: str) -> DataFrame:
+    """Phone readings dated before their account was registered (clock resets)."""
+    feeds = read_landing(spark, landing)
+    return a.readings_before_registration(feeds.accelerometer, feeds.customer)
+
+
 # --- checks ------------------------------------------------------------------
 
 
@@ -479,3 +491,17 @@ AUDIT_WITHDRAWN_CONSENT_SQL = (
     '(SELECT COUNT(*) FROM accelerometer_trusted a WHERE a."user" = e.email) AS trusted_readings '
     "FROM e WHERE consenting_records > 0 AND latest_consenting = 0"
 )
+ALIGNMENT_COVERAGE_PER_DEVICE_SQL = (
+    f"WITH {ZONE_CTES} SELECT s.serialnumber, COUNT(*) AS readings, "
+    'COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM accelerometer_trusted a WHERE a."timestamp" = s.sensorreadingtime)) '
+    "AS any_aligned, COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM customers_curated c JOIN accelerometer_trusted a "
+    'ON a."user" = c.email WHERE c.serialnumber = s.serialnumber AND a."timestamp" = s.sensorreadingtime)) '
+    "AS owner_aligned FROM step_trainer_trusted s WHERE s.serialnumber IS NOT NULL GROUP BY s.serialnumber"
+)
+AUDIT_READINGS_BEFORE_REGISTRATION_SQL = (
+    "WITH f AS (SELECT email, MIN(registrationdate) AS registered_at FROM customer_landing "
+    "WHERE email IS NOT NULL AND registrationdate IS NOT NULL GROUP BY email) "
+    'SELECT a."user", f.registered_at, COUNT(*) AS readings, MIN(a."timestamp") AS earliest_reading '
+    'FROM accelerometer_landing a JOIN f ON a."user" = f.email AND a."timestamp" < f.registered_at '
+    'GROUP BY a."user", f.registered_at'
+)

@@ -37,6 +37,10 @@ CASES = [
     ("consenting_emails", plans.consenting_emails, plans.CONSENTING_EMAILS_SQL),
     ("consent_not_null_check", plans.consent_not_null_check, plans.CONSENT_NOT_NULL_CHECK_SQL),
     ("audit_withdrawn_consent", plans.audit_withdrawn_consent, plans.AUDIT_WITHDRAWN_CONSENT_SQL),
+    ("alignment_coverage_per_device", plans.alignment_coverage_per_device,
+     plans.ALIGNMENT_COVERAGE_PER_DEVICE_SQL),
+    ("audit_readings_before_registration", plans.audit_readings_before_registration,
+     plans.AUDIT_READINGS_BEFORE_REGISTRATION_SQL),
 ]
 
 
