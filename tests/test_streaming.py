@@ -114,3 +114,33 @@ def test_bounded_lateness_alignment_equals_unbounded_when_nothing_is_late(spark,
     query = sz.start_append(sz.training_alignment_stream(d, p, allowed_lateness="36500 days"), lake, "ml")
     sz.run_to_completion(query)
     assert rows(lake.table("ml")) == rows(zones.machine_learning_curated)
+
+
+def _forget_last_commit(checkpoint):
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+def test_replayed_batches_do_not_duplicate(spark, scratch_dir):
+    # A crash after the outputs were written but before the batch was marked
+    # committed: the restart replays the batch, and the outputs stay exact.
+    folder = data_dir("sf0.001")
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), "stream_replay_test")
+    src = sz.read_stream(spark, folder, si.LINES_SCHEMA, "landing_lines")
+    si.run_to_completion(si.ingest_lines_stream(src, lake))
+    once = rows(si.routed_table(lake, si.OUTCOMES))
+    _forget_last_commit(sz.checkpoint_of(lake, "landing_lines_router"))
+    si.run_to_completion(si.ingest_lines_stream(sz.read_stream(spark, folder, si.LINES_SCHEMA, "landing_lines"), lake))
+    assert rows(si.routed_table(lake, si.OUTCOMES)) == once
+
+    customers = sz.read_stream(spark, folder, schemas.CUSTOMER, "customer_landing")
+    sz.run_to_completion(sz.start_append(sz.customer_trusted_stream(customers), lake, "ct"))
+    first = rows(lake.table("ct"))
+    _forget_last_commit(sz.checkpoint_of(lake, "ct"))
+    customers = sz.read_stream(spark, folder, schemas.CUSTOMER, "customer_landing")
+    sz.run_to_completion(sz.start_append(sz.customer_trusted_stream(customers), lake, "ct"))
+    assert rows(lake.table("ct")) == first
