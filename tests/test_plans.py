@@ -107,3 +107,17 @@ def test_hot_instant_of_the_alignment_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _all_jobs():
+    from consentlake.cli import jobs
+
+    return sorted(jobs().items())
+
+
+@pytest.mark.parametrize("name,job", _all_jobs(), ids=[n for n, _ in _all_jobs()])
+def test_no_job_plans_a_cross_join_or_python(spark, name, job):
+    df = job(spark, data_dir("sf0.001"))
+    text = plan_text(df)
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert forbidden not in text, (name, forbidden)
