@@ -8,11 +8,12 @@ A line is *blank* when it is empty or only space, tab, CR and LF.  It is
 and *rejected* otherwise (truncated text, arrays, bare values, markup, a
 byte-order mark, two objects on one line).
 
-Acceptance is decided by a single parse of ``[<line>,{"\\u0000":0}]`` as an
-array of maps: the parse succeeds with two elements, the first an object and
-the second the sentinel, only when the line holds one complete object and
-nothing after it (a line would have to contain the sentinel text itself to
-defeat this).
+Acceptance is decided by a single parse of ``[<line>,{"\\u0000":<h>}]`` as an
+array of maps, where ``<h>`` is the line's own xxhash64: the parse yields two
+elements, the first an object and the second the sentinel carrying ``h``,
+only when the line holds one complete object and nothing after it.  A line
+cannot smuggle in a sentinel that closes the array early without containing
+its own hash.
 
 Keys match a column when, lower-cased, they equal its name; when a line
 spells a column several ways the last spelling wins.  Values are typed
@@ -26,15 +27,20 @@ from __future__ import annotations
 
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
-# Sentinel object appended after the line inside the wrapping array (SQL text:
-# the doubled backslash leaves the JSON escape \u0000 in the parsed string).
-_SENTINEL = '{"\\\\u0000":0}'
+# Sentinel object appended after the line inside the wrapping array, keyed by
+# the JSON escape \u0000 (SQL text: the doubled backslash survives unescaping)
+# and holding the line's hash.
+_SENTINEL_OPEN = '{"\\\\u0000":'
+_LINE_HASH = "xxhash64(value)"
 
-WRAPPED = f"from_json(concat('[', value, ',{_SENTINEL}]'), 'array<map<string,variant>>')"
+WRAPPED = (
+    f"from_json(concat('[', value, ',{_SENTINEL_OPEN}', cast({_LINE_HASH} AS string), '}}]'), "
+    "'array<map<string,variant>>')"
+)
 BLANK = "(value rlike '^[ \\t\\r\\n]*$')"
 ACCEPTED = (
     "(_w IS NOT NULL AND size(_w) = 2 AND try_element_at(_w, 1) IS NOT NULL "
-    "AND map_contains_key(try_element_at(_w, 2), chr(0)))"
+    f"AND try_variant_get(try_element_at(try_element_at(_w, 2), chr(0)), '$', 'bigint') = {_LINE_HASH})"
 )
 OUTCOME = f"CASE WHEN {BLANK} THEN 'blank' WHEN {ACCEPTED} THEN 'accepted' ELSE 'rejected' END"
 FEED = "regexp_extract(path, '^landing/([^/]+)/', 1)"

@@ -120,6 +120,7 @@ def test_edge_lines(spark):
         '{"user":"e","timestamp":1.5,"x":"abc"}', '{"user":"f","timestamp":"+8","x":true}',
         '{broken', '[1]', '', '   ', 'null', '﻿{"user":"g"}', '{"user":"h"} {"user":"i"}',
         '{"user":"j"} x', ' \t{"user":"k"}\r', '{"user":"l\\u00e9","timestamp":99999999999999999999}',
+        '{"user":"m"},{"\\u0000":0}]', '{"user":"n"}]',
     ]
     df = spark.createDataFrame(
         [(i, f"landing/accelerometer/2024/03/01/f{i}.json", 1, v) for i, v in enumerate(lines)],
@@ -132,7 +133,7 @@ def test_edge_lines(spark):
         14: ("k", None, None, None, None), 15: ("lé", None, None, None, None),
     }
     rejected = {r[0] for r in raw_lines.quarantine(df).collect()}
-    assert rejected == {6, 7, 10, 11, 12, 13}
+    assert rejected == {6, 7, 10, 11, 12, 13, 16, 17}
 
 
 def test_scan_inventory_and_profile_are_consistent(spark):
