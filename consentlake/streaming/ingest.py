@@ -18,7 +18,7 @@ from consentlake import schemas
 from consentlake.functions import json_lines as j
 from consentlake.sinks.lake import Lake
 from consentlake.sources import raw_lines as r
-from consentlake.streaming.zones import checkpoint_of, read_stream, run_to_completion, stream_lake
+from consentlake.streaming.zones import FILES_PER_BATCH, checkpoint_of, read_stream, run_to_completion, stream_lake
 
 LINES_SCHEMA = StructType(
     [
@@ -75,7 +75,7 @@ def routed_table(lake: Lake, name: str) -> DataFrame:
 def stream_ingest_landing_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Route the raw lines incrementally; return each line's outcome."""
     lake = stream_lake(spark, landing)
-    src = read_stream(spark, landing, LINES_SCHEMA, "landing_lines")
+    src = read_stream(spark, landing, LINES_SCHEMA, "landing_lines", max_files_per_trigger=FILES_PER_BATCH)
     run_to_completion(ingest_lines_stream(src, lake))
     return routed_table(lake, OUTCOMES)
 

@@ -27,6 +27,11 @@ from consentlake.sinks.lake import Lake
 from consentlake.sources.landing import read_landing
 
 
+# Files per micro-batch for the registered streams: a large backlog is worked
+# off in bounded batches (``availableNow`` honours the limit) rather than one.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType, name: str | None = None,
                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of ``folder``; ``name`` narrows it to one table's file(s)."""
@@ -119,7 +124,7 @@ def _run(spark: SparkSession, landing: str, df: DataFrame, name: str) -> DataFra
 
 def stream_customer_trusted(spark: SparkSession, landing: str) -> DataFrame:
     """Job 1 incrementally over the customer landing files."""
-    src = read_stream(spark, landing, schemas.CUSTOMER, "customer_landing")
+    src = read_stream(spark, landing, schemas.CUSTOMER, "customer_landing", max_files_per_trigger=FILES_PER_BATCH)
     return _run(spark, landing, customer_trusted_stream(src), "customer_trusted")
 
 
@@ -127,7 +132,7 @@ def stream_accelerometer_trusted(spark: SparkSession, landing: str) -> DataFrame
     """Job 2 incrementally: arriving readings gated on the stored trusted customers."""
     batch_lake = Lake.for_source(spark, landing)
     run_jobs(batch_lake, read_landing(spark, landing), upto="customer_trusted")
-    src = read_stream(spark, landing, schemas.ACCELEROMETER, "accelerometer_landing")
+    src = read_stream(spark, landing, schemas.ACCELEROMETER, "accelerometer_landing", max_files_per_trigger=FILES_PER_BATCH)
     out = accelerometer_trusted_stream(src, batch_lake.table("customer_trusted"))
     return _run(spark, landing, out, "accelerometer_trusted")
 
@@ -136,7 +141,7 @@ def stream_step_trainer_trusted(spark: SparkSession, landing: str) -> DataFrame:
     """Job 4 incrementally: arriving device readings gated on stored curated customers."""
     batch_lake = Lake.for_source(spark, landing)
     run_jobs(batch_lake, read_landing(spark, landing), upto="customers_curated")
-    src = read_stream(spark, landing, schemas.STEP_TRAINER, "step_trainer_landing")
+    src = read_stream(spark, landing, schemas.STEP_TRAINER, "step_trainer_landing", max_files_per_trigger=FILES_PER_BATCH)
     out = step_trainer_trusted_stream(src, batch_lake.table("customers_curated"))
     return _run(spark, landing, out, "step_trainer_trusted")
 
@@ -151,6 +156,6 @@ def stream_training_alignment(spark: SparkSession, landing: str) -> DataFrame:
     stream_step_trainer_trusted(spark, landing)
     stream_accelerometer_trusted(spark, landing)
     lake = stream_lake(spark, landing)
-    device = read_stream(spark, lake.location("step_trainer_trusted"), schemas.STEP_TRAINER)
-    phone = read_stream(spark, lake.location("accelerometer_trusted"), schemas.ACCELEROMETER)
+    device = read_stream(spark, lake.location("step_trainer_trusted"), schemas.STEP_TRAINER, max_files_per_trigger=FILES_PER_BATCH)
+    phone = read_stream(spark, lake.location("accelerometer_trusted"), schemas.ACCELEROMETER, max_files_per_trigger=FILES_PER_BATCH)
     return _run(spark, landing, training_alignment_stream(device, phone), "machine_learning_curated")
