@@ -84,8 +84,8 @@ def step_trainer_trusted_stream(readings: DataFrame, curated: DataFrame) -> Data
     return z.device_gate(readings, curated)
 
 
-def training_alignment_stream(device: DataFrame, phone: DataFrame,
-                              allowed_lateness: str | None = None) -> DataFrame:
+def training_alignment_stream(device: DataFrame, phone: DataFrame, allowed_lateness: str | None = None,
+                              salt_buckets: int = 1) -> DataFrame:
     """Job 5 as a stream-stream join: a pair is emitted when its later side
     arrives.
 
@@ -95,16 +95,29 @@ def training_alignment_stream(device: DataFrame, phone: DataFrame,
     instant equality then also equates the watermarked event times, so Spark
     evicts state older than the allowance, and pairs whose second side lands
     later than that are not produced.
+
+    Streaming joins are not re-planned at run time, so a busy instant keeps all
+    its state in one partition.  ``salt_buckets > 1`` spreads phone readings
+    over that many buckets by a hash of the row and replicates each device
+    reading into every bucket: the pairs are the same, the phone state of a
+    hot instant is split, and device state grows by the bucket count.
     """
-    if allowed_lateness is None:
-        return z.training_table(device, phone)
-    d = device.withColumn("_d_event", F.timestamp_millis("sensorreadingtime")).withWatermark(
-        "_d_event", allowed_lateness)
+    d = device
     p = phone.select(
         F.col("timestamp").alias("_p_time"), F.col("x").alias("_p_x"), F.col("y").alias("_p_y"),
-        F.col("z").alias("_p_z"), F.timestamp_millis("timestamp").alias("_p_event"),
-    ).withWatermark("_p_event", allowed_lateness)
-    joined = d.join(p, (d["sensorreadingtime"] == p["_p_time"]) & (d["_d_event"] == p["_p_event"]), "inner")
+        F.col("z").alias("_p_z"),
+    )
+    cond = d["sensorreadingtime"] == p["_p_time"]
+    if allowed_lateness is not None:
+        d = d.withColumn("_d_event", F.timestamp_millis("sensorreadingtime")).withWatermark(
+            "_d_event", allowed_lateness)
+        p = p.withColumn("_p_event", F.timestamp_millis("_p_time")).withWatermark("_p_event", allowed_lateness)
+        cond = (d["sensorreadingtime"] == p["_p_time"]) & (d["_d_event"] == p["_p_event"])
+    if salt_buckets > 1:
+        d = d.withColumn("_d_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        p = p.withColumn("_p_salt", F.pmod(F.xxhash64("_p_time", "_p_x", "_p_y", "_p_z"), F.lit(salt_buckets)))
+        cond = cond & (d["_d_salt"] == p["_p_salt"])
+    joined = d.join(p, cond, "inner")
     return joined.select(
         *[d[c] for c in schemas.STEP_TRAINER_COLUMNS],
         p["_p_x"].alias("x"), p["_p_y"].alias("y"), p["_p_z"].alias("z"),

@@ -102,7 +102,8 @@ def test_feed_folder_stream_picks_up_nested_and_late_files(spark, scratch_dir):
     assert [r["value"] for r in si.routed_table(lake, "step_trainer_quarantine").collect()] == ["<html>"]
 
 
-def test_bounded_lateness_alignment_equals_unbounded_when_nothing_is_late(spark, scratch_dir):
+@pytest.mark.parametrize("lateness,salt", [("36500 days", 1), (None, 4), ("36500 days", 3)])
+def test_bounded_or_salted_alignment_equals_unbounded(spark, scratch_dir, lateness, salt):
     folder = data_dir("sf0.001")
     zones = zone_plans.build_zones(read_landing(spark, folder))
     dev_dir, ph_dir = os.path.join(scratch_dir, "dev"), os.path.join(scratch_dir, "ph")
@@ -111,7 +112,8 @@ def test_bounded_lateness_alignment_equals_unbounded_when_nothing_is_late(spark,
     lake = Lake(spark, os.path.join(scratch_dir, "lake"), "stream_lateness_test")
     d = sz.read_stream(spark, dev_dir, schemas.STEP_TRAINER)
     p = sz.read_stream(spark, ph_dir, schemas.ACCELEROMETER)
-    query = sz.start_append(sz.training_alignment_stream(d, p, allowed_lateness="36500 days"), lake, "ml")
+    query = sz.start_append(sz.training_alignment_stream(d, p, allowed_lateness=lateness, salt_buckets=salt),
+                            lake, "ml")
     sz.run_to_completion(query)
     assert rows(lake.table("ml")) == rows(zones.machine_learning_curated)
 
