@@ -31,3 +31,24 @@ def read_feed(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, D
     typed = parsed.where(F.col("outcome") == "accepted").selectExpr(*j.typed_columns(schemas.FEEDS[feed]))
     rejected = parsed.where(F.col("outcome") == "rejected").select("file_path", "value")
     return typed, rejected
+
+
+def declare_feed_folder(spark: SparkSession, database: str, feed: str, folder: str) -> str:
+    """Declare ``<feed>_landing`` in ``database`` over a JSON-lines folder.
+
+    A text table over the folder (every file, subfolders included) holds the
+    raw lines; a view parses them with the feed's typed columns, keys matched
+    in any case, blank and malformed lines left out.  Both statements are
+    ``IF NOT EXISTS`` and move no data.  Returns the view's qualified name.
+    """
+    raw, view = f"`{database}`.`{feed}_landing_lines`", f"`{database}`.`{feed}_landing`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {raw} (value string) USING text "
+        f"OPTIONS ('recursiveFileLookup' 'true') LOCATION '{folder}'"
+    )
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {', '.join(j.typed_columns(schemas.FEEDS[feed]))} "
+        f"FROM (SELECT value, {j.WRAPPED} AS _w FROM {raw}) WHERE {j.ACCEPTED}"
+    )
+    return view

@@ -34,3 +34,18 @@ def test_sql_forms_equal_dataframe_forms(spark):
     by_sql = zone_tables_sql(spark, feeds.customer, feeds.accelerometer, feeds.step_trainer)
     for name, df in by_sql.items():
         assert rows(df) == rows(getattr(zones, name)), name
+
+
+def test_declared_feed_folder_is_typed_and_repeatable(spark, scratch_dir):
+    # Made-up phone readings in nested folders, one malformed line.
+    top = os.path.join(scratch_dir, "accelerometer")
+    os.makedirs(os.path.join(top, "2024", "03", "02"))
+    with open(os.path.join(top, "a.json"), "w") as f:
+        f.write('{"user":"a@x","timestamp":10,"x":0.5,"y":-1,"z":"2.5"}\n[1]\n')
+    with open(os.path.join(top, "2024", "03", "02", "b.json"), "w") as f:
+        f.write('{"User":"b@x","TIMESTAMP":"11","X":null}\n')
+    view = json_files.declare_feed_folder(spark, "feed_folder_test", "accelerometer", top)
+    assert json_files.declare_feed_folder(spark, "feed_folder_test", "accelerometer", top) == view
+    got = {tuple(r) for r in spark.table(view).collect()}
+    assert got == {("a@x", 10, 0.5, -1.0, 2.5), ("b@x", 11, None, None, None)}
+    assert spark.table(view).columns == ["user", "timestamp", "x", "y", "z"]
