@@ -576,3 +576,47 @@ def readings_before_registration(readings: DataFrame, customers: DataFrame) -> D
         F.count(F.lit(1)).alias("readings"),
         F.min(r["timestamp"]).alias("earliest_reading"),
     )
+
+
+def consent_cutoff_reasons(readings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Phone readings per outcome of job 2's rule, the first that applies:
+    ``null_user``, ``unknown_user`` (no customer record has that email),
+    ``no_consent`` (no record of it consents), ``null_timestamp``,
+    ``before_consent`` (every consent is later than the reading), ``kept``.
+
+    Customers collapse to one row per email (earliest consent) before the
+    join, so each reading meets at most one row.
+    """
+    per_email = (
+        customers.where(customers["email"].isNotNull())
+        .groupBy(customers["email"].alias("_e"))
+        .agg(F.min(z.CONSENT).alias("_first_consent"))
+    )
+    r = readings.join(per_email, readings["user"] == per_email["_e"], "left")
+    reason = (
+        F.when(r["user"].isNull(), "null_user")
+        .when(r["_e"].isNull(), "unknown_user")
+        .when(r["_first_consent"].isNull(), "no_consent")
+        .when(r["timestamp"].isNull(), "null_timestamp")
+        .when(r["timestamp"] < r["_first_consent"], "before_consent")
+        .otherwise("kept")
+    )
+    return r.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("readings"))
+
+
+def device_gate_reasons(readings: DataFrame, customers: DataFrame, curated: DataFrame) -> DataFrame:
+    """Device readings per outcome of job 4's rule, the first that applies:
+    ``null_serial``, ``unknown_serial`` (on no customer record),
+    ``not_curated`` (on customer records, none curated), ``kept``."""
+    known = customers.select(customers["serialnumber"].alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    gated = curated.select(curated["serialnumber"].alias("_g")).where(F.col("_g").isNotNull()).distinct()
+    r = readings.join(known, readings["serialnumber"] == known["_k"], "left").join(
+        gated, readings["serialnumber"] == gated["_g"], "left"
+    )
+    reason = (
+        F.when(r["serialnumber"].isNull(), "null_serial")
+        .when(r["_k"].isNull(), "unknown_serial")
+        .when(r["_g"].isNull(), "not_curated")
+        .otherwise("kept")
+    )
+    return r.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("readings"))

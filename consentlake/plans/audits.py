@@ -170,6 +170,18 @@ def audit_readings_before_registration(spark: SparkSession, landing: str) -> Dat
     return a.readings_before_registration(feeds.accelerometer, feeds.customer)
 
 
+def consent_cutoff_drop_reasons(spark: SparkSession, landing: str) -> DataFrame:
+    """Phone readings per reason job 2 keeps or drops them."""
+    feeds = read_landing(spark, landing)
+    return a.consent_cutoff_reasons(feeds.accelerometer, feeds.customer)
+
+
+def device_gate_drop_reasons(spark: SparkSession, landing: str) -> DataFrame:
+    """Device readings per reason job 4 keeps or drops them."""
+    feeds, zones = _inputs(spark, landing)
+    return a.device_gate_reasons(feeds.step_trainer, feeds.customer, zones.customers_curated)
+
+
 # --- checks ------------------------------------------------------------------
 
 
@@ -505,3 +517,17 @@ AUDIT_READINGS_BEFORE_REGISTRATION_SQL = (
     'FROM accelerometer_landing a JOIN f ON a."user" = f.email AND a."timestamp" < f.registered_at '
     'GROUP BY a."user", f.registered_at'
 )
+CONSENT_CUTOFF_DROP_REASONS_SQL = (
+    "WITH e AS (SELECT email, MIN(sharewithresearchasofdate) AS fc FROM customer_landing "
+    "WHERE email IS NOT NULL GROUP BY email) "
+    "SELECT CASE WHEN a.\"user\" IS NULL THEN 'null_user' WHEN e.email IS NULL THEN 'unknown_user' "
+    "WHEN e.fc IS NULL THEN 'no_consent' WHEN a.\"timestamp\" IS NULL THEN 'null_timestamp' "
+    "WHEN a.\"timestamp\" < e.fc THEN 'before_consent' ELSE 'kept' END AS reason, COUNT(*) AS readings "
+    'FROM accelerometer_landing a LEFT JOIN e ON a."user" = e.email GROUP BY 1'
+)
+DEVICE_GATE_DROP_REASONS_SQL = (
+    f"WITH {ZONE_CTES} SELECT CASE WHEN s.serialnumber IS NULL THEN 'null_serial' "
+    "WHEN NOT EXISTS (SELECT 1 FROM customer_landing c WHERE c.serialnumber = s.serialnumber) THEN 'unknown_serial' "
+    "WHEN NOT EXISTS (SELECT 1 FROM customers_curated c WHERE c.serialnumber = s.serialnumber) THEN 'not_curated' "
+    "ELSE 'kept' END AS reason, COUNT(*) AS readings FROM step_trainer_landing s GROUP BY 1"
+)

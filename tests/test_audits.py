@@ -41,6 +41,8 @@ CASES = [
      plans.ALIGNMENT_COVERAGE_PER_DEVICE_SQL),
     ("audit_readings_before_registration", plans.audit_readings_before_registration,
      plans.AUDIT_READINGS_BEFORE_REGISTRATION_SQL),
+    ("consent_cutoff_drop_reasons", plans.consent_cutoff_drop_reasons, plans.CONSENT_CUTOFF_DROP_REASONS_SQL),
+    ("device_gate_drop_reasons", plans.device_gate_drop_reasons, plans.DEVICE_GATE_DROP_REASONS_SQL),
 ]
 
 
@@ -85,3 +87,12 @@ def test_preview_is_a_bounded_subset(spark):
         zone_plans.build_zones(plans.read_landing(spark, folder)).customer_trusted))
     assert sum(preview.values()) == min(10, sum(full.values()))
     assert all(full[r] >= n for r, n in preview.items())
+
+
+def test_reasons_agree_with_the_jobs(spark):
+    folder = data_dir("odd")
+    reasons = dict(rows(plans.consent_cutoff_drop_reasons(spark, folder)).keys())
+    semi = zone_plans.consent_gate_semi(spark, folder).count()
+    assert reasons.get("kept", 0) == semi
+    device = dict(rows(plans.device_gate_drop_reasons(spark, folder)).keys())
+    assert device.get("kept", 0) == zone_plans.device_gate_semi(spark, folder).count()
