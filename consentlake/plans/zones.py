@@ -191,9 +191,9 @@ def machine_learning_curated_by_trusted_gate(spark: SparkSession, landing: str)
 
 def owner_scoped_alignment(spark: SparkSession, landing: str) -> DataFrame:
     """Training rows that pair a device only with its owners' phone readings."""
-    zones = build_zones(read_landing(spark, landing))
-    out = z.align_by_owner(read_landing(spark, landing).step_trainer, zones.customers_curated,
-                           zones.accelerometer_trusted)
+    feeds = read_landing(spark, landing)
+    zones = build_zones(feeds)
+    out = z.align_by_owner(feeds.step_trainer, zones.customers_curated, zones.accelerometer_trusted)
     return z.keep_columns(out, TRAINING_COLUMNS)
 
 
