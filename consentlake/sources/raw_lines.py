@@ -17,7 +17,8 @@ from consentlake.functions import json_lines as j
 
 def classify(lines: DataFrame) -> DataFrame:
     """Lines with ``feed``, ``outcome`` (blank/rejected/accepted), ``nested`` and
-    the parsed object ``_w`` (NULL unless accepted)."""
+    ``_w``, the sentinel-wrapped parse whose first element is the object of an
+    accepted line."""
     return (
         lines.withColumn("_w", F.expr(j.WRAPPED))
         .withColumn("outcome", F.expr(j.OUTCOME))
