@@ -171,3 +171,22 @@ def test_register_landing_tables_is_repeatable(spark):
     counts = dict(first.keys())
     for feed in schemas.FEEDS:
         assert counts[f"{feed}_landing"] == rows(getattr(plans, f"ingest_{feed}_lines")(spark, folder)).total()
+
+
+def test_typing_rules_on_a_small_schema(spark):
+    # Made-up lines: key spellings, typed values, malformed and blank input.
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from consentlake.functions import json_lines as j
+
+    schema = StructType([StructField("id", StringType()), StructField("optin", LongType())])
+    lines = ['{"id":"a","optIn":5}', '{"id":"b","optin":6}', '{"id":"c","OPTIN":""}',
+             '{"id":"d","optIn":1,"optin":2}', '{"id":"e","optIn":null}', '{"id":"f","optIn":"7"}',
+             '{"id":"g","optIn":1.5}', '{broken', '[1]', '']
+    df = spark.createDataFrame([(v,) for v in lines], "value string").withColumn("_w", F.expr(j.WRAPPED))
+    out = df.withColumn("outcome", F.expr(j.OUTCOME))
+    got = {tuple(r) for r in out.where("outcome = 'accepted'").selectExpr(*j.typed_columns(schema)).collect()}
+    assert got == {("a", 5), ("b", 6), ("c", None), ("d", 2), ("e", None), ("f", 7), ("g", None)}
+    assert sorted(r["outcome"] for r in out.where("outcome <> 'accepted'").collect()) == ["blank", "rejected",
+                                                                                          "rejected"]
