@@ -42,6 +42,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="consentlake")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the runnable jobs")

@@ -18,6 +18,7 @@ class CheckFailed(AssertionError):
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -62,12 +62,15 @@ class Lake:
         return cls(spark, root, _database_for(source) + suffix, fmt)
 
     def location(self, name: str) -> str:
+        """The storage folder of table ``name``."""
         return f"{self.root}/{self.database}/{name}"
 
     def qualified(self, name: str) -> str:
+        """``name`` qualified with the lake's database, back-quoted for SQL."""
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
+        """Whether ``name`` is registered in this session's catalog."""
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def declare(self, name: str, schema: StructType, fmt: str | None = None,

@@ -20,11 +20,14 @@ SCHEMA = "run_id string, step string, state string, detail string, recorded_at t
 
 
 class RunLedger:
+    """States of the steps of multi-step runs, kept in the lake."""
+
     def __init__(self, lake: Lake):
         self.lake = lake
         self.path = lake.location(LEDGER)
 
     def record(self, run_id: str, step: str, state: str, detail: str = "") -> None:
+        """Append one state of one step; ``detail`` carries any text the step needs back."""
         row = [(run_id, step, state, detail, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.lake.spark.createDataFrame(row, SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 

@@ -50,6 +50,7 @@ class LandingFeeds:
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet path of input table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

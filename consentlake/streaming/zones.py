@@ -44,6 +44,7 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, name: str
 
 
 def checkpoint_of(lake: Lake, name: str) -> str:
+    """The checkpoint folder of the stream writing table ``name``."""
     return f"{lake.root}/{lake.database}/_checkpoints/{name}"
 
 
@@ -64,6 +65,7 @@ def start_append(df: DataFrame, lake: Lake, name: str, available_now: bool = Tru
 
 
 def run_to_completion(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
