@@ -188,3 +188,14 @@ def test_typing_rules_on_a_small_schema(spark):
     assert got == {("a", 5), ("b", 6), ("c", None), ("d", 2), ("e", None), ("f", 7), ("g", None)}
     assert sorted(r["outcome"] for r in out.where("outcome <> 'accepted'").collect()) == ["blank", "rejected",
                                                                                           "rejected"]
+
+
+def test_nested_values_with_repeated_keys_are_accepted(spark):
+    # Made-up lines: nested values, one repeating a key inside the nested object.
+    lines = ['{"user":"a","n":{"b":1,"b":2}}', '{"user":"b","n":[1,{"c":2}]}', '{"user":"c","user":"d"}']
+    df = spark.createDataFrame(
+        [(i, "landing/accelerometer/2024/03/01/f.json", i, v) for i, v in enumerate(lines)],
+        "line_id bigint, path string, line_no int, value string",
+    )
+    got = {r["line_id"]: r["user"] for r in raw_lines.ingest_feed(df, "accelerometer").collect()}
+    assert got == {0: "a", 1: "b", 2: "d"}
