@@ -409,11 +409,6 @@ def consent_coverage(trusted: DataFrame, accelerometer: DataFrame, step_trainer:
     )
 
 
-def _tagged_count(df: DataFrame, rule: str, metric: str, value=None) -> DataFrame:
-    value = F.count(F.lit(1)) if value is None else value
-    return df.agg(F.lit(rule).alias("rule"), F.lit(metric).alias("metric"), value.cast("bigint").alias("value"))
-
-
 RULES = [
     ("consent_present", "customer_landing", "customer_trusted"),
     ("consent_cutoff", "accelerometer_landing", "accelerometer_trusted"),
@@ -423,62 +418,82 @@ RULES = [
 ]
 
 
-def rule_drops(customer: DataFrame, accelerometer: DataFrame, step_trainer: DataFrame,
-               trusted: DataFrame, accelerometer_trusted: DataFrame, curated: DataFrame,
-               step_trainer_trusted: DataFrame) -> DataFrame:
+def rule_drops(customer: DataFrame, accelerometer: DataFrame, step_trainer: DataFrame) -> DataFrame:
     """Rows received, produced and dropped by each of the five zone rules.
 
     A dropped row is an input row that contributes to no output row; joins may
-    make ``rows_out`` exceed ``rows_in - rows_dropped``.  The training table's
-    size comes from per-instant counts rather than the join itself.
+    make ``rows_out`` exceed ``rows_in - rows_dropped``.
+
+    Every number comes from three left joins against pre-aggregated keys, never
+    from the zone joins' own outputs: readings meet the consent groups (records
+    per email and consent instant), device readings meet the serial
+    multiplicities of the curated records, and per-instant device rows meet
+    per-instant phone rows.  A row that meets no key is dropped; a matched key
+    adds its record count to the rule's output.  The shared joins appear in
+    several branches of one plan, where Spark reuses their exchanges.
     """
-    users = z.active_users(accelerometer_trusted)
-    serials = curated.select(curated["serialnumber"].alias("_s")).where(F.col("_s").isNotNull()).distinct()
-    instants = (
-        accelerometer_trusted.select(accelerometer_trusted["timestamp"].alias("_i"))
-        .where(F.col("_i").isNotNull())
-        .distinct()
-    )
-    training_rows = instant_pairs(step_trainer_trusted, accelerometer_trusted).agg(
-        F.lit("time_alignment").alias("rule"), F.lit("rows_out").alias("metric"),
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("value"),
+    trusted = customer.where(customer[z.CONSENT].isNotNull())
+    groups = (
+        trusted.where(trusted["email"].isNotNull())
+        .groupBy(trusted["email"].alias("_e"), trusted[z.CONSENT].alias("_c"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    readings = accelerometer.join(
+        groups, (accelerometer["user"] == groups["_e"]) & (accelerometer["timestamp"] >= groups["_c"]), "left"
+    )
+    matched = readings["_n"].isNotNull()
+    users = readings.where(matched).select(F.col("_e").alias("_u")).distinct()
+    phone_at = (
+        readings.where(matched & readings["timestamp"].isNotNull())
+        .groupBy(readings["timestamp"].alias("_pi"))
+        .agg(F.sum("_n").alias("_p"))
+    )
+    flagged = trusted.join(users, trusted["email"] == users["_u"], "left")
+    curated = trusted.join(users, trusted["email"] == users["_u"], "left_semi").distinct()
+    multiplicity = (
+        curated.where(curated["serialnumber"].isNotNull())
+        .groupBy(curated["serialnumber"].alias("_s"))
+        .agg(F.count(F.lit(1)).alias("_m"))
+    )
+    device = step_trainer.join(multiplicity, step_trainer["serialnumber"] == multiplicity["_s"], "left")
+    gated = device["_m"].isNotNull()
+    device_at = (
+        device.where(gated)
+        .groupBy(device["sensorreadingtime"].alias("_di"))
+        .agg(F.sum("_m").alias("_d"))
+    )
+    aligned = device_at.join(phone_at, device_at["_di"] == phone_at["_pi"], "left")
+
+    def metrics(df: DataFrame, rule: str, **values) -> DataFrame:
+        """One aggregate row of ``df``, stacked into (rule, metric, value) rows."""
+        row = df.agg(*[v.cast("bigint").alias(k) for k, v in values.items()])
+        pairs = ", ".join(f"'{rule}', '{k}', `{k}`" for k in values)
+        return row.selectExpr(f"stack({len(values)}, {pairs}) AS (rule, metric, value)")
+
+    zero = F.lit(0)
+    has_phone = aligned["_p"].isNotNull()
     parts = [
-        _tagged_count(customer, "consent_present", "rows_in"),
-        _tagged_count(trusted, "consent_present", "rows_out"),
-        _tagged_count(customer, "consent_present", "rows_dropped", F.count_if(customer[z.CONSENT].isNull())),
-        _tagged_count(accelerometer, "consent_cutoff", "rows_in"),
-        _tagged_count(accelerometer_trusted, "consent_cutoff", "rows_out"),
-        _tagged_count(
-            accelerometer.join(
-                _consent_pairs(trusted),
-                (accelerometer["user"] == F.col("_c_email")) & (accelerometer["timestamp"] >= F.col("_c_consent")),
-                "left_anti",
-            ),
-            "consent_cutoff", "rows_dropped",
-        ),
-        _tagged_count(trusted, "active_customer", "rows_in"),
-        _tagged_count(curated, "active_customer", "rows_out"),
-        _tagged_count(trusted.join(users, trusted["email"] == users["_a_user"], "left_anti"),
-                      "active_customer", "rows_dropped"),
-        _tagged_count(step_trainer, "device_gate", "rows_in"),
-        _tagged_count(step_trainer_trusted, "device_gate", "rows_out"),
-        _tagged_count(step_trainer.join(serials, step_trainer["serialnumber"] == serials["_s"], "left_anti"),
-                      "device_gate", "rows_dropped"),
-        _tagged_count(step_trainer_trusted, "time_alignment", "rows_in"),
-        training_rows,
-        _tagged_count(
-            step_trainer_trusted.join(
-                instants, step_trainer_trusted["sensorreadingtime"] == instants["_i"], "left_anti"
-            ),
-            "time_alignment", "rows_dropped",
-        ),
+        metrics(customer, "consent_present", rows_in=F.count(F.lit(1)),
+                rows_out=F.count_if(customer[z.CONSENT].isNotNull()),
+                rows_dropped=F.count_if(customer[z.CONSENT].isNull())),
+        metrics(accelerometer, "consent_cutoff", rows_in=F.count(F.lit(1))),
+        metrics(readings, "consent_cutoff", rows_out=F.coalesce(F.sum("_n"), zero),
+                rows_dropped=F.count_if(~matched)),
+        metrics(flagged, "active_customer", rows_in=F.count(F.lit(1)),
+                rows_dropped=F.count_if(flagged["_u"].isNull())),
+        metrics(curated, "active_customer", rows_out=F.count(F.lit(1))),
+        metrics(device, "device_gate", rows_in=F.count(F.lit(1)), rows_out=F.coalesce(F.sum("_m"), zero),
+                rows_dropped=F.count_if(~gated)),
+        metrics(device, "time_alignment", rows_in=F.coalesce(F.sum("_m"), zero)),
+        metrics(aligned, "time_alignment",
+                rows_out=F.coalesce(F.sum(F.when(has_phone, F.col("_d") * F.col("_p"))), zero),
+                rows_dropped=F.coalesce(F.sum(F.when(~has_phone, F.col("_d"))), zero)),
     ]
-    metrics = parts[0]
+    stacked = parts[0]
     for part in parts[1:]:
-        metrics = metrics.unionByName(part)
-    names = metrics.sparkSession.createDataFrame(RULES, "rule string, input_table string, output_table string")
-    pivot = metrics.groupBy("rule").agg(
+        stacked = stacked.unionByName(part)
+    names = customer.sparkSession.createDataFrame(RULES, "rule string, input_table string, output_table string")
+    pivot = stacked.groupBy("rule").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in ("rows_in", "rows_out", "rows_dropped")]
     )
     return names.join(pivot, "rule").select(
@@ -486,14 +501,6 @@ def rule_drops(customer: DataFrame, accelerometer: DataFrame, step_trainer: Data
     )
 
 
-def _consent_pairs(trusted: DataFrame) -> DataFrame:
-    return (
-        trusted.select(trusted["email"].alias("_c_email"), trusted[z.CONSENT].alias("_c_consent"))
-        .where(F.col("_c_email").isNotNull() & F.col("_c_consent").isNotNull())
-        .distinct()
-    )
-
-
 def withdrawn_consent(customers: DataFrame, accelerometer_trusted: DataFrame) -> DataFrame:
     """Emails whose latest record carries no research consent although an older
     record does, with the trusted readings the zone jobs still keep for them.

@@ -147,9 +147,8 @@ def audit_null_keys(spark: SparkSession, landing: str) -> DataFrame:
 
 def rule_drop_report(spark: SparkSession, landing: str) -> DataFrame:
     """Rows in, out and dropped for each of the five zone rules."""
-    feeds, zones = _inputs(spark, landing)
-    return a.rule_drops(feeds.customer, feeds.accelerometer, feeds.step_trainer, zones.customer_trusted,
-                        zones.accelerometer_trusted, zones.customers_curated, zones.step_trainer_trusted)
+    feeds = read_landing(spark, landing)
+    return a.rule_drops(feeds.customer, feeds.accelerometer, feeds.step_trainer)
 
 
 def audit_withdrawn_consent(spark: SparkSession, landing: str) -> DataFrame:
