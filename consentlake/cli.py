@@ -52,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--lake", help="root folder of the lake (shared storage on a cluster)")
     run.add_argument("--out", help="also write the result as Parquet here")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    run.add_argument("--stored", action="store_true",
+                     help="audits read the zone tables stored in the lake instead of recomputing them")
     step = sub.add_parser("step", help="run one zone job over stored upstream tables")
     step.add_argument("table", choices=zones.JOB_ORDER)
     step.add_argument("--landing", required=True)
@@ -78,6 +80,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job}; see `python -m consentlake list`", file=sys.stderr)
         return 2
     conf = {"consentlake.lake.root": args.lake} if args.lake else {}
+    if args.stored:
+        conf[audits.ZONES_CONF] = "stored"
     spark = build_session(f"consentlake-{args.job}", master=args.master, conf=conf)
     result = available[args.job](spark, args.landing)
     if args.out:

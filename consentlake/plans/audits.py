@@ -13,12 +13,25 @@ from pyspark.sql import functions as F
 from consentlake.operators import audits as a
 from consentlake.operators import checks as c
 from consentlake.operators import zones as z
-from consentlake.plans.zones import ZONE_CTES, Zones, build_zones
+from consentlake.plans.zones import ZONE_CTES, Zones, build_zones, stored_zones
+from consentlake.sinks.lake import Lake
 from consentlake.sources.landing import LandingFeeds, read_landing
 
 
+ZONES_CONF = "consentlake.audit.zones"
+
+
 def _inputs(spark: SparkSession, landing: str) -> tuple[LandingFeeds, Zones]:
+    """The landing feeds and the zone tables an audit reads.
+
+    By default the zones are composed from the landing feeds in the same plan.
+    With ``consentlake.audit.zones`` set to ``stored`` they are the tables the
+    last run stored in the lake, so auditing a finished run does not recompute
+    its joins.
+    """
     feeds = read_landing(spark, landing)
+    if spark.conf.get(ZONES_CONF, "composed") == "stored":
+        return feeds, stored_zones(Lake.for_source(spark, landing))
     return feeds, build_zones(feeds)
 
 

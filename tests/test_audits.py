@@ -96,3 +96,15 @@ def test_reasons_agree_with_the_jobs(spark):
     assert reasons.get("kept", 0) == semi
     device = dict(rows(plans.device_gate_drop_reasons(spark, folder)).keys())
     assert device.get("kept", 0) == zone_plans.device_gate_semi(spark, folder).count()
+
+
+def test_audits_over_stored_zones_equal_composed(spark):
+    folder = data_dir("sf0.001")
+    zone_plans.machine_learning_curated(spark, folder)
+    composed = {name: rows(fn(spark, folder), float_digits=9) for name, fn, _ in CASES[:20]}
+    spark.conf.set(plans.ZONES_CONF, "stored")
+    try:
+        stored = {name: rows(fn(spark, folder), float_digits=9) for name, fn, _ in CASES[:20]}
+    finally:
+        spark.conf.unset(plans.ZONES_CONF)
+    assert stored == composed
