@@ -29,3 +29,12 @@ def is_calendar_date(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(None)).otherwise(
         shaped & F.coalesce(month.between(1, 12) & day.between(F.lit(1), last_day), F.lit(False))
     )
+
+
+def utc_day(millis: Column) -> Column:
+    """UTC calendar day of an epoch-millisecond instant as ``yyyy-MM-dd`` text.
+
+    Integer day arithmetic, so the session time zone plays no part.
+    """
+    days = F.floor(millis / F.lit(86_400_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")

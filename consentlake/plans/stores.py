@@ -11,9 +11,9 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from consentlake import schemas
+from consentlake.functions.dates import utc_day
 from consentlake.operators import erasure, snapshot
 from consentlake.operators import zones as z
 from consentlake.plans.zones import JOB_ORDER, ZONE_CTES, run_jobs
@@ -79,17 +79,11 @@ def sink_schema_update(spark: SparkSession, landing: str) -> DataFrame:
     return lake.table(name).select(*schemas.CUSTOMER_COLUMNS)
 
 
-def reading_day(millis):
-    """UTC calendar day of an epoch-millisecond instant, as yyyy-MM-dd text."""
-    days = F.floor(millis / F.lit(86_400_000)).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
-
-
 def sink_partitioned(spark: SparkSession, landing: str) -> DataFrame:
     """Store the trusted device readings partitioned by reading day."""
     lake = Lake.for_source(spark, landing)
     device = run_jobs(lake, read_landing(spark, landing), upto="step_trainer_trusted")
-    by_day = device.withColumn("reading_day", reading_day(device["sensorreadingtime"]))
+    by_day = device.withColumn("reading_day", utc_day(device["sensorreadingtime"]))
     lake.replace(by_day, "step_trainer_by_day", partition_by=("reading_day",))
     fresh = Lake(spark.newSession(), lake.root, lake.database, lake.fmt)
     fresh.declare("step_trainer_by_day", by_day.schema, partition_by=("reading_day",))

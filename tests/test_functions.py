@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from consentlake.functions.dates import is_calendar_date
+from consentlake.functions.dates import is_calendar_date, utc_day
 from consentlake.functions.keys import is_blank, normal_key
 
 
@@ -41,3 +41,13 @@ def test_keys_and_blanks(spark):
     got = {r["t"]: (r["n"], r["b"]) for r in df.select("t", normal_key(df["t"]).alias("n"), is_blank(df["t"]).alias("b")).collect()}
     want = {s: ((s.strip(" \t\r\n").lower(), s.strip(" \t\r\n") == "") if s is not None else (None, None)) for s in samples}
     assert got == want
+
+
+def test_utc_day(spark):
+    # Made-up instants around day boundaries, before 1970 and NULL.
+    samples = [0, 86_399_999, 86_400_000, -1, 1709251200000, None]
+    df = spark.createDataFrame([(m,) for m in samples], "m bigint")
+    got = {r["m"]: r["d"] for r in df.select("m", utc_day(df["m"]).alias("d")).collect()}
+    want = {m: (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m)).date().isoformat() if m is not None else None
+            for m in samples}
+    assert got == want
