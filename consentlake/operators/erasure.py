@@ -39,3 +39,33 @@ def erasure_summary(table: DataFrame, requests: DataFrame, name: str, key: str =
         F.count_if(F.col("_hit").isNotNull()).alias("rows_erased"),
         F.countDistinct(F.when(F.col("_hit").isNotNull(), F.col("_k"))).alias("accounts_erased"),
     )
+
+
+def audit_trail(requests: DataFrame, tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per erasure request: its normalised key, whether it is the first request
+    for that key (earliest ``requested_at``, then lowest ``request_id``; later
+    repeats act as no-ops), and per table the rows its key matches there.
+
+    Each table is counted per normalised key before the join, so a large
+    account is one row per table.
+    """
+    keyed = requests.select(
+        "request_id", "email", "requested_at", normal_key(requests["email"]).alias("erase_key")
+    )
+    first = keyed.groupBy(F.col("erase_key").alias("_fk")).agg(
+        F.min(F.struct("requested_at", "request_id")).alias("_first")
+    )
+    out = keyed.join(first, keyed["erase_key"].eqNullSafe(first["_fk"]), "left").withColumn(
+        "first_request", F.col("_first.request_id") == F.col("request_id")
+    ).drop("_fk", "_first")
+    for name, (table, key) in tables.items():
+        counts = (
+            table.select(normal_key(table[key]).alias("_k"))
+            .where(F.col("_k").isNotNull())
+            .groupBy("_k")
+            .agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+        )
+        out = out.join(counts, out["erase_key"] == counts["_k"], "left").drop("_k").withColumn(
+            f"{name}_rows", F.coalesce(F.col(f"{name}_rows"), F.lit(0)).cast("bigint")
+        )
+    return out

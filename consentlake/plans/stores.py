@@ -16,7 +16,7 @@ from consentlake import schemas
 from consentlake.functions.dates import utc_day
 from consentlake.operators import erasure, snapshot
 from consentlake.operators import zones as z
-from consentlake.plans.zones import JOB_ORDER, ZONE_CTES, run_jobs
+from consentlake.plans.zones import JOB_ORDER, ZONE_CTES, build_zones, run_jobs
 from consentlake.sinks.lake import Lake
 from consentlake.sinks.ledger import RunLedger
 from consentlake.sources.landing import read_landing, read_table
@@ -147,6 +147,19 @@ def erase_everywhere(lake: Lake, requests: DataFrame, run_id: str,
     )
 
 
+def erasure_audit_trail(spark: SparkSession, landing: str) -> DataFrame:
+    """Evidence per erasure request: the rows its account has in each table an
+    erasure rewrites, before erasing, and whether it is the first request for
+    that account."""
+    zones = build_zones(read_landing(spark, landing))
+    requests = read_table(spark, landing, "erasure_requests")
+    return erasure.audit_trail(requests, {
+        "customer_trusted": (zones.customer_trusted, "email"),
+        "customers_curated": (zones.customers_curated, "email"),
+        "accelerometer_trusted": (zones.accelerometer_trusted, "user"),
+    })
+
+
 def erase_customers(spark: SparkSession, landing: str) -> DataFrame:
     """Build the curated customers, erase requested accounts from them, and
     store the table again (staged, since the job reads the table it replaces)."""
@@ -256,3 +269,15 @@ SINK_SCHEMA_UPDATE_SQL = (
     "sharewithresearchasofdate, sharewithpublicasofdate, NULL::BIGINT AS sharewithfriendsasofdate "
     f"FROM customer_landing WHERE sharewithresearchasofdate IS NOT NULL UNION ALL {SINK_REPLACE_SQL}"
 )
+ERASURE_AUDIT_TRAIL_SQL = (
+    f"WITH {ZONE_CTES}, r AS (SELECT request_id, email, requested_at, {_NORMAL.format('email')} AS erase_key "
+    "FROM erasure_requests), "
+    "f AS (SELECT erase_key, arg_min(request_id, (requested_at, request_id)) AS first_id FROM r GROUP BY erase_key) "
+    "SELECT r.request_id, r.email, r.requested_at, r.erase_key, r.request_id = f.first_id AS first_request, "
+    f"(SELECT COUNT(*) FROM customer_trusted c WHERE {_NORMAL.format('c.email')} = r.erase_key) "
+    "AS customer_trusted_rows, "
+    f"(SELECT COUNT(*) FROM customers_curated c WHERE {_NORMAL.format('c.email')} = r.erase_key) "
+    "AS customers_curated_rows, "
+    f"(SELECT COUNT(*) FROM accelerometer_trusted a WHERE {_NORMAL.format('a.\"user\"')} = r.erase_key) "
+    "AS accelerometer_trusted_rows FROM r JOIN f ON r.erase_key = f.erase_key"
+)

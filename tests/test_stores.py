@@ -23,6 +23,7 @@ CASES = [
     ("erase_customers", plans.erase_customers, plans.ERASE_CUSTOMERS_SQL),
     ("erase_all_zones", plans.erase_all_zones, plans.ERASE_ALL_ZONES_SQL),
     ("latest_customer_per_email", plans.latest_customer_per_email, plans.LATEST_CUSTOMER_PER_EMAIL_SQL),
+    ("erasure_audit_trail", plans.erasure_audit_trail, plans.ERASURE_AUDIT_TRAIL_SQL),
 ]
 
 
