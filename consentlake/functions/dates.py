@@ -16,9 +16,9 @@ def is_calendar_date(text: Column) -> Column:
     zone or calendar switch is involved.  No trimming: surrounding spaces make
     the text unusable.  NULL stays NULL.
     """
-    year = F.substring(text, 1, 4).cast("int")
-    month = F.substring(text, 6, 2).cast("int")
-    day = F.substring(text, 9, 2).cast("int")
+    year = F.substring(text, 1, 4).try_cast("int")
+    month = F.substring(text, 6, 2).try_cast("int")
+    day = F.substring(text, 9, 2).try_cast("int")
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
     last_day = (
         F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
@@ -36,5 +36,5 @@ def utc_day(millis: Column) -> Column:
 
     Integer day arithmetic, so the session time zone plays no part.
     """
-    days = F.floor(millis / F.lit(86_400_000)).cast("int")
+    days = F.floor(millis / F.lit(86_400_000)).try_cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")

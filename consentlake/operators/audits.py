@@ -292,7 +292,9 @@ def training_rows_per_device(device: DataFrame, phone: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("instants"),
         F.min("instant").alias("first_instant"),
         F.max("instant").alias("last_instant"),
-        (F.sum(F.col("dist_sum") * F.col("p")) / F.sum(F.col("dist_n") * F.col("p"))).alias("mean_distance"),
+        # NULL, not a division error, for a device whose distances are all NULL.
+        F.try_divide(F.sum(F.col("dist_sum") * F.col("p")), F.sum(F.col("dist_n") * F.col("p"))).alias(
+            "mean_distance"),
     )
 
 

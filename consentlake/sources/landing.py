@@ -31,7 +31,9 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         elif df.schema[source].dataType == field.dataType:
             cols.append(df[f"`{source}`"].alias(field.name))
         else:
-            cols.append(df[f"`{source}`"].cast(field.dataType).alias(field.name))
+            # try_cast: a value that does not fit the declared type reads as NULL
+            # instead of failing the job.
+            cols.append(df[f"`{source}`"].try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

@@ -82,3 +82,10 @@ def test_rows(spark):
 
 def test_a_serial_on_several_records_of_one_email_is_not_reused(spark):
     assert n(a.reused_serials(feeds(spark, duplicate=True).customer)) == 0
+
+
+def test_mean_distance_is_null_when_every_distance_is(spark):
+    device = spark.createDataFrame([(1, "S", None), (1, "S", None), (2, "T", 4)], schemas.STEP_TRAINER)
+    phone = spark.createDataFrame([("u", 1, 0.0, 0.0, 0.0), ("u", 2, 0.0, 0.0, 0.0)], schemas.ACCELEROMETER)
+    got = {r["serialnumber"]: (r["rows"], r["mean_distance"]) for r in a.training_rows_per_device(device, phone).collect()}
+    assert got == {"S": (2, None), "T": (1, 4.0)}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from consentlake import schemas
 from consentlake.functions.dates import is_calendar_date, utc_day
 from consentlake.functions.keys import is_blank, normal_key
+from consentlake.sources.landing import conform
 
 
 def _python_date(text):
@@ -51,3 +53,11 @@ def test_utc_day(spark):
     want = {m: (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m)).date().isoformat() if m is not None else None
             for m in samples}
     assert got == want
+
+
+def test_conform_reads_unfit_values_as_null(spark):
+    # Made-up device rows with text where numbers belong, in other key case.
+    df = spark.createDataFrame([("5", "S", "7"), ("x", "T", "99999999999")],
+                               "SensorReadingTime string, serialNumber string, distanceFromObject string")
+    got = [tuple(r) for r in conform(df, schemas.STEP_TRAINER).collect()]
+    assert got == [(5, "S", 7), (None, "T", None)]
