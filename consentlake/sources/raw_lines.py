@@ -102,9 +102,11 @@ def reading_lags(lines: DataFrame) -> DataFrame:
     readings = parts[0].unionByName(parts[1]).where(F.col("reading_time").isNotNull())
     arrivals = lines.select(F.col("line_id").alias("_lid"), "arrived_at")
     joined = readings.join(arrivals, readings["line_id"] == arrivals["_lid"], "inner")
+    # try_subtract: an absurd instant from a raw line gives a NULL lag, not an
+    # arithmetic overflow that fails the job.
     return joined.select(
         "line_id", "feed", "reading_time", "arrived_at",
-        (arrival_ms - F.col("reading_time")).alias("lag_ms"),
+        F.try_subtract(arrival_ms, F.col("reading_time")).alias("lag_ms"),
     )
 
 
@@ -116,7 +118,7 @@ def late_arrivals(lines: DataFrame, threshold_ms: int = 86_400_000) -> DataFrame
 def lag_profile(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per reading feed: line count, approximate median and 99th percentile of
     the arrival lag (rank error at most lines / ``accuracy``), exact maximum."""
-    lags = reading_lags(lines)
+    lags = reading_lags(lines).where(F.col("lag_ms").isNotNull())
     return lags.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx("lag_ms", 0.5, accuracy).cast("bigint").alias("p50_lag_ms"),
