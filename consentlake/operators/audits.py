@@ -37,7 +37,9 @@ def instant_pairs(device: DataFrame, phone: DataFrame) -> DataFrame:
     sides' row counts and their product (the rows the join emits there)."""
     d = instant_counts(device, "sensorreadingtime", "device_rows")
     p = instant_counts(phone, "timestamp", "phone_rows")
-    return d.join(p, "instant").withColumn("pairs", F.col("device_rows") * F.col("phone_rows"))
+    # try_multiply: a product beyond 64 bits is NULL rather than a failed job;
+    # these counts exist to warn about exactly such blow-ups.
+    return d.join(p, "instant").withColumn("pairs", F.try_multiply("device_rows", "phone_rows"))
 
 
 def join_fanout(device: DataFrame, phone: DataFrame) -> DataFrame:
@@ -50,12 +52,12 @@ def join_fanout(device: DataFrame, phone: DataFrame) -> DataFrame:
     p = phone.groupBy(phone["timestamp"].alias("instant")).agg(F.count(F.lit(1)).alias("r"))
     both = d.join(p, d["instant"] == p["instant"], "full_outer")
     matched = both["l"].isNotNull() & both["r"].isNotNull()
-    product = F.when(matched, both["l"] * both["r"])
+    product = F.when(matched, F.try_multiply(both["l"], both["r"]))
     return both.agg(
         F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("left_rows"),
         F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("right_rows"),
         F.count(product).alias("matched_instants"),
-        F.coalesce(F.sum(product), F.lit(0)).cast("bigint").alias("output_rows"),
+        F.coalesce(F.try_sum(product), F.lit(0)).cast("bigint").alias("output_rows"),
         F.coalesce(F.max(product), F.lit(0)).cast("bigint").alias("max_pairs"),
     )
 
@@ -67,7 +69,8 @@ def estimate_alignment_rows(device: DataFrame, phone: DataFrame) -> DataFrame:
     partial aggregations plus a join of the (much smaller) count tables.
     """
     pairs = instant_pairs(device, phone)
-    return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("double").alias("estimated_rows"))
+    product = F.col("device_rows").cast("double") * F.col("phone_rows").cast("double")
+    return pairs.agg(F.coalesce(F.sum(product), F.lit(0.0)).alias("estimated_rows"))
 
 
 def hot_instants(device: DataFrame, phone: DataFrame, k: int = 20) -> DataFrame:
@@ -288,13 +291,14 @@ def training_rows_per_device(device: DataFrame, phone: DataFrame) -> DataFrame:
     """
     di = device_instants(device, phone)
     return di.groupBy("serialnumber").agg(
-        F.sum(F.col("d") * F.col("p")).cast("bigint").alias("rows"),
+        F.try_sum(F.try_multiply("d", "p")).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("instants"),
         F.min("instant").alias("first_instant"),
         F.max("instant").alias("last_instant"),
         # NULL, not a division error, for a device whose distances are all NULL.
-        F.try_divide(F.sum(F.col("dist_sum") * F.col("p")), F.sum(F.col("dist_n") * F.col("p"))).alias(
-            "mean_distance"),
+        # Weighted in double: exact below 2**53, and never an overflow.
+        F.try_divide(F.sum(F.col("dist_sum").cast("double") * F.col("p")),
+                     F.sum(F.col("dist_n").cast("double") * F.col("p"))).alias("mean_distance"),
     )
 
 
@@ -346,7 +350,7 @@ def cross_owner_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame) -
     )
     # (serial, user) combinations meeting at an instant, with their pair count.
     meet = d.join(p, "instant").groupBy("serialnumber", "user").agg(
-        F.sum(F.col("d") * F.col("p")).cast("bigint").alias("n")
+        F.try_sum(F.try_multiply("d", "p")).cast("bigint").alias("n")
     )
     flagged = meet.join(
         owners, (meet["serialnumber"] == owners["_o_serial"]) & (meet["user"] == owners["_o_email"]), "left"
@@ -488,7 +492,7 @@ def rule_drops(customer: DataFrame, accelerometer: DataFrame, step_trainer: Data
                 rows_dropped=F.count_if(~gated)),
         metrics(device, "time_alignment", rows_in=F.coalesce(F.sum("_m"), zero)),
         metrics(aligned, "time_alignment",
-                rows_out=F.coalesce(F.sum(F.when(has_phone, F.col("_d") * F.col("_p"))), zero),
+                rows_out=F.coalesce(F.try_sum(F.when(has_phone, F.try_multiply("_d", "_p"))), zero),
                 rows_dropped=F.coalesce(F.sum(F.when(~has_phone, F.col("_d"))), zero)),
     ]
     stacked = parts[0]

@@ -217,7 +217,7 @@ def _counts(feeds: LandingFeeds, zones: Zones) -> DataFrame:
     counts = c.table_row_counts(tables)
     ml = a.instant_pairs(zones.step_trainer_trusted, zones.accelerometer_trusted).agg(
         F.lit("machine_learning_curated").alias("table_name"),
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.try_sum("pairs"), F.lit(0)).cast("bigint").alias("rows"),
     )
     return counts.unionByName(ml)
 
@@ -260,7 +260,8 @@ def predicted_counts(feeds: LandingFeeds) -> DataFrame:
         .groupBy(F.col("timestamp").alias("instant"))
         .agg(F.sum("_n").alias("_p"))
     )
-    training = device_t.join(phone_t, "instant").agg(F.coalesce(F.sum(F.col("_d") * F.col("_p")), F.lit(0)))
+    training = device_t.join(phone_t, "instant").agg(
+        F.coalesce(F.try_sum(F.try_multiply("_d", "_p")), F.lit(0)))
 
     def named(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("rows"))
