@@ -86,7 +86,16 @@ class Lake:
             f"{parts} LOCATION '{self.location(name)}'"
         )
         if partition_by:
+            self._recover_partitions(name)
+
+    def _recover_partitions(self, name: str) -> None:
+        """Register partition folders an earlier application wrote; a table
+        whose folder does not exist yet has none."""
+        try:
             self.spark.catalog.recoverPartitions(self.qualified(name))
+        except Exception as err:
+            if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+                raise
 
     def attach(self, name: str, schema: StructType | None = None, fmt: str | None = None) -> None:
         """Register a table stored by an earlier application over its folder.

@@ -98,3 +98,18 @@ def test_snapshot_merge_is_order_free(spark):
     merged = rows(plans.merge_latest(lake, halves[1]))
     same_rows(lake.table("customer_latest").select(*customers.columns), list(merged.elements()))
     assert merged == rows(snapshot.latest_per_email(customers))
+
+
+def test_append_to_a_partitioned_table(spark, scratch_dir):
+    # Made-up device rows on two days.
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), "partitioned_append_test")
+    rows_in = spark.createDataFrame(
+        [(1, "S", 5, "1970-01-01"), (86_400_001, "T", -1, "1970-01-02")],
+        "sensorreadingtime bigint, serialnumber string, distancefromobject int, reading_day string",
+    )
+    lake.append(rows_in, "by_day", partition_by=("reading_day",))
+    lake.append(rows_in, "by_day", partition_by=("reading_day",))
+    got = rows(lake.table("by_day").select(*rows_in.columns))
+    assert got == rows(rows_in.unionByName(rows_in))
+    one_day = lake.table("by_day").where("reading_day = '1970-01-02'")
+    assert all("reading_day=1970-01-02" in f for f in one_day.inputFiles())
