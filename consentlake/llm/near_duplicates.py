@@ -14,7 +14,8 @@ sets' Jaccard similarity reaches a threshold, and grouped by links.
 5. What then still lies in different groups is compared by registers, block by block,
    without making a row of each pair; a pair goes on only if the likelihood of the
    threshold, given both sizes and all registers, isn't negligible.
-6. Links are confirmed on the full sets of shingles.
+
+Links are confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -105,39 +106,87 @@ def plausible(sizes_a, sizes_b, more, fewer, threshold: float) -> np.ndarray:
     return (most >= threshold) & (above >= best - DOUBT)
 
 
-def _pairs(threshold: float):
-    """Compare two blocks of a bucket's members: plausible pairs from different groups."""
+def _screen(threshold: float):
+    """Compare two blocks of a bucket's members: plausible pairs from different groups.
+
+    A pair that meets in several bands is left to the first of them.
+    """
 
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for one, other in zip(left, right, strict=True):
-            a, b = ({name: side.values.field(name) for name in ("id", "component", "size", "registers")} for side in (one, other))
-            ids_a, ids_b, group_a, group_b, size_a, size_b = (s[n].to_numpy() for n in ("id", "component", "size") for s in (a, b))
-            reg_a, reg_b = (np.frombuffer(b"".join(s["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS) for s in (a, b))
-            pairs = []
-            for row in range(len(ids_a)):
-                near = np.minimum(size_a[row], size_b) >= threshold * np.maximum(size_a[row], size_b)
-                near = np.flatnonzero(near & (group_b != group_a[row]))
-                if len(near):
-                    more, fewer = (reg_a[row] > reg_b[near]).sum(1), (reg_a[row] < reg_b[near]).sum(1)
-                    near = near[plausible(size_a[row], size_b[near], more, fewer, threshold)]
-                    pairs += [{"a": min(ids_a[row], x), "b": max(ids_a[row], x)} for x in ids_b[near]]
-            found.append(pairs)
-        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+    def screen(left: pa.Array, right: pa.Array, bands: pa.Array) -> pa.Array:
+        columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(8)]
+        counts = []
+        for one, other, band in zip(left, right, bands.to_pylist(), strict=True):
+            (a, group_a, size_a, reg_a), (b, group_b, size_b, reg_b) = _members(one), _members(other)
+            apart = group_a[:, None] != group_b
+            apart &= np.minimum(size_a[:, None], size_b) >= threshold * np.maximum(size_a[:, None], size_b)
+            if a[0] in b:  # a block with itself
+                apart &= a[:, None] < b
+            row, column = np.nonzero(apart)
+            meet = band * ROWS
+            here = (reg_a[row, meet : meet + ROWS] == reg_b[column, meet : meet + ROWS]).all(1)
+            row, column = row[here], column[here]
+            first, second = reg_a[row], reg_b[column]
+            equal = first == second
+            new = equal.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band
+            row, column, above, below = row[new], column[new], (first > second)[new].sum(1), (first < second)[new].sum(1)
+            for values, found in zip(columns, (a[row], b[column], group_a[row], group_b[column], size_a[row], size_b[column], above, below), strict=True):
+                values.append(found)
+            counts.append(len(row))
+        a, b, group_a, group_b, size_a, size_b, above, below = map(np.concatenate, columns)
+        kept = plausible(size_a, size_b, above, below, threshold)
+        ends = np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
+        pairs = pa.StructArray.from_arrays([pa.array(x[kept], pa.int64()) for x in (a, b, group_a, group_b)], ["a", "b", "group_a", "group_b"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+
+    return arrow_column(screen, f"array<{_PAIR}>")
+
+
+_PAIR = "struct<a:bigint,b:bigint,group_a:bigint,group_b:bigint>"
+
+
+def _members(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    ids, groups, sizes = (block.values.field(name).to_numpy() for name in ("id", "component", "size"))
+    return ids, groups, sizes, np.frombuffer(b"".join(block.values.field("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate((a, b)))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _connect(percent: int):
+    """Confirm a block's pairs on full sets, leaving out those that are connected by then."""
+
+    def connect(blocks: pa.Array, members: pa.Array) -> pa.Array:
+        result = []
+        for pairs, sets in zip(blocks, members, strict=True):
+            shingles = {one["id"].as_py(): np.frombuffer(one["shingles"].as_buffer(), np.uint64) for one in sets}
+            leader: dict[int, int] = {}
 
-    return arrow_column(compare, "array<struct<a:bigint,b:bigint>>")
+            def lead(group: int, leader: dict[int, int] = leader) -> int:
+                while (above := leader.get(group, group)) != group:
+                    leader[group] = group = leader.get(above, above)
+                return group
+
+            links = []
+            for a, b, group_a, group_b in zip(*(pairs.values.field(n).to_pylist() for n in ("a", "b", "group_a", "group_b")), strict=True):
+                group_a, group_b = lead(group_a), lead(group_b)
+                if group_a != group_b and _similar(shingles[a], shingles[b], percent):
+                    leader[group_a] = group_b
+                    links.append({"a": a, "b": b})
+            result.append(links)
+        return pa.array(result, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return arrow_column(connect, "array<struct<a:bigint,b:bigint>>")
 
 
 def _alike(percent: int):
     """Confirm a link on the full sets of shingles."""
 
     def confirm(left: pa.Array, right: pa.Array) -> pa.Array:
-        result = []
-        for one, other in zip(left, right, strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-            both = np.sort(np.concatenate((a, b)))
-            shared = int((both[1:] == both[:-1]).sum())
-            result.append(100 * shared >= percent * (len(both) - shared))
+        sets = ((np.frombuffer(one.as_buffer(), np.uint64) for one in pair) for pair in zip(left, right, strict=True))
+        result = [_similar(a, b, percent) for a, b in sets]
         return pa.array(result, pa.bool_())
 
     return arrow_column(confirm, "boolean")
@@ -162,9 +211,9 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         docs.select("doc_id", arrow_column(_sketches, "struct<size:bigint,sum1:bigint,sum2:bigint,registers:binary>")("text").alias("s"))
         .select("doc_id", "s.*")
     )
-    key = ["size", "sum1", "sum2"]
+    same = ["size", "sum1", "sum2"]
     named = sketches.where("doc_id is not null and size > 0")
-    classes = stored(named.groupBy(*key).agg(F.min("doc_id").alias("id")))
+    classes = stored(named.groupBy(*same).agg(F.min("doc_id").alias("id")))
 
     # One row per class, with its registers, and one per class and band.
     members = stored(
@@ -177,7 +226,7 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Another member comes first in each band: ids are ordered after flipping bits.
     flip = F.xxhash64("band").bitwiseAND(F.lit(2**62 - 1))
     bands = bands.withColumn("order", F.col("id").bitwiseXOR(flip))
-    buckets = bands.groupBy("bucket").agg(F.min("order").bitwiseXOR(F.first(flip)).alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    buckets = bands.groupBy("bucket").agg(F.min("order").bitwiseXOR(F.first(flip)).alias("pivot"), F.first("band").alias("band"), F.count("*").alias("members")).where("members > 1")
     shared = stored(bands.select("id", "bucket").join(buckets, "bucket"))
 
     involved = shared.select("id").distinct()
@@ -190,25 +239,33 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Buckets that still hold several groups, in pairs of blocks.
     label = lambda frame: frame.join(groups, frame.id == groups.node, "left").select(frame["*"], F.coalesce("component", "id").alias("component"))
-    open_rows = label(shared.select("id", "bucket", "members"))
+    open_rows = label(shared.select("id", "bucket", "band", "members"))
     split = open_rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     count = F.ceil(F.col("members") / BLOCK)
-    blocks = stored(
+    key = ["bucket", "i", "j"]
+    # A fixed number of partitions: the blocks are small, but the work on them isn't.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (
         open_rows.join(split, "bucket").join(members, "id")
-        .select("bucket", F.struct("id", "component", "size", "registers").alias("member"), count.alias("n"), F.pmod(F.xxhash64("id"), count).alias("own"))
+        .select("bucket", "band", F.struct("id", "component", "size", "registers").alias("member"), count.alias("n"), F.pmod(F.xxhash64("id"), count).alias("own"))
         .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("other"))
-        .groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .select("bucket", "band", "member", "own", "other", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .repartition(partitions, *key).groupBy(*key)
         .agg(
+            F.first("band").alias("band"),
             F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("member"))).alias("left"),
             F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("member"))).alias("right"),
-        )
+        ).where((F.size("left") > 0) & (F.size("right") > 0))
     )
-    rest = blocks.select(F.explode(_pairs(threshold)("left", "right")).alias("pair")).select("pair.*").distinct()
-    more = stored(_confirmed(rest, sets, percent))
+    pairs = stored(blocks.select(*key, _screen(threshold)("left", "right", "band").alias("pairs")).where(F.size("pairs") > 0))
+    ends = F.array_distinct(F.concat("pairs.a", "pairs.b"))
+    their_sets = pairs.select(*key, F.explode(ends).alias("id")).join(sets, "id").repartition(partitions, *key).groupBy(*key).agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
+    linked = pairs.join(their_sets, key).select(F.explode(_connect(percent)("pairs", "sets")).alias("link"))
+    more = stored(linked.select("link.*").distinct())
     groups = components(links.union(more)) if not more.isEmpty() else groups
 
-    named_classes = label(classes).select(*key, "component")
-    return sketches.join(named_classes, key, "left").select(
+    named_classes = label(classes).select(*same, "component")
+    return sketches.join(named_classes, same, "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
