@@ -25,6 +25,8 @@ number's JSON text).  Anything else is NULL.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 # Sentinel object appended after the line inside the wrapping array, keyed by
@@ -35,20 +37,34 @@ _LINE_HASH = "xxhash64(value)"
 
 WRAPPED = (
     f"from_json(concat('[', value, ',{_SENTINEL_OPEN}', cast({_LINE_HASH} AS string), '}}]'), "
-    "'array<map<string,variant>>')"
+    "'array<map<string,variant>>', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
 )
-BLANK = "(value rlike '^[ \\t\\r\\n]*$')"
+# \\z: the very end of the text; $ would also match before a final line terminator.
+BLANK = "(value rlike '^[ \\t\\r\\n]*\\\\z')"
 ACCEPTED = (
     "(_w IS NOT NULL AND size(_w) = 2 AND try_element_at(_w, 1) IS NOT NULL "
     f"AND try_variant_get(try_element_at(try_element_at(_w, 2), chr(0)), '$', 'bigint') = {_LINE_HASH})"
 )
 OUTCOME = f"CASE WHEN {BLANK} THEN 'blank' WHEN {ACCEPTED} THEN 'accepted' ELSE 'rejected' END"
+# The parse as a generator's only row: nothing that reads ``_w`` is moved below it, so each
+# line is parsed once, whatever filters and columns follow.
+PARSED_ONCE = f"inline(array(struct({WRAPPED} AS _w)))"
 FEED = "regexp_extract(path, '^landing/([^/]+)/', 1)"
 NESTED = "(path rlike '/replay/[^/]+$')"
 
 _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-_INTEGER_TEXT = "'^[+-]?[0-9]+$'"
-_DECIMAL_TEXT = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+_INTEGER_TEXT = "'^[+-]?[0-9]+\\\\z'"
+_DECIMAL_TEXT = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\\\z'"
+
+
+def parse(lines: DataFrame) -> DataFrame:
+    """Add ``_w``, the wrapped parse of each line's ``value``.
+
+    A nested object may repeat a key. Spark accepts that only by a session setting, which
+    is made here so that results don't depend on who built the session.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lines.select("*", F.expr(PARSED_ONCE))
 
 
 def field(column: str) -> str:

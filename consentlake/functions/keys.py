@@ -20,4 +20,4 @@ def normal_key(col: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True for an empty value or one made only of space, tab, CR and LF."""
-    return col.rlike(r"^[ \t\r\n]*$")
+    return col.rlike(r"^[ \t\r\n]*\z")

@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejected lines) of one feed's JSON-lines folder."""
-    parsed = read_lines(spark, folder).withColumn("_w", F.expr(j.WRAPPED)).withColumn("outcome", F.expr(j.OUTCOME))
+    parsed = j.parse(read_lines(spark, folder)).withColumn("outcome", F.expr(j.OUTCOME))
     typed = parsed.where(F.col("outcome") == "accepted").selectExpr(*j.typed_columns(schemas.FEEDS[feed]))
     rejected = parsed.where(F.col("outcome") == "rejected").select("file_path", "value")
     return typed, rejected
@@ -49,6 +49,6 @@ def declare_feed_folder(spark: SparkSession, database: str, feed: str, folder: s
     )
     spark.sql(
         f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {', '.join(j.typed_columns(schemas.FEEDS[feed]))} "
-        f"FROM (SELECT value, {j.WRAPPED} AS _w FROM {raw}) WHERE {j.ACCEPTED}"
+        f"FROM (SELECT value, {j.PARSED_ONCE} FROM {raw}) WHERE {j.ACCEPTED}"
     )
     return view

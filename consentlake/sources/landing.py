@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from consentlake import schemas
+from consentlake.sources.json_files import read_feed
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -57,13 +59,22 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_landing(spark: SparkSession, folder: str) -> LandingFeeds:
-    """Read ``customer_landing``, ``accelerometer_landing`` and
-    ``step_trainer_landing`` from a folder of Parquet tables."""
-    return LandingFeeds(
-        customer=read_feed_table(spark, table_path(folder, "customer_landing"), schemas.CUSTOMER),
-        accelerometer=read_feed_table(spark, table_path(folder, "accelerometer_landing"), schemas.ACCELEROMETER),
-        step_trainer=read_feed_table(spark, table_path(folder, "step_trainer_landing"), schemas.STEP_TRAINER),
-    )
+    """Read the three feeds of a landing folder.
+
+    A feed is the Parquet table ``<feed>_landing.parquet`` or, where there is none, the
+    folder ``<feed>`` of JSON-lines files, subfolders included. Blank lines of these are
+    skipped; ``read_feed`` returns the malformed ones.
+    """
+
+    def read(feed: str) -> DataFrame:
+        try:
+            return read_feed_table(spark, table_path(folder, f"{feed}_landing"), schemas.FEEDS[feed])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return read_feed(spark, f"{folder.rstrip('/')}/{feed}", feed)[0]
+
+    return LandingFeeds(**{feed: read(feed) for feed in ("customer", "accelerometer", "step_trainer")})
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -20,22 +20,23 @@ def classify(lines: DataFrame) -> DataFrame:
     ``_w``, the sentinel-wrapped parse whose first element is the object of an
     accepted line."""
     return (
-        lines.withColumn("_w", F.expr(j.WRAPPED))
+        j.parse(lines)
         .withColumn("outcome", F.expr(j.OUTCOME))
         .withColumn("feed", F.expr(j.FEED))
         .withColumn("nested", F.expr(j.NESTED))
     )
 
 
-def typed_rows(classified: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of one feed's accepted lines from already classified lines."""
+def typed_rows(classified: DataFrame, feed: str, *keep: str) -> DataFrame:
+    """Typed rows of one feed's accepted lines from already classified lines, with
+    the line's own columns named in ``keep``."""
     mine = classified.where(F.col("path").startswith(f"landing/{feed}/") & (F.col("outcome") == "accepted"))
-    return mine.selectExpr("line_id", *j.typed_columns(schemas.FEEDS[feed]))
+    return mine.selectExpr("line_id", *keep, *j.typed_columns(schemas.FEEDS[feed]))
 
 
-def ingest_feed(lines: DataFrame, feed: str) -> DataFrame:
+def ingest_feed(lines: DataFrame, feed: str, *keep: str) -> DataFrame:
     """Typed rows of one feed's accepted lines, keyed by ``line_id``."""
-    return typed_rows(classify(lines.where(F.col("path").startswith(f"landing/{feed}/"))), feed)
+    return typed_rows(classify(lines.where(F.col("path").startswith(f"landing/{feed}/"))), feed, *keep)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -74,11 +75,11 @@ def key_profile(lines: DataFrame) -> DataFrame:
     """Per feed and top-level key as spelled: lines holding it, and the JSON
     kind (null, string, number) of its last occurrence in each line."""
     c = classify(lines).where(F.col("outcome") == "accepted")
-    entries = c.select(
-        "line_id", "feed", F.posexplode(F.map_entries(F.try_element_at(F.col("_w"), F.lit(1)))).alias("pos", "e")
-    ).select("line_id", "feed", "pos", F.col("e.key").alias("key"), F.expr("schema_of_variant(e.value)").alias("kind"))
-    # Last occurrence per (line, key): the entry with the greatest position.
-    last = entries.groupBy("line_id", "feed", "key").agg(F.max_by("kind", "pos").alias("kind"))
+    entries = F.map_entries(F.try_element_at(F.col("_w"), F.lit(1)))
+    keys = F.transform(entries, lambda e: e["key"])
+    # Within the line, the entry after which its key doesn't come again.
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    last = c.select("feed", F.explode(last).alias("e")).select("feed", F.col("e.key").alias("key"), F.expr("schema_of_variant(e.value)").alias("kind"))
     number = F.col("kind").isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | F.col(
         "kind").startswith("DECIMAL")
     return last.groupBy("feed", "key").agg(
@@ -97,14 +98,12 @@ def reading_lags(lines: DataFrame) -> DataFrame:
     arrival_ms = F.floor(F.unix_micros("arrived_at") / 1000).cast("bigint")
     parts = []
     for feed, time_col in (("accelerometer", "timestamp"), ("step_trainer", "sensorreadingtime")):
-        typed = ingest_feed(lines, feed).select("line_id", F.col(time_col).alias("reading_time"))
+        typed = ingest_feed(lines, feed, "arrived_at").select("line_id", "arrived_at", F.col(time_col).alias("reading_time"))
         parts.append(typed.withColumn("feed", F.lit(feed)))
     readings = parts[0].unionByName(parts[1]).where(F.col("reading_time").isNotNull())
-    arrivals = lines.select(F.col("line_id").alias("_lid"), "arrived_at")
-    joined = readings.join(arrivals, readings["line_id"] == arrivals["_lid"], "inner")
     # try_subtract: an absurd instant from a raw line gives a NULL lag, not an
     # arithmetic overflow that fails the job.
-    return joined.select(
+    return readings.select(
         "line_id", "feed", "reading_time", "arrived_at",
         F.try_subtract(arrival_ms, F.col("reading_time")).alias("lag_ms"),
     )
