@@ -52,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--lake", help="root folder of the lake (shared storage on a cluster)")
     run.add_argument("--out", help="also write the result as Parquet here")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    run.add_argument("--expected", action="append", default=[], metavar="TABLE=ROWS",
+                     help="row_count_contract: a table's expected row count; may be repeated")
+    run.add_argument("--run-id", help="landing_to_training_run: resume the run of this name after its last stored table")
     run.add_argument("--stored", action="store_true",
                      help="audits read the zone tables stored in the lake instead of recomputing them")
     step = sub.add_parser("step", help="run one zone job over stored upstream tables")
@@ -83,7 +86,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.stored:
         conf[audits.ZONES_CONF] = "stored"
     spark = build_session(f"consentlake-{args.job}", master=args.master, conf=conf)
-    result = available[args.job](spark, args.landing)
+    more = {}
+    if args.expected:
+        more["expected"] = {table: int(rows) for table, rows in (pair.split("=") for pair in args.expected)}
+    if args.run_id:
+        more["run_id"] = args.run_id
+    if unknown := set(more) - set(inspect.signature(available[args.job]).parameters):
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    result = available[args.job](spark, args.landing, **more)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -23,6 +23,16 @@ def _count_rows(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def exact_product(a, b):
+    """Product of two 64-bit counts, which may need more than 64 bits.
+
+    Sums and orders of such products stay exact; one that doesn't fit its output column
+    fails the job rather than turn into NULL or 0.
+    """
+    wide = lambda c: (F.col(c) if isinstance(c, str) else c).cast("decimal(19,0)")
+    return wide(a) * wide(b)
+
+
 def instant_counts(df: DataFrame, time_col: str, name: str) -> DataFrame:
     """Rows per non-NULL instant, partially aggregated before the shuffle."""
     return (
@@ -37,9 +47,7 @@ def instant_pairs(device: DataFrame, phone: DataFrame) -> DataFrame:
     sides' row counts and their product (the rows the join emits there)."""
     d = instant_counts(device, "sensorreadingtime", "device_rows")
     p = instant_counts(phone, "timestamp", "phone_rows")
-    # try_multiply: a product beyond 64 bits is NULL rather than a failed job;
-    # these counts exist to warn about exactly such blow-ups.
-    return d.join(p, "instant").withColumn("pairs", F.try_multiply("device_rows", "phone_rows"))
+    return d.join(p, "instant").withColumn("pairs", exact_product("device_rows", "phone_rows"))
 
 
 def join_fanout(device: DataFrame, phone: DataFrame) -> DataFrame:
@@ -52,12 +60,12 @@ def join_fanout(device: DataFrame, phone: DataFrame) -> DataFrame:
     p = phone.groupBy(phone["timestamp"].alias("instant")).agg(F.count(F.lit(1)).alias("r"))
     both = d.join(p, d["instant"] == p["instant"], "full_outer")
     matched = both["l"].isNotNull() & both["r"].isNotNull()
-    product = F.when(matched, F.try_multiply(both["l"], both["r"]))
+    product = F.when(matched, exact_product(both["l"], both["r"]))
     return both.agg(
         F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("left_rows"),
         F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("right_rows"),
         F.count(product).alias("matched_instants"),
-        F.coalesce(F.try_sum(product), F.lit(0)).cast("bigint").alias("output_rows"),
+        F.coalesce(F.sum(product), F.lit(0)).cast("bigint").alias("output_rows"),
         F.coalesce(F.max(product), F.lit(0)).cast("bigint").alias("max_pairs"),
     )
 
@@ -82,7 +90,7 @@ def hot_instants(device: DataFrame, phone: DataFrame, k: int = 20) -> DataFrame:
     top = instant_pairs(device, phone).orderBy(F.desc("pairs"), F.asc("instant")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("pairs"), F.asc("instant")))
     return top.select(
-        rank.cast("int").alias("rank"), "instant", "device_rows", "phone_rows", "pairs"
+        rank.cast("int").alias("rank"), "instant", "device_rows", "phone_rows", F.col("pairs").cast("bigint").alias("pairs")
     )
 
 
@@ -291,7 +299,7 @@ def training_rows_per_device(device: DataFrame, phone: DataFrame) -> DataFrame:
     """
     di = device_instants(device, phone)
     return di.groupBy("serialnumber").agg(
-        F.try_sum(F.try_multiply("d", "p")).cast("bigint").alias("rows"),
+        F.sum(exact_product("d", "p")).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("instants"),
         F.min("instant").alias("first_instant"),
         F.max("instant").alias("last_instant"),
@@ -350,7 +358,7 @@ def cross_owner_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame) -
     )
     # (serial, user) combinations meeting at an instant, with their pair count.
     meet = d.join(p, "instant").groupBy("serialnumber", "user").agg(
-        F.try_sum(F.try_multiply("d", "p")).cast("bigint").alias("n")
+        F.sum(exact_product("d", "p")).cast("bigint").alias("n")
     )
     flagged = meet.join(
         owners, (meet["serialnumber"] == owners["_o_serial"]) & (meet["user"] == owners["_o_email"]), "left"
@@ -492,7 +500,7 @@ def rule_drops(customer: DataFrame, accelerometer: DataFrame, step_trainer: Data
                 rows_dropped=F.count_if(~gated)),
         metrics(device, "time_alignment", rows_in=F.coalesce(F.sum("_m"), zero)),
         metrics(aligned, "time_alignment",
-                rows_out=F.coalesce(F.try_sum(F.when(has_phone, F.try_multiply("_d", "_p"))), zero),
+                rows_out=F.coalesce(F.sum(F.when(has_phone, exact_product("_d", "_p"))), zero),
                 rows_dropped=F.coalesce(F.sum(F.when(~has_phone, F.col("_d"))), zero)),
     ]
     stacked = parts[0]

@@ -17,11 +17,6 @@ class CheckFailed(AssertionError):
     """A data check reported FAIL."""
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row: the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count, repeats and NULL rows included."""
     parts = [t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, t in tables.items()]
@@ -59,6 +54,13 @@ def forbidden_columns(spark: SparkSession, tables: dict[str, DataFrame],
     return spark.createDataFrame(found, "table_name string, column_name string")
 
 
+def refuse_identifiers(df: DataFrame, name: str, deny: tuple[str, ...] = IDENTIFIER_COLUMNS) -> DataFrame:
+    """``df`` itself, or ``CheckFailed`` if one of its columns is on the deny-list."""
+    if found := z.forbidden_in(df, deny):
+        raise CheckFailed(f"{name} has identifier columns: {', '.join(found)}")
+    return df
+
+
 def consent_not_null(trusted: DataFrame) -> DataFrame:
     """Rows checked, rows lacking a consent instant, PASS when there are none."""
     return trusted.agg(

@@ -219,9 +219,5 @@ def align_by_owner(device: DataFrame, curated: DataFrame, phone: DataFrame) -> D
 
 
 def training_table(device: DataFrame, phone: DataFrame) -> DataFrame:
-    """Job 5 with the allow-list applied and the identifier check enforced."""
-    out = keep_columns(align_on_time(device, phone), TRAINING_COLUMNS)
-    leaked = forbidden_in(out)
-    if leaked:
-        raise ValueError(f"training table would carry identifier columns: {leaked}")
-    return out
+    """Job 5 with the allow-list applied."""
+    return keep_columns(align_on_time(device, phone), TRAINING_COLUMNS)

@@ -217,7 +217,7 @@ def _counts(feeds: LandingFeeds, zones: Zones) -> DataFrame:
     counts = c.table_row_counts(tables)
     ml = a.instant_pairs(zones.step_trainer_trusted, zones.accelerometer_trusted).agg(
         F.lit("machine_learning_curated").alias("table_name"),
-        F.coalesce(F.try_sum("pairs"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("rows"),
     )
     return counts.unionByName(ml)
 
@@ -261,7 +261,7 @@ def predicted_counts(feeds: LandingFeeds) -> DataFrame:
         .agg(F.sum("_n").alias("_p"))
     )
     training = device_t.join(phone_t, "instant").agg(
-        F.coalesce(F.try_sum(F.try_multiply("_d", "_p")), F.lit(0)))
+        F.coalesce(F.sum(a.exact_product("_d", "_p")), F.lit(0)))
 
     def named(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("rows"))
@@ -293,12 +293,11 @@ def row_count_contract(spark: SparkSession, landing: str, expected: dict[str, in
 
 
 def forbidden_columns(spark: SparkSession, landing: str) -> DataFrame:
-    """Identifier columns (user, email) per landing and zone table.
-
-    Building the zones runs the training table's own identifier check, which
-    raises before any write if an identifier reached it.
-    """
-    return c.forbidden_columns(spark, all_tables(*_inputs(spark, landing)))
+    """Identifier columns (user, email) per landing and zone table; fails the run if
+    the training table has one."""
+    tables = all_tables(*_inputs(spark, landing))
+    c.refuse_identifiers(tables["machine_learning_curated"], "machine_learning_curated")
+    return c.forbidden_columns(spark, tables)
 
 
 def consent_not_null_check(spark: SparkSession, landing: str) -> DataFrame:

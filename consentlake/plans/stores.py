@@ -11,6 +11,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.functions.dates import utc_day
@@ -19,6 +20,7 @@ from consentlake.operators import zones as z
 from consentlake.plans.zones import JOB_ORDER, ZONE_CTES, build_zones, run_jobs
 from consentlake.sinks.lake import Lake
 from consentlake.sinks.ledger import RunLedger
+from consentlake.sources.json_files import read_feed
 from consentlake.sources.landing import read_landing, read_table
 
 # --- the full run -------------------------------------------------------------
@@ -44,9 +46,18 @@ def run_landing_to_training(lake: Lake, landing: str, run_id: str | None = None)
     return lake.table("machine_learning_curated")
 
 
-def landing_to_training_run(spark: SparkSession, landing: str) -> DataFrame:
+def landing_to_training_run(spark: SparkSession, landing: str, run_id: str | None = None) -> DataFrame:
     """The whole data flow from the landing feeds to the stored training table."""
-    return run_landing_to_training(Lake.for_source(spark, landing), landing)
+    return run_landing_to_training(Lake.for_source(spark, landing), landing, run_id)
+
+
+def training_run_from_feeds(spark: SparkSession, landing: str) -> DataFrame:
+    """The whole data flow over folders of JSON-lines files, one per feed; their malformed
+    lines are stored apart as ``<feed>_quarantine``."""
+    lake = Lake.for_source(spark, landing)
+    for feed in schemas.FEEDS:
+        lake.replace(read_feed(spark, f"{landing.rstrip('/')}/{feed}", feed)[1], f"{feed}_quarantine")
+    return run_landing_to_training(lake, landing)
 
 
 # --- sinks ----------------------------------------------------------------------
@@ -84,9 +95,10 @@ def sink_partitioned(spark: SparkSession, landing: str) -> DataFrame:
     lake = Lake.for_source(spark, landing)
     device = run_jobs(lake, read_landing(spark, landing), upto="step_trainer_trusted")
     by_day = device.withColumn("reading_day", utc_day(device["sensorreadingtime"]))
-    lake.replace(by_day, "step_trainer_by_day", partition_by=("reading_day",))
+    # A day's rows meet in a few tasks, not one file of every task in every day.
+    spread = by_day.repartition("reading_day", F.pmod(F.xxhash64("serialnumber", "sensorreadingtime"), F.lit(8)))
+    lake.replace(spread, "step_trainer_by_day", partition_by=("reading_day",))
     fresh = Lake(spark.newSession(), lake.root, lake.database, lake.fmt)
-    fresh.declare("step_trainer_by_day", by_day.schema, partition_by=("reading_day",))
     return fresh.table("step_trainer_by_day").select(*schemas.STEP_TRAINER_COLUMNS, "reading_day")
 
 
@@ -188,7 +200,7 @@ def merge_latest(lake: Lake, batch: DataFrame, name: str = SNAPSHOT, buckets: in
 
     The snapshot is stored partitioned by a hash bucket of the email; a merge
     recomputes only the buckets the batch touches and overwrites just those
-    partitions, so its cost follows the batch, not the snapshot.
+    partitions. A batch of many emails touches all buckets.
     """
     spark = lake.spark
     incoming = snapshot.with_bucket(batch.where(batch["email"].isNotNull()).select(*schemas.CUSTOMER_COLUMNS),
@@ -198,18 +210,18 @@ def merge_latest(lake: Lake, batch: DataFrame, name: str = SNAPSHOT, buckets: in
         touched = incoming.select(snapshot.BUCKET).distinct()
         affected = current.join(touched, snapshot.BUCKET, "left_semi").select(*schemas.CUSTOMER_COLUMNS)
         merged = snapshot.latest_per_email(affected.unionByName(incoming.drop(snapshot.BUCKET)))
-        staged = lake.replace(snapshot.with_bucket(merged, buckets), f"{name}__staged",
+        staged = lake.replace(snapshot.with_bucket(merged, buckets).repartition(snapshot.BUCKET), f"{name}__staged",
                               partition_by=(snapshot.BUCKET,))
         mode_key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(mode_key)
         spark.conf.set(mode_key, "dynamic")
         try:
-            staged.write.insertInto(lake.qualified(name), overwrite=True)
+            staged.repartition(snapshot.BUCKET).write.insertInto(lake.qualified(name), overwrite=True)
         finally:
             spark.conf.set(mode_key, previous)
         spark.catalog.refreshTable(lake.qualified(name))
     else:
-        lake.replace(snapshot.with_bucket(snapshot.latest_per_email(incoming), buckets), name,
+        lake.replace(snapshot.with_bucket(snapshot.latest_per_email(incoming), buckets).repartition(snapshot.BUCKET), name,
                      partition_by=(snapshot.BUCKET,))
     return lake.table(name).select(*schemas.CUSTOMER_COLUMNS)
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from consentlake.operators import zones as z
+from consentlake.operators.checks import refuse_identifiers
 from consentlake.operators.sql import zone_tables_sql
 from consentlake.schemas import TRAINING_COLUMNS
 from consentlake.sinks.lake import Lake
@@ -86,13 +87,15 @@ def job_step_trainer_trusted(lake: Lake, step_trainer_landing: DataFrame) -> Dat
     return lake.replace(out, "step_trainer_trusted")
 
 
-def job_machine_learning_curated(lake: Lake) -> DataFrame:
-    """Job 5: align trusted device and phone readings; refuse identifiers.
+def store_training_table(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as the training table; refused before any write if a column
+    identifies people."""
+    return lake.replace(refuse_identifiers(rows, "machine_learning_curated"), "machine_learning_curated")
 
-    The identifier check runs on the plan's schema before anything is written.
-    """
-    out = z.training_table(lake.table("step_trainer_trusted"), lake.table("accelerometer_trusted"))
-    return lake.replace(out, "machine_learning_curated")
+
+def job_machine_learning_curated(lake: Lake) -> DataFrame:
+    """Job 5: align trusted device and phone readings; refuse identifiers."""
+    return store_training_table(lake, z.training_table(lake.table("step_trainer_trusted"), lake.table("accelerometer_trusted")))
 
 
 def run_jobs(lake: Lake, feeds: LandingFeeds, upto: str = "machine_learning_curated",

@@ -64,27 +64,6 @@ FEEDS = {
     "step_trainer": STEP_TRAINER,
 }
 
-# Schema of every table the zone jobs store, keyed by table name.
-TABLES = {
-    "customer_landing": CUSTOMER,
-    "accelerometer_landing": ACCELEROMETER,
-    "step_trainer_landing": STEP_TRAINER,
-    "customer_trusted": CUSTOMER,
-    "accelerometer_trusted": ACCELEROMETER,
-    "customers_curated": CUSTOMER,
-    "step_trainer_trusted": STEP_TRAINER,
-    "machine_learning_curated": TRAINING,
-}
-
-LANDING_TABLES = ["customer_landing", "accelerometer_landing", "step_trainer_landing"]
-ZONE_TABLES = [
-    "customer_trusted",
-    "accelerometer_trusted",
-    "customers_curated",
-    "step_trainer_trusted",
-    "machine_learning_curated",
-]
-
 # Identifier columns that must never reach the training table.
 IDENTIFIER_COLUMNS = ("user", "email")
 

@@ -1,18 +1,22 @@
 """The lake: one catalog database plus one storage folder per table.
 
 Tables are external data-source tables over ``<root>/<database>/<table>``, so
-their files outlive the catalog entry.  Declaring a table is repeatable and
-moves no data, which lets a new application find the tables an earlier one
-stored.  Writes either replace a table (files and catalog entry) or append to
+their files outlive the catalog entry.  A new application finds the tables an
+earlier one stored: plain Parquet tables by their files, all others (text
+formats, partitioned tables, grown schemas) by a record of format, schema and
+partitioning that is stored beside them.  Writes either replace a table (files and catalog entry) or append to
 it; appends may add columns, never change a column's type.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
 import os
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +25,10 @@ from consentlake.schemas import ddl
 from consentlake.session import checkpoint_dir
 
 ROOT_CONF = "consentlake.lake.root"
+#: Names one database for all landing folders, so that their batches merge.
+DATABASE_CONF = "consentlake.lake.database"
+RECORDS = "_tables"
+RECORD_SCHEMA = "table_name string, format string, schema string, partition_by string, options string, recorded_at timestamp"
 
 
 class SchemaChangeRefused(ValueError):
@@ -59,7 +67,7 @@ class Lake:
             # applications over the same input never replace each other's files.
             app = re.sub(r"[^0-9a-zA-Z]+", "_", spark.sparkContext.applicationId)
             root = f"{checkpoint_dir(spark)}/consentlake/{app}"
-        return cls(spark, root, _database_for(source) + suffix, fmt)
+        return cls(spark, root, (spark.conf.get(DATABASE_CONF, None) or _database_for(source)) + suffix, fmt)
 
     def location(self, name: str) -> str:
         """The storage folder of table ``name``."""
@@ -70,9 +78,34 @@ class Lake:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        """Whether ``name`` is registered in this session's catalog."""
+        """Whether ``name`` is stored, by this application or an earlier one."""
+        if self._registered(name) or self._recorded(name):
+            return True
+        try:
+            return bool(self.spark.read.parquet(self.location(name)).columns)
+        except AnalysisException:
+            return False
+
+    def _registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
+    def _record(self, name: str, schema: StructType, fmt: str, partition_by: tuple[str, ...], options: dict | None) -> None:
+        """Note how ``name`` is stored; the latest note counts."""
+        row = (name, fmt, schema.json(), json.dumps(partition_by), json.dumps(options or {}), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        self.spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(self.location(RECORDS))
+
+    def _recorded(self, name: str) -> dict | None:
+        """The latest note on ``name``: the arguments that declare it."""
+        try:
+            notes = self.spark.read.schema(RECORD_SCHEMA).parquet(self.location(RECORDS))
+            found = notes.where(F.col("table_name") == name).orderBy(F.desc("recorded_at")).first()
+        except AnalysisException:
+            return None
+        return found and {
+            "schema": StructType.fromJson(json.loads(found["schema"])), "fmt": found["format"],
+            "partition_by": tuple(json.loads(found["partition_by"])), "options": json.loads(found["options"]),
+        }
+
     def declare(self, name: str, schema: StructType, fmt: str | None = None,
                 partition_by: tuple[str, ...] = (), options: dict | None = None) -> None:
         """Register a typed table over its folder if it is not registered yet."""
@@ -100,9 +133,13 @@ class Lake:
     def attach(self, name: str, schema: StructType | None = None, fmt: str | None = None) -> None:
         """Register a table stored by an earlier application over its folder.
 
-        Parquet keeps its schema in the files; text formats need ``schema``.
+        The table's record says how; without one, it is plain Parquet, which keeps
+        its schema in the files, unless ``schema`` and ``fmt`` say otherwise.
         """
-        if self.exists(name):
+        if self._registered(name):
+            return
+        if schema is None and (recorded := self._recorded(name)):
+            self.declare(name, **recorded)
             return
         fmt = fmt or self.fmt
         cols = f" ({ddl(schema)})" if schema is not None else ""
@@ -118,6 +155,11 @@ class Lake:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def _storage(self, name: str, fmt: str, partition_by: tuple[str, ...], options: dict | None) -> dict:
+        """How ``name`` is stored by its record, else as given."""
+        recorded = self._recorded(name) or {"fmt": fmt, "partition_by": partition_by, "options": options}
+        return {key: recorded[key] for key in ("fmt", "partition_by", "options")}
+
     def replace(self, df: DataFrame, name: str, fmt: str | None = None,
                 partition_by: tuple[str, ...] = (), options: dict | None = None) -> DataFrame:
         """Replace the table's files and catalog entry with ``df``; return it read back."""
@@ -127,6 +169,9 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))
+        # Also when an earlier version had a record that no longer holds.
+        if partition_by or (fmt or self.fmt) != "parquet" or self._recorded(name):
+            self._record(name, self.spark.table(self.qualified(name)).schema, fmt or self.fmt, partition_by, options)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.table(name)
 
@@ -140,7 +185,12 @@ class Lake:
         fmt = fmt or self.fmt
         data_cols = StructType([f for f in df.schema.fields if f.name not in partition_by])
         part_cols = StructType([df.schema[c] for c in partition_by])
-        self.declare(name, StructType(data_cols.fields + part_cols.fields), fmt, partition_by, options)
+        if self.exists(name):
+            self.attach(name)
+        else:
+            schema = StructType(data_cols.fields + part_cols.fields)
+            self._record(name, schema, fmt, partition_by, options)
+            self.declare(name, schema, fmt, partition_by, options)
         stored = self.table(name).schema
         stored_types = {f.name.lower(): f.dataType for f in stored.fields}
         for field in df.schema.fields:
@@ -153,6 +203,7 @@ class Lake:
         if new:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({ddl(StructType(new))})")
             stored = self.table(name).schema
+            self._record(name, stored, **self._storage(name, fmt, partition_by, options))
         batch_cols = {f.name.lower(): f.name for f in df.schema.fields}
         aligned = df.select(
             *[

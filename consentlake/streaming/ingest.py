@@ -98,7 +98,7 @@ def route_feed_files(lines: DataFrame, feed: str, lake: Lake, available_now: boo
     rejected lines to ``<feed>_quarantine``, blank lines skipped.  Each batch
     overwrites its own folders, so a replayed batch lands once."""
     def route(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("_w", F.expr(j.WRAPPED)).withColumn("outcome", F.expr(j.OUTCOME)).persist()
+        parsed = j.parse(batch).withColumn("outcome", F.expr(j.OUTCOME)).persist()
         try:
             typed = parsed.where(F.col("outcome") == "accepted").selectExpr(
                 "file_path", *j.typed_columns(schemas.FEEDS[feed]))

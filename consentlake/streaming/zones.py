@@ -1,7 +1,8 @@
 """The zone jobs as incremental streams.
 
-Sources are file streams over the landing folders (or over a folder of
-tables, narrowed with ``pathGlobFilter``); every query keeps its progress in
+Sources are file streams over the landing tables, each a file or a folder of
+files. Files are added, never changed: one that is overwritten under its name
+is not read again. Every query keeps its progress in
 a checkpoint under the lake and writes through Spark's file sink, whose
 commit log makes output exactly-once across stops and restarts.  A run with
 ``availableNow`` processes what has landed and stops, so the same code serves
@@ -24,7 +25,7 @@ from consentlake import schemas
 from consentlake.operators import zones as z
 from consentlake.plans.zones import run_jobs
 from consentlake.sinks.lake import Lake
-from consentlake.sources.landing import read_landing
+from consentlake.sources.landing import read_landing, table_path
 
 
 # Files per micro-batch for the registered streams: a large backlog is worked
@@ -34,10 +35,11 @@ FILES_PER_BATCH = 1000
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, name: str | None = None,
                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of ``folder``; ``name`` narrows it to one table's file(s)."""
+    """A file stream of ``folder``, or of the table ``name`` in it, be it a file or a
+    folder of part files."""
     reader = spark.readStream.format(fmt).schema(schema)
     if name:
-        reader = reader.option("pathGlobFilter", f"{name}.{fmt}")
+        folder = table_path(folder, name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
