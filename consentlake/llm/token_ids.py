@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 from array import array
@@ -38,6 +39,7 @@ class Encoder(dict):
         self._tokenizer.encode_special_tokens = True  # their names in a text are plain text
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._as_bytes = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in _LETTERS + " "}
+        self._model = self._tokenizer.model
         self._ends: dict[str, bytes] = {}
         self.dtype = np.dtype(np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self._code = self.dtype.char
@@ -55,7 +57,7 @@ class Encoder(dict):
         if stem is None:
             ids = self._encode(" " + word)
         elif stem.end() == len(word):  # one piece, ready for the model
-            tokens = self._tokenizer.model.tokenize((" " + word).translate(self._as_bytes))
+            tokens = self._model.tokenize((" " + word).translate(self._as_bytes))
             ids = array(self._code, [token.id for token in tokens]).tobytes()
         else:
             end = word[stem.end() :]
@@ -84,4 +86,6 @@ class Encoder(dict):
 @functools.lru_cache(1)
 def encoder(path: str) -> Encoder:
     """The process's encoder for a tokenizer file."""
-    return Encoder(path)
+    encode = Encoder(path)
+    gc.freeze()  # else every garbage collection walks through all remembered words
+    return encode
