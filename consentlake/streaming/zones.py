@@ -39,7 +39,8 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, name: str
     folder of part files."""
     reader = spark.readStream.format(fmt).schema(schema)
     if name:
-        folder = table_path(folder, name)
+        # Only as a pattern may the path of a file stream be a single file as well.
+        folder = table_path(folder, name).replace(".parquet", ".[p]arquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
