@@ -69,3 +69,19 @@ def audit_trail(requests: DataFrame, tables: dict[str, tuple[DataFrame, str]]) -
             f"{name}_rows", F.coalesce(F.col(f"{name}_rows"), F.lit(0)).cast("bigint")
         )
     return out
+
+
+def residue(tables: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """Rows that requested accounts still have: table_name, account, rows, first_requested_at.
+
+    Searches every column named ``email`` or ``user``, in any case.
+    """
+    counts = None
+    for name, table in tables.items():
+        for column in [c for c in table.columns if c.lower() in ("email", "user")]:
+            found = table.groupBy(F.lit(name).alias("table_name"), normal_key(table[column]).alias("account")).agg(F.count("*").alias("rows"))
+            counts = found if counts is None else counts.union(found)
+    first = requests.groupBy(normal_key(requests["email"]).alias("account")).agg(F.min("requested_at").alias("first_requested_at"))
+    if counts is None:
+        return first.select(F.lit("").alias("table_name"), "account", F.lit(0).cast("bigint").alias("rows"), "first_requested_at").limit(0)
+    return counts.join(first, "account").groupBy("table_name", "account").agg(F.sum("rows").alias("rows"), F.first("first_requested_at").alias("first_requested_at"))

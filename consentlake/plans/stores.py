@@ -172,6 +172,12 @@ def erasure_audit_trail(spark: SparkSession, landing: str) -> DataFrame:
     })
 
 
+def erasure_residue(lake: Lake, requests: DataFrame) -> DataFrame:
+    """Rows of requested accounts in any table of the lake, whichever job stored it. A zone
+    job that runs again brings erased rows back from landing; this shows them."""
+    return erasure.residue({name: lake.table(name) for name in lake.names()}, requests)
+
+
 def erase_customers(spark: SparkSession, landing: str) -> DataFrame:
     """Build the curated customers, erase requested accounts from them, and
     store the table again (staged, since the job reads the table it replaces)."""

@@ -147,6 +147,22 @@ class Lake:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)}{cols} USING {fmt} LOCATION '{self.location(name)}'"
         )
 
+    def names(self) -> list[str]:
+        """All stored tables, whichever application stored them."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.database}")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()]
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def put_part(self, df: DataFrame, name: str, key: str, value: int) -> None:
+        """Store ``df`` as the partition ``key=value`` of a table, in place of an earlier attempt."""
+        df.write.mode("overwrite").parquet(f"{self.location(name)}/{key}={value}")
+        if not self._registered(name):
+            if not self._recorded(name):
+                self._record(name, StructType(df.schema.fields).add(key, "long"), "parquet", (key,), None)
+            self.attach(name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION (`{key}` = {value})")
+
     def table(self, name: str) -> DataFrame:
         """The stored table, attached if an earlier application stored it, and
         its file listing refreshed (another session or application may have

@@ -34,7 +34,7 @@ QUARANTINE = "landing_quarantine"
 
 
 def _write_batch(df: DataFrame, lake: Lake, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{lake.location(name)}/batch_id={batch_id}")
+    lake.put_part(df, name, "batch_id", batch_id)
 
 
 def route_batch(lake: Lake):
@@ -69,7 +69,7 @@ def ingest_lines_stream(lines: DataFrame, lake: Lake, available_now: bool = True
 
 def routed_table(lake: Lake, name: str) -> DataFrame:
     """A routed output read back across all batch folders."""
-    return lake.spark.read.parquet(lake.location(name)).drop("batch_id")
+    return lake.table(name).drop("batch_id")
 
 
 def stream_ingest_landing_lines(spark: SparkSession, landing: str) -> DataFrame:

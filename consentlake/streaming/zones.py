@@ -10,8 +10,6 @@ scheduled incremental runs and continuous ones.
 
 No watermark is set: readings may land days late and must not be dropped.
 The consent and device gates are stream-static joins, which keep no state.
-The alignment join is stream-stream and keeps both sides in state, because a
-pair may complete whenever its second side arrives.
 """
 
 from __future__ import annotations
@@ -89,46 +87,6 @@ def step_trainer_trusted_stream(readings: DataFrame, curated: DataFrame) -> Data
     return z.device_gate(readings, curated)
 
 
-def training_alignment_stream(device: DataFrame, phone: DataFrame, allowed_lateness: str | None = None,
-                              salt_buckets: int = 1) -> DataFrame:
-    """Job 5 as a stream-stream join: a pair is emitted when its later side
-    arrives.
-
-    By default nothing is ever late: both sides stay in state so a pair can
-    complete however late its second reading lands.  ``allowed_lateness``
-    (e.g. ``"2 days"``) opts into event-time watermarks on both sides; the
-    instant equality then also equates the watermarked event times, so Spark
-    evicts state older than the allowance, and pairs whose second side lands
-    later than that are not produced.
-
-    Streaming joins are not re-planned at run time, so a busy instant keeps all
-    its state in one partition.  ``salt_buckets > 1`` spreads phone readings
-    over that many buckets by a hash of the row and replicates each device
-    reading into every bucket: the pairs are the same, the phone state of a
-    hot instant is split, and device state grows by the bucket count.
-    """
-    d = device
-    p = phone.select(
-        F.col("timestamp").alias("_p_time"), F.col("x").alias("_p_x"), F.col("y").alias("_p_y"),
-        F.col("z").alias("_p_z"),
-    )
-    cond = d["sensorreadingtime"] == p["_p_time"]
-    if allowed_lateness is not None:
-        d = d.withColumn("_d_event", F.timestamp_millis("sensorreadingtime")).withWatermark(
-            "_d_event", allowed_lateness)
-        p = p.withColumn("_p_event", F.timestamp_millis("_p_time")).withWatermark("_p_event", allowed_lateness)
-        cond = (d["sensorreadingtime"] == p["_p_time"]) & (d["_d_event"] == p["_p_event"])
-    if salt_buckets > 1:
-        d = d.withColumn("_d_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        p = p.withColumn("_p_salt", F.pmod(F.xxhash64("_p_time", "_p_x", "_p_y", "_p_z"), F.lit(salt_buckets)))
-        cond = cond & (d["_d_salt"] == p["_p_salt"])
-    joined = d.join(p, cond, "inner")
-    return joined.select(
-        *[d[c] for c in schemas.STEP_TRAINER_COLUMNS],
-        p["_p_x"].alias("x"), p["_p_y"].alias("y"), p["_p_z"].alias("z"),
-    )
-
-
 def stream_lake(spark: SparkSession, source: str) -> Lake:
     """The lake database the streaming jobs append to."""
     return Lake.for_source(spark, source, suffix="_stream")
@@ -162,18 +120,3 @@ def stream_step_trainer_trusted(spark: SparkSession, landing: str) -> DataFrame:
     src = read_stream(spark, landing, schemas.STEP_TRAINER, "step_trainer_landing", max_files_per_trigger=FILES_PER_BATCH)
     out = step_trainer_trusted_stream(src, batch_lake.table("customers_curated"))
     return _run(spark, landing, out, "step_trainer_trusted")
-
-
-def stream_training_alignment(spark: SparkSession, landing: str) -> DataFrame:
-    """Job 5 continuously over the append-only trusted tables of the streams.
-
-    The device and phone gates run first (each picks up only new files); the
-    alignment stream then reads the two tables they append to, so a re-run
-    pairs only rows that arrived since the last one.
-    """
-    stream_step_trainer_trusted(spark, landing)
-    stream_accelerometer_trusted(spark, landing)
-    lake = stream_lake(spark, landing)
-    device = read_stream(spark, lake.location("step_trainer_trusted"), schemas.STEP_TRAINER, max_files_per_trigger=FILES_PER_BATCH)
-    phone = read_stream(spark, lake.location("accelerometer_trusted"), schemas.ACCELEROMETER, max_files_per_trigger=FILES_PER_BATCH)
-    return _run(spark, landing, training_alignment_stream(device, phone), "machine_learning_curated")

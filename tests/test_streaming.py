@@ -12,6 +12,7 @@ from consentlake.plans import ingest as ingest_plans
 from consentlake.plans import zones as zone_plans
 from consentlake.sinks.lake import Lake
 from consentlake.sources.landing import read_landing
+from consentlake.streaming import alignment
 from consentlake.streaming import ingest as si
 from consentlake.streaming import zones as sz
 from tests.conftest import data_dir, rows
@@ -21,7 +22,7 @@ from tests.conftest import data_dir, rows
     (sz.stream_customer_trusted, zone_plans.customer_trusted),
     (sz.stream_accelerometer_trusted, zone_plans.accelerometer_trusted),
     (sz.stream_step_trainer_trusted, zone_plans.step_trainer_trusted),
-    (sz.stream_training_alignment, zone_plans.machine_learning_curated),
+    (alignment.stream_training_alignment, zone_plans.machine_learning_curated),
 ], ids=["customer", "accelerometer", "step_trainer", "alignment"])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_stream_equals_batch_and_rerun_adds_nothing(spark, stream, batch, scale):
@@ -60,13 +61,15 @@ def test_alignment_pairs_whichever_side_arrives_first(spark, scratch_dir):
     # Device rows land first, phone rows in a later run; then the rest of the device rows.
     device.where("sensorreadingtime % 2 = 0").write.parquet(os.path.join(dev_dir, "a"))
     phone.write.parquet(os.path.join(ph_dir, "a"))
-    for _ in range(2):
+    for replay in (False, False, True):
+        if replay:
+            _forget_last_commit(sz.checkpoint_of(lake, "ml"))
         d = sz.read_stream(spark, dev_dir + "/*", schemas.STEP_TRAINER)
         p = sz.read_stream(spark, ph_dir + "/*", schemas.ACCELEROMETER)
-        sz.run_to_completion(sz.start_append(sz.training_alignment_stream(d, p), lake, "ml"))
+        sz.run_to_completion(alignment.align_stream(d, p, lake, "ml"))
         device.where("NOT sensorreadingtime % 2 = 0 OR sensorreadingtime IS NULL").write.mode("ignore").parquet(
             os.path.join(dev_dir, "b"))
-    assert rows(lake.table("ml")) == rows(zones.machine_learning_curated)
+    assert rows(lake.table("ml").drop("batch_id")) == rows(zones.machine_learning_curated)
 
 
 def test_line_router_routes_each_line_once(spark):
@@ -102,22 +105,6 @@ def test_feed_folder_stream_picks_up_nested_and_late_files(spark, scratch_dir):
     assert [r["value"] for r in si.routed_table(lake, "step_trainer_quarantine").collect()] == ["<html>"]
 
 
-@pytest.mark.parametrize("lateness,salt", [("36500 days", 1), (None, 4), ("36500 days", 3)])
-def test_bounded_or_salted_alignment_equals_unbounded(spark, scratch_dir, lateness, salt):
-    folder = data_dir("sf0.001")
-    zones = zone_plans.build_zones(read_landing(spark, folder))
-    dev_dir, ph_dir = os.path.join(scratch_dir, "dev"), os.path.join(scratch_dir, "ph")
-    zones.step_trainer_trusted.write.parquet(dev_dir)
-    zones.accelerometer_trusted.write.parquet(ph_dir)
-    lake = Lake(spark, os.path.join(scratch_dir, "lake"), "stream_lateness_test")
-    d = sz.read_stream(spark, dev_dir, schemas.STEP_TRAINER)
-    p = sz.read_stream(spark, ph_dir, schemas.ACCELEROMETER)
-    query = sz.start_append(sz.training_alignment_stream(d, p, allowed_lateness=lateness, salt_buckets=salt),
-                            lake, "ml")
-    sz.run_to_completion(query)
-    assert rows(lake.table("ml")) == rows(zones.machine_learning_curated)
-
-
 def _forget_last_commit(checkpoint):
     commits = os.path.join(checkpoint, "commits")
     last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
