@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from consentlake.functions.dates import is_calendar_date
 from consentlake.functions.keys import normal_key
 from consentlake.operators import zones as z
+from consentlake.operators.meetings import shared_instants
 from consentlake.schemas import CUSTOMER_COLUMNS
 
 
@@ -338,42 +339,25 @@ def cross_owner_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame) -
     """Per serial: training pairs, pairs whose phone reading belongs to no
     curated owner of the device, and the distinct users behind those.
 
-    Works on per-(serial, instant) and per-(user, instant) counts, never on
-    the pairs themselves.
+    All pairs come from counts per instant, the owners' pairs from a join on the few
+    serials of each user, and the users from sets of members that meet.
     """
     d = (
         device.where(device["sensorreadingtime"].isNotNull())
-        .groupBy(device["serialnumber"].alias("serialnumber"), device["sensorreadingtime"].alias("instant"))
-        .agg(F.count(F.lit(1)).alias("d"))
+        .groupBy("serialnumber", device["sensorreadingtime"].alias("instant")).agg(F.count(F.lit(1)).alias("d"))
     )
-    p = (
-        phone.where(phone["timestamp"].isNotNull())
-        .groupBy(phone["user"].alias("user"), phone["timestamp"].alias("instant"))
-        .agg(F.count(F.lit(1)).alias("p"))
-    )
-    owners = (
-        curated.where(curated["serialnumber"].isNotNull() & curated["email"].isNotNull())
-        .select(curated["serialnumber"].alias("_o_serial"), curated["email"].alias("_o_email"))
-        .distinct()
-    )
-    # (serial, user) combinations meeting at an instant, with their pair count.
-    meet = d.join(p, "instant").groupBy("serialnumber", "user").agg(
-        F.sum(exact_product("d", "p")).cast("bigint").alias("n")
-    )
-    flagged = meet.join(
-        owners, (meet["serialnumber"] == owners["_o_serial"]) & (meet["user"] == owners["_o_email"]), "left"
-    ).withColumn("_cross", owners["_o_email"].isNull())
-    return (
-        flagged.groupBy("serialnumber")
-        .agg(
-            F.sum("n").cast("bigint").alias("pairs"),
-            F.coalesce(F.sum(F.when(F.col("_cross"), F.col("n"))), F.lit(0)).cast("bigint").alias(
-                "cross_owner_pairs"
-            ),
-            F.countDistinct(F.when(F.col("_cross"), F.col("user"))).alias("phone_users"),
-        )
-        .where(F.col("cross_owner_pairs") > 0)
+    owners = curated.select("serialnumber", F.col("email").alias("user")).dropna().distinct()
+    owned = (
+        phone.join(owners, "user").where(F.col("timestamp").isNotNull())
+        .groupBy("serialnumber", F.col("timestamp").alias("instant")).agg(F.count(F.lit(1)).alias("p"))
     )
+    total = lambda pairs, name: pairs.groupBy("serialnumber").agg(F.sum(exact_product("d", "p")).cast("bigint").alias(name))
+    pairs = total(d.join(instant_counts(phone, "timestamp", "p"), "instant"), "pairs")
+    own = total(d.join(owned, ["serialnumber", "instant"]), "own")
+    met = shared_instants(device, "serialnumber", "sensorreadingtime", phone, "user", "timestamp")
+    strangers = met.join(owners, ["serialnumber", "user"], "left_anti").groupBy("serialnumber").agg(F.count("*").alias("phone_users"))
+    cross = (F.col("pairs") - F.coalesce("own", F.lit(0))).alias("cross_owner_pairs")
+    return pairs.join(own, "serialnumber", "left").join(strangers, "serialnumber").select("serialnumber", "pairs", cross, "phone_users")
 
 
 def consent_coverage(trusted: DataFrame, accelerometer: DataFrame, step_trainer: DataFrame) -> DataFrame:
@@ -395,7 +379,7 @@ def consent_coverage(trusted: DataFrame, accelerometer: DataFrame, step_trainer:
     )
     devices = owned.groupBy("_de").agg(F.count(F.lit(1)).alias("devices"))
     # Readings are counted per serial first, so the join to owners sees one
-    # row per (serial, side of consent) instead of every reading.
+    # row per (serial, instant) instead of every reading.
     s = step_trainer.where(step_trainer["sensorreadingtime"].isNotNull() & step_trainer["serialnumber"].isNotNull())
     per_serial_time = s.groupBy(
         s["serialnumber"].alias("_ss"), s["sensorreadingtime"].alias("_st")
