@@ -27,9 +27,6 @@ RECOMMENDED_CONF = {
     # A JSON object whose nested value repeats a key is still one object: keep
     # the last value instead of failing the parse (and rejecting the line).
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming join state lives on local disk (RocksDB), not on the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
