@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Milliseconds of a day.
+DAY = 86_400_000
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -36,5 +38,5 @@ def utc_day(millis: Column) -> Column:
 
     Integer day arithmetic, so the session time zone plays no part.
     """
-    days = F.floor(millis / F.lit(86_400_000)).try_cast("int")
+    days = F.floor(millis / F.lit(DAY)).try_cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentlake.functions.dates import is_calendar_date
+from consentlake.functions.dates import DAY, is_calendar_date
 from consentlake.functions.keys import normal_key
 from consentlake.operators import zones as z
 from consentlake.operators.meetings import shared_instants
@@ -378,20 +378,20 @@ def consent_coverage(trusted: DataFrame, accelerometer: DataFrame, step_trainer:
         .distinct()
     )
     devices = owned.groupBy("_de").agg(F.count(F.lit(1)).alias("devices"))
-    # Readings are counted per serial first, so the join to owners sees one
-    # row per (serial, instant) instead of every reading.
-    s = step_trainer.where(step_trainer["sensorreadingtime"].isNotNull() & step_trainer["serialnumber"].isNotNull())
-    per_serial_time = s.groupBy(
-        s["serialnumber"].alias("_ss"), s["sensorreadingtime"].alias("_st")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    dev = (
-        per_serial_time.join(owned, per_serial_time["_ss"] == owned["_ds"], "inner")
-        .join(first, owned["_de"] == first["email"], "inner")
-        .groupBy(F.col("_de").alias("_ve"))
-        .agg(
-            F.sum(F.when(F.col("_st") >= F.col("consent_at"), F.col("_n")).otherwise(0)).alias("device_after"),
-            F.sum(F.when(F.col("_st") < F.col("consent_at"), F.col("_n")).otherwise(0)).alias("device_before"),
-        )
+    # A shared serial may have very many readings and owners. Owners therefore meet a
+    # serial's days, and its instants only on the day of their consent.
+    day = lambda instant: F.call_function("div", F.col(instant), F.lit(DAY))
+    s = step_trainer.select(F.col("serialnumber").alias("_ds"), F.col("sensorreadingtime").alias("_st")).dropna()
+    instants = s.groupBy("_ds", "_st").agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", day("_st"))
+    days = instants.groupBy("_ds", "_day").agg(F.sum("_n").alias("_n"))
+    owners = owned.join(first, owned["_de"] == first["email"]).select("_de", "_ds", "consent_at", day("consent_at").alias("_consent_day"))
+    other_days = owners.join(days, "_ds").where("_day <> _consent_day").select("_de", "_n", (F.col("_day") > F.col("_consent_day")).alias("_after"))
+    on_the_day = owners.withColumnRenamed("_consent_day", "_day").join(instants, ["_ds", "_day"]).select(
+        "_de", "_n", (F.col("_st") >= F.col("consent_at")).alias("_after")
+    )
+    count = lambda after, name: F.sum(F.when(after, F.col("_n")).otherwise(0)).alias(name)
+    dev = other_days.union(on_the_day).groupBy(F.col("_de").alias("_ve")).agg(
+        count(F.col("_after"), "device_after"), count(~F.col("_after"), "device_before")
     )
     out = first.join(phone, first["email"] == phone["_pe"], "left")
     out = out.join(devices, out["email"] == devices["_de"], "left")

@@ -17,20 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from consentlake import schemas
+from consentlake.functions.dates import DAY
 from consentlake.operators import steps
 from consentlake.plans.steps import load_detector
 from consentlake.sinks.lake import Lake
 from consentlake.streaming.zones import (
     FILES_PER_BATCH,
+    append_device_readings,
+    append_phone_readings,
     checkpoint_of,
     read_stream,
     run_to_completion,
-    stream_accelerometer_trusted,
-    stream_lake,
-    stream_step_trainer_trusted,
 )
 
-DAY = 86_400_000
 DEVICE = ["serialnumber", "distancefromobject"]
 PHONE = ["x", "y", "z"]
 ARRIVAL = "from_phone boolean, instant bigint, serialnumber string, distancefromobject int, x double, y double, z double"
@@ -71,12 +70,14 @@ def align_stream(device: DataFrame, phone: DataFrame, lake: Lake, name: str,
 
 
 def _align_trusted(spark: SparkSession, landing: str, name: str, finish: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
-    """Run the two gate streams, which pick up new files, and then pair what they appended."""
-    stream_step_trainer_trusted(spark, landing)
-    stream_accelerometer_trusted(spark, landing)
-    lake = stream_lake(spark, landing)
-    device = read_stream(spark, lake.location("step_trainer_trusted"), schemas.STEP_TRAINER, max_files_per_trigger=FILES_PER_BATCH)
-    phone = read_stream(spark, lake.location("accelerometer_trusted"), schemas.ACCELEROMETER, max_files_per_trigger=FILES_PER_BATCH)
+    """Run the two gate streams, which pick up new files, and then pair what they appended.
+
+    The pairs have a database of their own for each state of both gates.
+    """
+    devices, phones = append_device_readings(spark, landing), append_phone_readings(spark, landing)
+    lake = Lake(spark, phones.root, f"{phones.database}_{devices.database.rsplit('_', 1)[1]}")
+    device = read_stream(spark, devices.location("step_trainer_trusted"), schemas.STEP_TRAINER, max_files_per_trigger=FILES_PER_BATCH)
+    phone = read_stream(spark, phones.location("accelerometer_trusted"), schemas.ACCELEROMETER, max_files_per_trigger=FILES_PER_BATCH)
     run_to_completion(align_stream(device, phone, lake, name, finish))
     return lake.table(name).drop("batch_id")
 

@@ -10,10 +10,16 @@ scheduled incremental runs and continuous ones.
 
 No watermark is set: readings may land days late and must not be dropped.
 The consent and device gates are stream-static joins, which keep no state.
+
+Appended rows can't follow a gate that changes. Each state of a gate therefore
+has its own database: after a consent has changed, the next run builds its
+tables there from all landing files, and earlier ones stay as they were.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -92,31 +98,44 @@ def stream_lake(spark: SparkSession, source: str) -> Lake:
     return Lake.for_source(spark, source, suffix="_stream")
 
 
-def _run(spark: SparkSession, landing: str, df: DataFrame, name: str) -> DataFrame:
-    lake = stream_lake(spark, landing)
-    run_to_completion(start_append(df, lake, name))
-    return lake.table(name)
+def gate_lake(spark: SparkSession, source: str, gate: DataFrame) -> Lake:
+    """The lake database of streams that pass ``gate`` as it is now."""
+    rows = F.sum(F.xxhash64(*gate.columns).cast("decimal(38,0)"))
+    state = hashlib.sha1(repr(tuple(gate.agg(F.count("*"), rows).first())).encode()).hexdigest()[:8]
+    return Lake.for_source(spark, source, suffix=f"_stream_{state}")
 
 
 def stream_customer_trusted(spark: SparkSession, landing: str) -> DataFrame:
     """Job 1 incrementally over the customer landing files."""
+    lake = stream_lake(spark, landing)
     src = read_stream(spark, landing, schemas.CUSTOMER, "customer_landing", max_files_per_trigger=FILES_PER_BATCH)
-    return _run(spark, landing, customer_trusted_stream(src), "customer_trusted")
+    run_to_completion(start_append(customer_trusted_stream(src), lake, "customer_trusted"))
+    return lake.table("customer_trusted")
+
+
+def append_phone_readings(spark: SparkSession, landing: str) -> Lake:
+    """Gate newly landed phone readings on the trusted customers; return the lake that holds them."""
+    trusted = run_jobs(Lake.for_source(spark, landing), read_landing(spark, landing), upto="customer_trusted")
+    lake = gate_lake(spark, landing, trusted.select("email", z.CONSENT))
+    src = read_stream(spark, landing, schemas.ACCELEROMETER, "accelerometer_landing", max_files_per_trigger=FILES_PER_BATCH)
+    run_to_completion(start_append(accelerometer_trusted_stream(src, trusted), lake, "accelerometer_trusted"))
+    return lake
+
+
+def append_device_readings(spark: SparkSession, landing: str) -> Lake:
+    """Gate newly landed device readings on the curated customers; return the lake that holds them."""
+    curated = run_jobs(Lake.for_source(spark, landing), read_landing(spark, landing), upto="customers_curated")
+    lake = gate_lake(spark, landing, curated.select("serialnumber"))
+    src = read_stream(spark, landing, schemas.STEP_TRAINER, "step_trainer_landing", max_files_per_trigger=FILES_PER_BATCH)
+    run_to_completion(start_append(step_trainer_trusted_stream(src, curated), lake, "step_trainer_trusted"))
+    return lake
 
 
 def stream_accelerometer_trusted(spark: SparkSession, landing: str) -> DataFrame:
     """Job 2 incrementally: arriving readings gated on the stored trusted customers."""
-    batch_lake = Lake.for_source(spark, landing)
-    run_jobs(batch_lake, read_landing(spark, landing), upto="customer_trusted")
-    src = read_stream(spark, landing, schemas.ACCELEROMETER, "accelerometer_landing", max_files_per_trigger=FILES_PER_BATCH)
-    out = accelerometer_trusted_stream(src, batch_lake.table("customer_trusted"))
-    return _run(spark, landing, out, "accelerometer_trusted")
+    return append_phone_readings(spark, landing).table("accelerometer_trusted")
 
 
 def stream_step_trainer_trusted(spark: SparkSession, landing: str) -> DataFrame:
     """Job 4 incrementally: arriving device readings gated on stored curated customers."""
-    batch_lake = Lake.for_source(spark, landing)
-    run_jobs(batch_lake, read_landing(spark, landing), upto="customers_curated")
-    src = read_stream(spark, landing, schemas.STEP_TRAINER, "step_trainer_landing", max_files_per_trigger=FILES_PER_BATCH)
-    out = step_trainer_trusted_stream(src, batch_lake.table("customers_curated"))
-    return _run(spark, landing, out, "step_trainer_trusted")
+    return append_device_readings(spark, landing).table("step_trainer_trusted")

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.plans import ingest as ingest_plans
@@ -32,6 +33,18 @@ def test_stream_equals_batch_and_rerun_adds_nothing(spark, stream, batch, scale)
     assert rows(stream(spark, folder)) == expected
 
 
+def test_a_changed_consent_rebuilds_the_gated_streams(spark, scratch_dir):
+    source, folder = data_dir("sf0.001"), os.path.join(scratch_dir, "landing")
+    for feed in ("accelerometer", "step_trainer", "customer"):
+        spark.read.parquet(f"{source}/{feed}_landing.parquet").coalesce(1).write.parquet(f"{folder}/{feed}_landing.parquet")
+    before = rows(alignment.stream_training_alignment(spark, folder))
+    # Made up for the test: every account consents from the start.
+    consenting = spark.read.parquet(f"{source}/customer_landing.parquet").withColumn("sharewithresearchasofdate", F.lit(0).cast("bigint"))
+    consenting.write.mode("append").parquet(f"{folder}/customer_landing.parquet")
+    after = rows(alignment.stream_training_alignment(spark, folder))
+    assert after == rows(zone_plans.machine_learning_curated(spark, folder)) != before
+
+
 def _split(path, target, parts):
     table = pq.read_table(path)
     os.makedirs(target, exist_ok=True)
