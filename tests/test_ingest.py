@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
@@ -139,24 +140,56 @@ def test_edge_lines(spark):
     assert rejected == {6, 7, 10, 11, 12, 13, 16, 17}
 
 
-def test_scan_inventory_and_profile_are_consistent(spark):
-    folder = data_dir("sf0.01")
-    inventory = plans.landing_file_inventory(spark, folder).collect()
-    assert all(r["lines"] == r["blank_lines"] + r["rejected_lines"] + r["accepted_lines"] for r in inventory)
-    scan = {r["feed"]: r for r in plans.scan_json_recursive(spark, folder).collect()}
-    per_feed = defaultdict(int)
-    for r in inventory:
-        per_feed[r["feed"]] += r["rejected_lines"] + r["accepted_lines"]
-    assert {f: s["lines"] for f, s in scan.items()} == dict(per_feed)
-    assert all(s["nested_lines"] <= s["lines"] and s["nested_files"] <= s["files"] for s in scan.values())
-    profile = plans.profile_json_keys(spark, folder).collect()
-    assert all(p["null_lines"] + p["string_lines"] + p["number_lines"] <= p["lines"] for p in profile)
+def _lines(folder):
+    """Each raw line in plain Python: the line, its feed, its state and its JSON pairs."""
+    for line in pq.read_table(f"{folder}/landing_lines.parquet").to_pylist():
+        pairs = parse_object(line["value"])
+        state = "blank" if not line["value"].strip(WS) else "rejected" if pairs is None else "accepted"
+        yield line, line["path"].split("/")[1], state, pairs
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_and_inventory_match_plain_python(spark, scale):
+    folder = data_dir(scale)
+    files = defaultdict(Counter)
+    for line, _, state, _ in _lines(folder):
+        files[line["path"]][state] += 1
+    assert files
+    inventory = plans.landing_file_inventory(spark, folder).drop("first_arrival")
+    assert rows(inventory) == Counter(
+        (path, path.split("/")[1], n.total(), n["blank"], n["rejected"], n["accepted"], "/replay/" in path) for path, n in files.items()
+    )
+    feeds = defaultdict(lambda: [0, 0, 0, 0])
+    for path, n in files.items():
+        filled, nested = n["rejected"] + n["accepted"], "/replay/" in path
+        feeds[path.split("/")[1]] = [x + y for x, y in zip(feeds[path.split("/")[1]], (1, nested, filled, nested * filled), strict=True)]
+    assert rows(plans.scan_json_recursive(spark, folder)) == Counter((feed, *counts) for feed, counts in feeds.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_profile_matches_plain_python(spark, scale):
+    folder = data_dir(scale)
+    keys = defaultdict(lambda: [0, 0, 0, 0])
+    for _, feed, state, pairs in _lines(folder):
+        for key, value in dict(pairs).items() if state == "accepted" else ():
+            number = isinstance(value, (int, float)) and not isinstance(value, bool)
+            keys[feed, key] = [x + y for x, y in zip(keys[feed, key], (1, value is None, isinstance(value, str), number), strict=True)]
+    assert keys
+    assert rows(plans.profile_json_keys(spark, folder)) == Counter((*key, *counts) for key, counts in keys.items())
 
 
 def test_late_arrivals_and_lag_profile(spark):
     folder = data_dir("sf0.01")
-    late = plans.late_arrivals(spark, folder).collect()
-    assert all(r["lag_ms"] > 86_400_000 for r in late)
+    arrived = {line["line_id"]: line["arrived_at"] for line, *_ in _lines(folder)}
+    late = Counter()
+    for feed, at in (("accelerometer", 2), ("step_trainer", 1)):
+        for row in brute_force(folder, feed).elements():
+            moment = arrived[row[0]].replace(tzinfo=dt.timezone.utc)
+            lag = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1) - (row[at] or 0)
+            if row[at] is not None and lag > 86_400_000:
+                late[row[0], feed, row[at], lag] += 1
+    assert late
+    assert rows(plans.late_arrivals(spark, folder).drop("arrived_at")) == late
     lags = sorted(r["lag_ms"] for r in raw_lines.reading_lags(plans._lines(spark, folder)).where(
         "feed = 'accelerometer'").collect())
     prof = {r["feed"]: r for r in plans.arrival_lag_profile(spark, folder).collect()}["accelerometer"]

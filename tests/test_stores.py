@@ -66,9 +66,9 @@ def test_resumed_run_skips_stored_tables(spark):
     folder = data_dir("sf0.001")
     lake = Lake.for_source(spark, folder)
     plans.run_landing_to_training(lake, folder, run_id="resume-test")
-    first = rows(lake.table("machine_learning_curated"))
-    again = plans.run_landing_to_training(lake, folder, run_id="resume-test")
-    assert rows(again) == first
+    files = {name: sorted(lake.table(name).inputFiles()) for name in zone_plans.JOB_ORDER}
+    plans.run_landing_to_training(lake, folder, run_id="resume-test")
+    assert {name: sorted(lake.table(name).inputFiles()) for name in zone_plans.JOB_ORDER} == files
 
 
 def test_stopped_erasure_completes_with_the_same_report(spark):
