@@ -236,7 +236,9 @@ def infer_wrappers(streams: DataFrame) -> DataFrame:
     level = streams.join(left, "host")
     while True:
         groups = F.pmod(F.xxhash64("stream"), F.ceil(F.col("streams") / FOLD))
-        folded = level.groupBy("host", groups.alias("part")).agg(F.collect_list("stream").alias("group"), F.ceil(F.first("streams") / FOLD).alias("streams"))
+        # Dealt anew, as the join may have left all streams of a host in one task.
+        dealt = level.withColumn("part", groups).repartition("host", "part")
+        folded = dealt.groupBy("host", "part").agg(F.collect_list("stream").alias("group"), F.ceil(F.first("streams") / FOLD).alias("streams"))
         level = stored(folded.select("host", "streams", merge("group").alias("stream")))
         if most <= FOLD:
             return level.select("host", F.col("stream").alias("wrapper"))
