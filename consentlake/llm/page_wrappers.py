@@ -6,14 +6,16 @@ follow each other alike become repeated groups, blocks that some pages lack beco
 ones, and texts that differ become slots. Wrappers align with each other in the same way,
 so a host's pages are folded in rounds of small groups, whatever their number.
 
-A wrapper's slots in the article are a host's main text. Each page then gives its blocks
-at these slots.
+A wrapper's slots are where a host's pages have their main text. Each page gives its blocks
+at the slots in its article element, else in its main element, else in its body, as pages of
+one host may follow different templates.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field, replace
 from difflib import SequenceMatcher
@@ -113,14 +115,14 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
 class Node:
     """A part of a wrapper: a block (with its path), or a group of parts.
 
-    ``text`` is what all pages say there, or None if they differ (a slot); ``size`` is the
-    number of characters seen.
+    ``text`` is what all pages say there, or None if they differ (a slot); ``shared`` tells
+    that more than one page has the part.
     """
 
     path: str = ""
     parts: list[Node] = field(default_factory=list)
     text: str | None = None
-    size: int = 0
+    shared: bool = False
     optional: bool = False
     repeated: bool = False
 
@@ -133,10 +135,14 @@ def _same(a: Node, b: Node) -> Node:
     """Unite two nodes with the same key."""
     return replace(
         a, parts=[_same(x, y) for x, y in zip(a.parts, b.parts, strict=True)], text=a.text if a.text == b.text else None,
-        size=a.size + b.size, optional=a.optional or b.optional, repeated=a.repeated or b.repeated,
+        shared=a.shared or b.shared, optional=a.optional or b.optional, repeated=a.repeated or b.repeated,
     )
 
 
+def _shared(node: Node) -> Node:
+    return replace(node, parts=[_shared(part) for part in node.parts], shared=True)
+
+
 def fold(nodes: list[Node]) -> list[Node]:
     """Turn parts that follow each other alike into repeated groups, short groups first."""
     for length in range(1, GROUP + 1):
@@ -168,7 +174,7 @@ def align(a: list[Node], b: list[Node]) -> list[Node]:
     result: list[Node] = []
     maybe = lambda nodes: [replace(node, optional=True) for node in nodes]
     for kind, a1, a2, b1, b2 in SequenceMatcher(None, [n.key for n in a], [n.key for n in b], autojunk=False).get_opcodes():
-        result += [_same(x, y) for x, y in zip(a[a1:a2], b[b1:b2], strict=True)] if kind == "equal" else maybe(a[a1:a2]) + maybe(b[b1:b2])
+        result += [_shared(_same(x, y)) for x, y in zip(a[a1:a2], b[b1:b2], strict=True)] if kind == "equal" else maybe(a[a1:a2]) + maybe(b[b1:b2])
     return fold(result)
 
 
@@ -177,18 +183,19 @@ def _leaves(nodes: list[Node]) -> Iterator[Node]:
         yield from _leaves(node.parts) if node.parts else (node,)
 
 
-def article_paths(wrapper: list[Node]) -> list[str]:
-    """Paths of the slots that hold the main text.
+def text_paths(wrapper: list[Node]) -> list[list[str]]:
+    """Paths that may hold a page's main text, in lists of falling preference.
 
-    They lie in the article element, else in the main element, else anywhere in the body.
-    Outside of these elements, texts that all pages share belong to the host, not the page.
+    These are the paths in article elements, in main elements, the varied ones in the body,
+    and all. A page's text lies at the first list of which it has any block. In the body,
+    texts that pages share belong to the host, unless a page has nothing else.
     """
     slots = [node for node in _leaves(wrapper) if "!" not in node.path]
-    for element in ("article", "main"):
-        if chosen := {node.path for node in slots if element in node.path.split("/")}:
-            return sorted(chosen)
-    varied = {node.path for node in slots if node.text is None}
-    return sorted(varied or {node.path for node in slots})
+    within = lambda element: {node.path for node in slots if element in node.path.split("/")}
+    # One text may stand at several places of a wrapper, if pages order their blocks differently.
+    places = Counter((node.path, node.text) for node in slots)
+    varied = {node.path for node in slots if node.text is None or not node.shared and places[node.path, node.text] == 1}
+    return [sorted(paths) for paths in (within("article"), within("main"), varied, {node.path for node in slots})]
 
 
 def _dump(wrapper: list[Node]) -> str:
@@ -208,7 +215,7 @@ def _parse(pages: pa.Array) -> pa.Array:
         found = page_blocks(page.as_py())
         blocks.append([{"path": path, "text": text} for path, text in found])
         # Long texts never repeat as a host's own, so a start is enough to tell them apart.
-        streams.append(_dump(fold([Node(path=path, text=text[:80], size=len(text)) for path, text in found])))
+        streams.append(_dump(fold([Node(path=path, text=text[:80]) for path, text in found])))
     return pa.StructArray.from_arrays(
         [pa.array(blocks, pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))), pa.array(streams, pa.string())], ["blocks", "stream"]
     )
@@ -255,8 +262,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     parsed = arrow_column(_parse, "struct<blocks:array<struct<path:string,text:string>>,stream:string>")
     blocks = stored(pages.select("page_id", "url", host.alias("host"), parsed("html").alias("found")).select("page_id", "url", "host", "found.*"))
-    slots = arrow_column(lambda wrappers: pa.array([article_paths(_load(w.as_py())) for w in wrappers], pa.list_(pa.string())), "array<string>")
+    slots = arrow_column(lambda wrappers: pa.array([text_paths(_load(w.as_py())) for w in wrappers], pa.list_(pa.list_(pa.string()))), "array<array<string>>")
     paths = stored(infer_wrappers(blocks.select("host", "stream")).select("host", slots("wrapper").alias("slots")))
-    chosen = F.filter("blocks", lambda block: F.array_contains("slots", block["path"]))
+    chosen = F.filter("blocks", lambda block: F.array_contains(F.col("level"), block["path"]))
+    level = F.filter("slots", lambda paths: F.arrays_overlap(paths, F.col("blocks.path")))
     text = F.array_join(F.transform(chosen, lambda block: block["text"]), "\n")
-    return blocks.join(paths, "host", "left").select("page_id", "url", F.coalesce(text, F.lit("")).alias("text"))
+    return blocks.join(paths, "host", "left").withColumn("level", F.get(level, F.lit(0))).select("page_id", "url", F.coalesce(text, F.lit("")).alias("text"))

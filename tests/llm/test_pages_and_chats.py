@@ -47,6 +47,20 @@ def test_page_texts(spark):
     assert texts[201].startswith("Only 1\ntext 1") and texts[300] == "" and texts[301] == "no marks"
 
 
+def _texts(spark, bodies: list[str]) -> list[str]:
+    rows = [(n, f"https://c.example/{n}", f"<html><body>{body}</body></html>") for n, body in enumerate(bodies)]
+    found = page_wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [row.text for row in sorted(found)]
+
+
+def test_templates_of_one_host(spark):
+    bodies = [f"<p>Slogan</p><article><p>Story {n}</p></article><p>Visit {n}</p>" for n in range(3)]
+    bodies += [f"<p>Slogan</p><main><p>Guide {n}</p></main>" for n in range(3)] + ["<p>Slogan</p><div><h1>About</h1><pre>us</pre></div>", "<h2>Slogan</h2>", "<h2>Slogan</h2><nav>a</nav>"]
+    texts = _texts(spark, bodies)
+    assert texts[:6] == ["Story 0", "Story 1", "Story 2", "Guide 0", "Guide 1", "Guide 2"]
+    assert texts[6].endswith("About\nus") and texts[7:] == ["Slogan", "Slogan"]
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     stream = lambda paths: page_wrappers.fold([page_wrappers.Node(path=path, text=str(n)) for n, path in enumerate(paths.split())])
     wrapper = page_wrappers.align(stream("h p p p a b a b f"), stream("h x p a b a b a b f"))
