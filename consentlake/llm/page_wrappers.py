@@ -13,6 +13,7 @@ one host may follow different templates.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import Counter
@@ -115,7 +116,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
 class Node:
     """A part of a wrapper: a block (with its path), or a group of parts.
 
-    ``text`` is what all pages say there, or None if they differ (a slot); ``shared`` tells
+    ``text`` is a digest of what all pages say there, or None if they differ (a slot); ``shared`` tells
     that more than one page has the part.
     """
 
@@ -209,13 +210,16 @@ def _load(text: str) -> list[Node]:
     return [node(values) for values in json.loads(text)]
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+
 def _parse(pages: pa.Array) -> pa.Array:
     blocks, streams = [], []
     for page in pages:
         found = page_blocks(page.as_py())
         blocks.append([{"path": path, "text": text} for path, text in found])
-        # Long texts never repeat as a host's own, so a start is enough to tell them apart.
-        streams.append(_dump(fold([Node(path=path, text=text[:80]) for path, text in found])))
+        streams.append(_dump(fold([Node(path=path, text=_digest(text)) for path, text in found])))
     return pa.StructArray.from_arrays(
         [pa.array(blocks, pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))), pa.array(streams, pa.string())], ["blocks", "stream"]
     )

@@ -61,6 +61,12 @@ def test_templates_of_one_host(spark):
     assert texts[6].endswith("About\nus") and texts[7:] == ["Slogan", "Slogan"]
 
 
+def test_texts_that_begin_alike_are_not_the_hosts_own(spark):
+    introduction = "Every page of this host opens with the same long sentence before it comes to what is its own. "
+    texts = _texts(spark, [f"<h1>Head {n}</h1><p>{introduction}Part {n}</p><div>Imprint</div>" for n in range(3)])
+    assert texts == [f"Head {n}\n{introduction}Part {n}" for n in range(3)]
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     stream = lambda paths: page_wrappers.fold([page_wrappers.Node(path=path, text=str(n)) for n, path in enumerate(paths.split())])
     wrapper = page_wrappers.align(stream("h p p p a b a b f"), stream("h x p a b a b a b f"))
