@@ -18,7 +18,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
@@ -200,12 +200,15 @@ def text_paths(wrapper: list[Node]) -> list[list[str]]:
 
 
 def _dump(wrapper: list[Node]) -> str:
-    return json.dumps([asdict(node) for node in wrapper])
+    def values(node: Node) -> dict:
+        return {name: value for name, value in vars(node).items() if value} | ({"parts": [values(part) for part in node.parts]} if node.parts else {})
+
+    return json.dumps([values(node) for node in wrapper])
 
 
 def _load(text: str) -> list[Node]:
     def node(values: dict) -> Node:
-        return Node(**values | {"parts": [node(part) for part in values["parts"]]})
+        return Node(**values | {"parts": [node(part) for part in values.get("parts", [])]})
 
     return [node(values) for values in json.loads(text)]
 
@@ -239,21 +242,21 @@ def _merge(groups: pa.Array) -> pa.Array:
 def infer_wrappers(streams: DataFrame) -> DataFrame:
     """Fold the streams of each host (host, stream) into one wrapper: host, wrapper.
 
-    Each round folds groups of about 64, so no task gets all pages of a host.
+    Each round folds groups of about 64, so no task gets all pages of a host. Equal streams
+    add nothing to a wrapper; one of them is kept, as all would fall into one group.
     """
     merge = arrow_column(_merge, "string")
-    left = streams.groupBy("host").agg(F.count("*").alias("streams"))
-    most = left.agg(F.max("streams")).first()[0] or 0
-    level = streams.join(left, "host")
+    level = stored(streams.select("host", "stream").distinct())
     while True:
-        groups = F.pmod(F.xxhash64("stream"), F.ceil(F.col("streams") / FOLD))
+        left = level.groupBy("host").agg(F.count("*").alias("streams"))
+        most = left.agg(F.max("streams")).first()[0] or 0
+        group = F.pmod(F.xxhash64("stream"), F.ceil(F.col("streams") / FOLD))
         # Dealt anew, as the join may have left all streams of a host in one task.
-        dealt = level.withColumn("part", groups).repartition("host", "part")
-        folded = dealt.groupBy("host", "part").agg(F.collect_list("stream").alias("group"), F.ceil(F.first("streams") / FOLD).alias("streams"))
-        level = stored(folded.select("host", "streams", merge("group").alias("stream")))
+        dealt = level.join(left, "host").withColumn("part", group).repartition("host", "part")
+        folded = dealt.groupBy("host", "part").agg(F.collect_list("stream").alias("group")).select("host", merge("group").alias("stream"))
         if most <= FOLD:
-            return level.select("host", F.col("stream").alias("wrapper"))
-        most = -(-most // FOLD)
+            return stored(folded.withColumnRenamed("stream", "wrapper"))
+        level = stored(folded.distinct())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def test_texts_that_begin_alike_are_not_the_hosts_own(spark):
     assert texts == [f"Head {n}\n{introduction}Part {n}" for n in range(3)]
 
 
+def test_copies_of_a_page_are_folded_once(spark, monkeypatch):
+    streams = [("a", page_wrappers._dump([page_wrappers.Node(path="p", text=str(max(n, 400)))])) for n in range(500)]
+    groups = []
+    monkeypatch.setattr(page_wrappers, "stored", lambda frame: groups.append(frame) or frame.localCheckpoint())
+    wrappers = page_wrappers.infer_wrappers(spark.createDataFrame(streams, "host string, stream string")).collect()
+    assert groups[0].count() == 100 and [page_wrappers._load(row.wrapper)[0].text for row in wrappers] == [None]
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     stream = lambda paths: page_wrappers.fold([page_wrappers.Node(path=path, text=str(n)) for n, path in enumerate(paths.split())])
     wrapper = page_wrappers.align(stream("h p p p a b a b f"), stream("h x p a b a b a b f"))
