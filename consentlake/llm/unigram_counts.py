@@ -3,14 +3,16 @@
 An Aho-Corasick automaton finds every vocabulary piece in a word; dynamic programming over
 the word's characters carries the best score and the number of pieces on the way to it.
 A later candidate wins only by a higher score, and longer pieces come first, as in
-unigram tokenizers. Pieces never reach over a space, so words count independently and each
-distinct word is worked out once per process.
+unigram tokenizers. Pieces may begin with a run of spaces or be one, but none goes on to a
+space after another character. So words count independently, each with all spaces before it,
+and each distinct one is worked out once per process.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+import re
 
 import ahocorasick
 import pyarrow as pa
@@ -36,21 +38,27 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    # pieces with a space inside could reach over words
-    pieces = [(piece, score) for piece, score in pieces if SPACE not in piece[1:]]
     if min(score for _, score in pieces) < -1000:
         total = math.log(sum(1 / (rank + 1) for rank in range(len(pieces))))
         pieces = [(piece, -math.log(1 - score) - total) for piece, score in pieces]
     return [(piece, round(score / GRAIN) * GRAIN) for piece, score in pieces]
 
 
+def split_words(text: str) -> list[str]:
+    """Cut a text at the first space after each word; further spaces begin the next word."""
+    text = text.replace(SPACE, " ")
+    return re.split("(?<=[^ ]) ", text) if "  " in text or text.startswith(" ") else text.split(" ")
+
+
 class WordCounter(dict):
     """Best score and number of pieces of words, worked out on first use.
 
-    An unknown character counts as a piece per UTF-8 byte.
+    A word comes without the first space before it. An unknown character counts as a piece per UTF-8 byte.
     """
 
     def __init__(self, pieces: list[tuple[str, float]]):
+        if crossing := [piece for piece, _ in pieces if re.search(f"[^{SPACE}]{SPACE}", piece)]:
+            raise ValueError(f"pieces reach over words: {crossing[:5]}")
         self._automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             self._automaton.add_word(piece, (len(piece), score))
@@ -60,7 +68,7 @@ class WordCounter(dict):
     def __missing__(self, word: str) -> tuple[float, int]:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = best = self.count(SPACE + word)
+        self[word] = best = self.count(SPACE + word.replace(" ", SPACE))
         return best
 
     def count(self, text: str) -> tuple[float, int]:
@@ -105,7 +113,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         words = _counter(vocabulary)
         scores, counts = [], []
         for text in texts:
-            found = [words[word] for word in text.as_py().split(" ")] if text.is_valid and len(text.as_py()) else []
+            found = [words[word] for word in split_words(text.as_py())] if text.is_valid and len(text.as_py()) else []
             scores.append(sum(score for score, _ in found) + 0.0)
             counts.append(sum(number for _, number in found))
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(scores, pa.float64())], ["n_tokens", "score"])
