@@ -3,8 +3,11 @@
 Some strings are secrets by their form alone: keyword assignments, access identifiers and
 long hexadecimal runs. Others, such as 40 random characters or an account name, mean
 something only next to their counterpart. The parts of every text are laid out by position
-and joined by interval: a weak secret is reported if an identifier or an endpoint begins
-within ``reach`` characters, a weak identifier if a secret does.
+and joined by scope: a weak secret is reported if an identifier or an endpoint is near, a
+weak identifier if a secret is. Near are parts on different lines of one block (lines
+without a blank one between them), whatever their distance, and parts with at most
+``reach`` characters between the end of one and the start of the other. A single line may be
+a long paragraph, so within it only the distance counts.
 
 All work is done by Spark SQL functions.
 """
@@ -28,21 +31,24 @@ KINDS = {
 }
 BASE = [kind for kind, rule in KINDS.items() if rule[4]]
 PLACEHOLDER = "[REDACTED]"
+#: White space with a blank line in it. No part has a line break inside.
+BLANK = r"\n\s*\n"
 
 
 def _parts(text: Column, kind: str) -> Column:
-    """Matches of a kind in order: text before it since the last match, its length, and
-    whether it is long enough."""
+    """Matches of a kind in order: text before it since the last match (its length, line breaks
+    and blank lines), the match's length, and whether it is long enough."""
     pattern, fewest, group, _, _ = KINDS[kind]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
     part = lambda row, at: F.struct(
         F.lit(kind).alias("kind"), at.alias("at"), F.length(row["gap"]).alias("gap"),
+        F.regexp_count(row["gap"], F.lit("\n")).alias("lines"), F.regexp_count(row["gap"], F.lit(BLANK)).alias("blocks"),
         F.length(row["whole"]).alias("length"), (F.length(row["value"]) >= fewest).alias("valid"),
     )
     found = F.filter(F.transform(rows, part), lambda row: row["length"].isNotNull())
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<kind:string,at:int,gap:int,length:int,valid:boolean>>"))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<kind:string,at:int,gap:int,lines:int,blocks:int,length:int,valid:boolean>>"))
 
 
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
@@ -60,12 +66,20 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     ))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order")
     parts = found.where(F.size("parts") > 0).select("row", F.inline("parts")).repartition("row")
-    so_far = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "kind").orderBy("at"))
-    placed = parts.withColumn("end", so_far).where("valid").select("row", "kind", order, (F.col("end") - F.col("length")).alias("start"), "end")
+    so_far = lambda size: F.sum(size).over(Window.partitionBy("row", "kind").orderBy("at"))
+    ends = parts.withColumns({"end": so_far(F.col("gap") + F.col("length")), "line": so_far("lines"), "block": so_far("blocks")})
+    placed = ends.where("valid").select("row", "kind", order, (F.col("end") - F.col("length")).alias("start"), "end", "line", "block")
 
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-reach, reach)
-    is_a = lambda *roles: F.max(F.col("kind").isin([kind for kind, rule in KINDS.items() if rule[3] in roles])).over(near)
-    linked = placed.withColumns({"context": is_a("identifier", "endpoint"), "secret": is_a("secret")}).where(
+    by_start = Window.partitionBy("row").orderBy("start")
+    until, since = by_start.rangeBetween(Window.unboundedPreceding, 0), by_start.rangeBetween(0, Window.unboundedFollowing)
+    block = Window.partitionBy("row", "block")
+
+    def near(*roles: str) -> Column:
+        of = lambda name: F.when(F.col("kind").isin([kind for kind, rule in KINDS.items() if rule[3] in roles]), F.col(name))
+        close = (F.col("start") - F.max(of("end")).over(until) <= reach) | (F.min(of("start")).over(since) - F.col("end") <= reach)
+        return close | (F.min(of("line")).over(block) < F.col("line")) | (F.max(of("line")).over(block) > F.col("line"))
+
+    linked = placed.withColumns({"context": near("identifier", "endpoint"), "secret": near("secret")}).where(
         F.col("kind").isin(BASE) | ((F.col("kind") == "key") & F.col("context")) | ((F.col("kind") == "account") & F.col("secret"))
     )
     earlier = Window.partitionBy("row").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
