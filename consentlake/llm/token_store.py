@@ -13,8 +13,9 @@ A shard file holds, all little-endian:
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,11 @@ class ShardWriter:
     def tokens(self) -> int:
         return self._places[-1]
 
+    @property
+    def range(self) -> tuple[int | None, int | None]:
+        """The smallest and the largest doc_id."""
+        return next((key for key in self._keys if key is not None), None), self._keys[-1]
+
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         self._file.write(ids.astype(self.dtype).tobytes())
         self._keys.append(doc_id)
@@ -119,17 +125,38 @@ class Shard:
 
 @dataclass
 class Manifest:
-    """The shards of a stored table in ascending doc_id order: name, and ids before it."""
+    """The shards of a stored table in ascending doc_id order.
+
+    Each has its name, the number of ids before it, and its smallest and largest doc_id
+    (None if no document in it has one).
+    """
 
     folder: str
-    shards: list[tuple[str, int]]
+    shards: list[tuple[str, int, int | None, int | None]]
+    _opened: tuple[str, Shard] | None = field(default=None, repr=False, compare=False)
+
+    def ids(self, doc_id: int) -> np.ndarray | None:
+        """A document's ids, or None if there is no such document. Of a doc_id that repeats, the first.
+
+        Opens the one shard that can hold it; the shard stays open for the next call.
+        """
+        # Shards without any doc_id come first.
+        at = bisect_left(self.shards, True, key=lambda shard: shard[3] is not None and shard[3] >= doc_id)
+        if at == len(self.shards) or self.shards[at][2] > doc_id:
+            return None
+        name = self.shards[at][0]
+        if self._opened is None or self._opened[0] != name:
+            self._opened = name, Shard(self.folder, name)
+        shard = self._opened[1]
+        row = int(shard.rows(np.array([doc_id]))[0])
+        return shard.ids(row) if row >= 0 and shard.keys[row] == doc_id else None
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> Manifest:
     """Encode every text, add ``end_id``, and write shards in ascending doc_id order.
 
     Null and empty texts have the end id alone; rows without doc_id come first and can't
-    be looked up. Only the name and the size of each shard come back to the caller.
+    be looked up. Only the name, size and doc_id range of each shard come back to the caller.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +166,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> M
 
         def closed() -> pa.RecordBatch:
             shard.close()
-            return pa.RecordBatch.from_pydict({"name": [shard.name], "tokens": pa.array([shard.tokens], pa.int64())})
+            low, high = shard.range
+            return pa.RecordBatch.from_pydict({"name": [shard.name], "tokens": pa.array([shard.tokens], pa.int64()), "low": pa.array([low], pa.int64()), "high": pa.array([high], pa.int64())})
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -153,10 +181,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> M
             yield closed()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    written = stored(ordered.mapInArrow(write, "name string, tokens bigint"))
+    written = stored(ordered.mapInArrow(write, "name string, tokens bigint, low bigint, high bigint"))
     shards, before = [], 0
-    for name, tokens in written.orderBy("name").toLocalIterator():
-        shards.append((name, before))
+    for name, tokens, low, high in written.orderBy("name").toLocalIterator():
+        shards.append((name, before, low, high))
         before += tokens
     return Manifest(folder, shards)
 
@@ -187,5 +215,5 @@ def read_tokens(spark: SparkSession, manifest: Manifest) -> DataFrame:
                         "ids": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
                     })
 
-    shards = spark.createDataFrame(manifest.shards, "name string, before bigint")
+    shards = spark.createDataFrame([shard[:2] for shard in manifest.shards], "name string, before bigint")
     return shards.repartition(max(1, len(manifest.shards))).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
