@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlake.llm import (
+    byte_shards,
     chat_layouts,
+    collocations,
     host_quality,
+    lexical_search,
     near_duplicates,
     packing,
     page_wrappers,
@@ -110,3 +113,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies (similarity 0.85), and the one that is kept."""
     return near_duplicates.group_documents(_table(spark, folder, "documents"), percent=85)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose words most keep company."""
+    found = collocations.top_phrases(_table(spark, folder, "documents"), count=2000)
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into eight shards of nearly equal bytes and read them back: place and checksum."""
+    placed = byte_shards.write_shards(_table(spark, folder, "documents").select("doc_id", "text"), shards=8)
+    return placed.select(
+        "row.doc_id", "size", F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
