@@ -1,14 +1,15 @@
-"""Phrases whose words keep company, mined with joins of sorted occurrence relations.
+"""Phrases whose words keep company, mined with sorted relations of their occurrences.
 
-1. The occurrences of all words are stored as a relation of (piece, position, word), in
-   order. A piece is text between punctuation marks or line ends; no phrase crosses one.
-2. Occurrences are counted by word, and only those of frequent words go on.
-3. The relation is merged with itself: an occurrence and the one at the next position of
-   its piece make an occurrence of a phrase that is one word longer. The phrases are
-   counted, and the frequent ones' occurrences go on to the next length in the same way.
+1. Texts are split into pieces, between punctuation marks and line ends, as no phrase
+   crosses these. Words are counted, and frequent ones get a number.
+2. Neighbouring frequent words of a piece make the first stored relation of occurrences:
+   piece, position, and the numbers of both words.
+3. Occurrences are counted by phrase, and only those of frequent phrases go on. The relation
+   is then merged with itself: an occurrence and the one at the next position of its piece
+   make an occurrence of a phrase that is one word longer. This repeats for each length.
 
 Both inputs of that merge are the same relation in the same order, so it is one pass with
-a window of two rows. A phrase is known by the two phrases it was merged from, each by a
+a window of two rows. A phrase is known by the two phrases it was merged from, each by the
 number that its own level's table gives it; so keys stay short, and counts are exact.
 """
 
@@ -22,22 +23,34 @@ from consentlake.llm.storage import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """One row per word: piece, position, lang (null: ``und``), word. A-Z count as a-z."""
+#: Bytes of a table of frequent words or phrases up to which every task gets all of it.
+#: A larger one is joined by sorting.
+SMALL = 64_000_000
+
+
+def neighbours(docs: DataFrame) -> DataFrame:
+    """One row per word: piece, position, lang (null: ``und``), word, and the piece's next word."""
     pieces = docs.select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(F.translate("text", UPPER, LOWER), r"[.,;:!?\n-\r]")).alias("piece")
     )
-    numbered = pieces.select("lang", "piece", F.monotonically_increasing_id().alias("number"))
-    words = F.posexplode(F.regexp_extract_all("piece", F.lit(r"[^ \t]+"), F.lit(0))).alias("position", "word")
-    return numbered.select(F.col("number").alias("piece"), "lang", words).select("piece", "position", "lang", "word")
+    split = pieces.select("lang", F.monotonically_increasing_id().alias("piece"), F.regexp_extract_all("piece", F.lit(r"[^ \t]+"), F.lit(0)).alias("words"))
+    pairs = F.posexplode(F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next")))
+    return split.select("piece", "lang", pairs.alias("position", "pair")).select("piece", "position", "lang", "pair.word", "pair.next")
 
 
-def _frequent(relation: DataFrame, group: list[str], least: int) -> DataFrame:
-    """Groups with enough occurrences: their columns, number of occurrences ``a``, and an ``id``."""
-    counts = relation.groupBy(*group).agg(F.count("*").alias("a")).where(F.col("a") >= least)
+def _frequent(relation: DataFrame, least: int) -> DataFrame:
+    """Phrases with enough occurrences: left, right, number of occurrences ``a``, and ``id``."""
+    counts = relation.groupBy("left", "right").agg(F.count("*").alias("a")).where(F.col("a") >= least)
     return stored(counts.withColumn("id", F.monotonically_increasing_id()))
 
 
+def _sendable(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is measured to be small."""
+    text = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    size = table.agg(F.coalesce(F.sum(sum(text, F.lit(40))), F.lit(0))).first()[0]
+    return F.broadcast(table) if size <= SMALL else table
+
+
 def _named(level: DataFrame, below: DataFrame) -> DataFrame:
     """Phrases of a level, given the two phrases each was merged from.
 
@@ -67,22 +80,28 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     left out if a longer one has at least ``share`` percent of its occurrences. Null and empty
     texts have no words; repeated rows count as often as they occur.
     """
-    occurrences = stored(word_occurrences(docs))
-    words = _frequent(occurrences, ["lang", "word"], least)
-    relation = occurrences.join(words, ["lang", "word"]).select("piece", "position", "id")
+    occurrences = neighbours(docs.select("lang", "text"))
+    counts = stored(occurrences.groupBy("lang", "word").agg(F.count("*").alias("a")))
+    words = stored(counts.where(F.col("a") >= least).withColumn("id", F.monotonically_increasing_id()))
+    sizes = counts.groupBy("lang").agg(F.sum("a").alias("n"))
+    known = _sendable(words.select("lang", "word", "id"))
+    following = known.select("lang", F.col("word").alias("next"), F.col("id").alias("right"))
+    merged = occurrences.join(known.withColumnRenamed("id", "left"), ["lang", "word"]).join(following, ["lang", "next"])
+    merged = merged.select("piece", "position", "left", "right")
     nothing = F.array().cast("array<bigint>")
     below = words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", nothing.alias("firsts"), nothing.alias("rests"))
 
     found = []
     neighbour = Window.partitionBy("piece").orderBy("position")
     for length in range(2, longest + 1):
-        merged = relation.select(
-            "piece", "position", F.col("id").alias("left"), F.lead("id").over(neighbour).alias("right"), F.lead("position").over(neighbour).alias("next"),
-        ).where(F.col("next") == F.col("position") + 1).select("piece", "position", "left", "right")
+        if length > 2:
+            relation = merged.join(_sendable(level.drop("a")), ["left", "right"]).select("piece", "position", "id")
+            merged = relation.select(
+                "piece", "position", F.col("id").alias("left"), F.lead("id").over(neighbour).alias("right"), F.lead("position").over(neighbour).alias("next"),
+            ).where(F.col("next") == F.col("position") + 1).select("piece", "position", "left", "right")
         if length < longest:
             merged = stored(merged)
-        level = _frequent(merged, ["left", "right"], least)
-        relation = merged.join(level, ["left", "right"]).select("piece", "position", "id")
+        level = _frequent(merged, least)
         below = stored(_named(level, below))
         if found:  # a phrase's most frequent extension by one word
             longer = level.select("a", F.explode(F.array("left", "right")).alias("id")).groupBy("id").agg(F.max("a").alias("longer"))
@@ -92,7 +111,6 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.union(more)
-    sizes = occurrences.groupBy("lang").agg(F.count("*").alias("n"))
     scored = phrases.select("lang", "phrase", "a", F.expr(WEAKEST_CUT).alias("cut"))
     return scored.join(sizes, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
