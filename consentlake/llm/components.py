@@ -25,3 +25,18 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.where("component <> old").isEmpty():
             return labels
+
+
+def united(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Unite groups (node, component) by further ``links`` (a, b) between their nodes.
+
+    Only links between different groups count, each pair of groups once, so a large group
+    that is complete already costs nothing. Nodes outside any group are groups of their own.
+    """
+    own = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    ends = links.select("a", "b").join(own("a"), "a", "left").join(own("b"), "b", "left")
+    between = ends.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).where("a <> b").distinct()
+    moved = components(between).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    renamed = groups.join(moved, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+    alone = moved.join(groups, F.col("old") == F.col("node"), "left_anti").select(F.col("old").alias("node"), F.col("new").alias("component"))
+    return stored(renamed.union(alone))

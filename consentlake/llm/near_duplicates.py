@@ -9,8 +9,8 @@ sets' Jaccard similarity reaches a threshold, and grouped by links.
 2. Equal sets are one class from here on, so a text copied many times is one row.
 3. Classes whose registers agree on one of 36 bands of seven meet in a bucket. Two sets at
    the threshold of 0.85 miss each other in all bands once in a million times.
-4. In each bucket, all are compared with one member, a different one in each band. This
-   joins up most groups, in a number of pairs in proportion to the bucket.
+4. A member is compared with one other of its first bucket, then with one of each group that
+   its further buckets lead to. This joins up most groups with about one link a member.
 5. What then still lies in different groups is compared by registers, block by block,
    without making a row of each pair; a pair goes on only if the likelihood of the
    threshold, given both sizes and all registers, isn't negligible.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consentlake.llm import words as W
-from consentlake.llm.components import components
+from consentlake.llm.components import components, united
 from consentlake.llm.storage import stored
 from consentlake.llm.vectorized import arrow_column
 
@@ -233,12 +233,18 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text").join(involved, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
     sets = stored(texts.select(F.col("doc_id").alias("id"), arrow_column(_shingles, "binary")("text").alias("shingles")))
 
-    stars = shared.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    links = stored(_confirmed(stars, sets, percent))
+    # Most members are joined up by their first bucket's pivot; only pairs that this leaves in
+    # different groups are looked at again, one for each group that a member may belong to.
+    label = lambda frame, name="id": frame.join(groups, frame[name] == groups.node, "left").select(frame["*"], F.coalesce("component", name).alias("component"))
+    stars = shared.where("id <> pivot")
+    first = stars.groupBy("id").agg(F.min_by("pivot", "band").alias("pivot"))
+    links = _confirmed(first.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), sets, percent)
     groups = components(links)
+    between = label(label(stars.select("id", "pivot", "band")).withColumnRenamed("component", "own"), "pivot").where("own <> component")
+    again = between.groupBy("id", "component").agg(F.min_by("pivot", "band").alias("pivot")).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    groups = united(groups, _confirmed(again, sets, percent))
 
     # Buckets that still hold several groups, in pairs of blocks.
-    label = lambda frame: frame.join(groups, frame.id == groups.node, "left").select(frame["*"], F.coalesce("component", "id").alias("component"))
     open_rows = label(shared.select("id", "bucket", "band", "members"))
     split = open_rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     count = F.ceil(F.col("members") / BLOCK)
@@ -262,7 +268,7 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     their_sets = pairs.select(*key, F.explode(ends).alias("id")).join(sets, "id").repartition(partitions, *key).groupBy(*key).agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
     linked = pairs.join(their_sets, key).select(F.explode(_connect(percent)("pairs", "sets")).alias("link"))
     more = stored(linked.select("link.*").distinct())
-    groups = components(links.union(more)) if not more.isEmpty() else groups
+    groups = united(groups, more) if not more.isEmpty() else groups
 
     named_classes = label(classes).select(*same, "component")
     return sketches.join(named_classes, same, "left").select(

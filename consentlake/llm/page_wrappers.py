@@ -1,14 +1,15 @@
 """Main text of web pages by wrappers that are inferred per host.
 
-A page becomes a stream of text blocks, each named by the elements it lies in. Streams of
+A page becomes a stream of text blocks, each named by the elements it lies in. Menus, notices
+and the like are left out, so pages that differ in nothing else are one stream. Streams of
 one host are aligned into a wrapper, a regular expression without alternatives: blocks that
 follow each other alike become repeated groups, blocks that some pages lack become optional
 ones, and texts that differ become slots. Wrappers align with each other in the same way,
 so a host's pages are folded in rounds of small groups, whatever their number.
 
-A wrapper's slots are where a host's pages have their main text. Each page gives its blocks
-at the slots in its article element, else in its main element, else in its body, as pages of
-one host may follow different templates.
+A wrapper's slots are where a host's pages have their main text; what all of them say at one
+place is the host's. Each page gives its blocks at the slots in its article element, else in
+its main element, else in its body, as pages of one host may follow different templates.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import hashlib
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
@@ -38,9 +39,15 @@ HIDDEN = frozenset("script style template noscript head title svg math iframe ob
 #: Elements around the article's text, and words of class and id names that say the same.
 ASIDE = frozenset("nav header footer aside form menu dialog search fieldset".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
     "notice notification overlay pager pagination popup promo recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words by which a class name tells a page's state or layout, as in has-sidebar or comments-open.
+STATES = frozenset("closed disabled enabled has hide hidden is no none off on open show with without".split())
+#: Elements that hold the main text whatever they are called.
+TEXT = frozenset("html body main article".split())
+#: Other pages that must say the same at a place before it counts as the host's own text there.
+OTHERS = 4
 #: Elements that a new element of these ends, if it wasn't closed.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -83,7 +90,9 @@ class _Blocks(HTMLParser):
         names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
         inside = any(name in ("article", "main") for _, name in self._open)
-        aside = tag in HIDDEN or hidden or (tag in ASIDE and not (tag == "header" and inside)) or (tag not in HEADINGS | {"html", "body"} and _named_aside(names))
+        aside = tag in HIDDEN or hidden or (tag in ASIDE and not (tag == "header" and inside)) or (tag not in HEADINGS | TEXT and _named_aside(names)) or (tag == "article" and "comment" in names.lower().split())
+        if tag == "main":  # what holds it isn't beside it
+            self._open = [(name, name if name not in ASIDE | HIDDEN else mark) for name, mark in self._open]
         self._open.append((tag, ("!" if aside else "") + tag))
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,7 +109,11 @@ class _Blocks(HTMLParser):
 
 
 def _named_aside(names: str) -> bool:
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words & ASIDE_NAMES and not words & STATES:
+            return True
+    return False
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
@@ -116,14 +129,14 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
 class Node:
     """A part of a wrapper: a block (with its path), or a group of parts.
 
-    ``text`` is a digest of what all pages say there, or None if they differ (a slot); ``shared`` tells
-    that more than one page has the part.
+    ``text`` is a digest of what all pages say there, or None if they differ (a slot); ``others`` counts
+    the pages that have the part besides the first.
     """
 
     path: str = ""
     parts: list[Node] = field(default_factory=list)
     text: str | None = None
-    shared: bool = False
+    others: int = 0
     optional: bool = False
     repeated: bool = False
 
@@ -132,18 +145,14 @@ class Node:
         return f"({' '.join(part.key for part in self.parts)})" if self.parts else self.path
 
 
-def _same(a: Node, b: Node) -> Node:
+def _same(a: Node, b: Node, others: Callable[[int, int], int] = max) -> Node:
     """Unite two nodes with the same key."""
     return replace(
-        a, parts=[_same(x, y) for x, y in zip(a.parts, b.parts, strict=True)], text=a.text if a.text == b.text else None,
-        shared=a.shared or b.shared, optional=a.optional or b.optional, repeated=a.repeated or b.repeated,
+        a, parts=[_same(x, y, others) for x, y in zip(a.parts, b.parts, strict=True)], text=a.text if a.text == b.text else None,
+        others=others(a.others, b.others), optional=a.optional or b.optional, repeated=a.repeated or b.repeated,
     )
 
 
-def _shared(node: Node) -> Node:
-    return replace(node, parts=[_shared(part) for part in node.parts], shared=True)
-
-
 def fold(nodes: list[Node]) -> list[Node]:
     """Turn parts that follow each other alike into repeated groups, short groups first."""
     for length in range(1, GROUP + 1):
@@ -175,7 +184,7 @@ def align(a: list[Node], b: list[Node]) -> list[Node]:
     result: list[Node] = []
     maybe = lambda nodes: [replace(node, optional=True) for node in nodes]
     for kind, a1, a2, b1, b2 in SequenceMatcher(None, [n.key for n in a], [n.key for n in b], autojunk=False).get_opcodes():
-        result += [_shared(_same(x, y)) for x, y in zip(a[a1:a2], b[b1:b2], strict=True)] if kind == "equal" else maybe(a[a1:a2]) + maybe(b[b1:b2])
+        result += [_same(x, y, lambda one, other: one + other + 1) for x, y in zip(a[a1:a2], b[b1:b2], strict=True)] if kind == "equal" else maybe(a[a1:a2]) + maybe(b[b1:b2])
     return fold(result)
 
 
@@ -188,15 +197,21 @@ def text_paths(wrapper: list[Node]) -> list[list[str]]:
     """Paths that may hold a page's main text, in lists of falling preference.
 
     These are the paths in article elements, in main elements, the varied ones in the body,
-    and all. A page's text lies at the first list of which it has any block. In the body,
-    texts that pages share belong to the host, unless a page has nothing else.
+    and all. A page's text lies at the first list of which it has any block. Text that all
+    pages of a host share belongs to the host, in the article too, unless a page has nothing
+    else there.
     """
-    slots = [node for node in _leaves(wrapper) if "!" not in node.path]
-    within = lambda element: {node.path for node in slots if element in node.path.split("/")}
+    slots = list(_leaves(wrapper))
     # One text may stand at several places of a wrapper, if pages order their blocks differently.
     places = Counter((node.path, node.text) for node in slots)
-    varied = {node.path for node in slots if node.text is None or not node.shared and places[node.path, node.text] == 1}
-    return [sorted(paths) for paths in (within("article"), within("main"), varied, {node.path for node in slots})]
+    varied = {node.path for node in slots if node.text is None or not node.others and places[node.path, node.text] == 1}
+    said: dict[str, set[str | None]] = {}
+    for node in slots:
+        said.setdefault(node.path, set()).add(node.text if node.others >= OTHERS else None)
+    own = {path for path, texts in said.items() if len(texts) == 1 and None not in texts}
+    within = lambda element: {node.path for node in slots if element in node.path.split("/")}
+    article, main = within("article"), within("main")
+    return [sorted(paths) for paths in (article - own, article, main - own, main, varied, {node.path for node in slots})]
 
 
 def _dump(wrapper: list[Node]) -> str:
@@ -222,7 +237,7 @@ def _parse(pages: pa.Array) -> pa.Array:
     for page in pages:
         found = page_blocks(page.as_py())
         blocks.append([{"path": path, "text": text} for path, text in found])
-        streams.append(_dump(fold([Node(path=path, text=_digest(text)) for path, text in found])))
+        streams.append(_dump(fold([Node(path=path, text=_digest(text)) for path, text in found if "!" not in path])))
     return pa.StructArray.from_arrays(
         [pa.array(blocks, pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))), pa.array(streams, pa.string())], ["blocks", "stream"]
     )

@@ -61,6 +61,23 @@ def test_templates_of_one_host(spark):
     assert texts[6].endswith("About\nus") and texts[7:] == ["Slogan", "Slogan"]
 
 
+def test_class_names_that_tell_a_state(spark):
+    texts = _texts(spark, [
+        '<div class="layout has-sidebar"><article><p>One</p></article></div>', '<article class="post comments-open"><p>Two</p></article>',
+        '<main class="no-sidebar"><p>Three</p></main>', '<article><p>Four</p><div class="discussion"><p>I agree</p></div></article>',
+        '<div class="widget"><main><p>Five</p></main></div>', '<article><p>Six</p><div class="site-footer">us</div><article class="comment">Hm</article></article>',
+    ])
+    assert texts == ["One", "Two", "Three", "Four", "Five", "Six"]
+
+
+def test_text_that_all_articles_of_a_host_share(spark):
+    bodies = [f"<article><h1>Head {n}</h1><p>Story {n}</p><div><p>Get our letter</p></div></article>" for n in range(6)]
+    assert _texts(spark, bodies) == [f"Head {n}\nStory {n}" for n in range(6)]
+    # Two pages are too few to tell, and a page that has nothing else keeps it.
+    assert _texts(spark, bodies[:2]) == [f"Head {n}\nStory {n}\nGet our letter" for n in range(2)]
+    assert _texts(spark, [*bodies, "<article><div><p>Get our letter</p></div></article>"])[6] == "Get our letter"
+
+
 def test_texts_that_begin_alike_are_not_the_hosts_own(spark):
     introduction = "Every page of this host opens with the same long sentence before it comes to what is its own. "
     texts = _texts(spark, [f"<h1>Head {n}</h1><p>{introduction}Part {n}</p><div>Imprint</div>" for n in range(3)])
@@ -70,7 +87,7 @@ def test_texts_that_begin_alike_are_not_the_hosts_own(spark):
 def test_copies_of_a_page_are_folded_once(spark, monkeypatch):
     streams = [("a", page_wrappers._dump([page_wrappers.Node(path="p", text=str(max(n, 400)))])) for n in range(500)]
     groups = []
-    monkeypatch.setattr(page_wrappers, "stored", lambda frame: groups.append(frame) or frame.localCheckpoint())
+    monkeypatch.setattr(page_wrappers, "stored", lambda frame: groups.append(frame) or frame.cache())
     wrappers = page_wrappers.infer_wrappers(spark.createDataFrame(streams, "host string, stream string")).collect()
     assert groups[0].count() == 100 and [page_wrappers._load(row.wrapper)[0].text for row in wrappers] == [None]
 
