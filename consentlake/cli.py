@@ -18,27 +18,52 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
 
-from consentlake.plans import audits, ingest, stores, zones
+from pyspark.sql import DataFrame
+
+from consentlake.plans import accounts, audits, ingest, refresh, steps, stores, zones
 from consentlake.session import build_session
 from consentlake.sinks.lake import Lake
 from consentlake.sources.landing import read_landing
+from consentlake.streaming import alignment as stream_alignment
 from consentlake.streaming import ingest as stream_ingest
 from consentlake.streaming import zones as stream_zones
 
 
-def jobs() -> dict:
-    """Every public function of the job modules whose arguments are (spark, landing)."""
-    found = {}
-    for module in (zones, audits, ingest, stores, stream_zones, stream_ingest):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("_") or fn.__module__ != module.__name__:
-                continue
-            params = list(inspect.signature(fn).parameters.values())
-            required = [p for p in params if p.default is inspect.Parameter.empty]
-            if [p.name for p in required] == ["spark", "landing"]:
-                found[name] = fn
-    return found
+#: Runnable jobs: functions of (spark, landing folder) that return a DataFrame.
+JOBS = {
+    zones: """
+        customer_trusted accelerometer_trusted customers_curated step_trainer_trusted machine_learning_curated consent_gate_semi
+        device_gate_semi accelerometer_trusted_no_cutoff customers_curated_no_cutoff step_trainer_trusted_no_cutoff
+        machine_learning_curated_no_cutoff step_trainer_trusted_by_trusted_gate machine_learning_curated_by_trusted_gate
+        owner_scoped_alignment device_consent_cutoff machine_learning_curated_sql""",
+    audits: """
+        audit_pre_consent audit_inactive_customers audit_gate_loss audit_reused_serials audit_join_fanout audit_bad_birthdays
+        readings_at_consent audit_repeated_emails audit_case_mismatched_users audit_orphan_readings audit_unknown_serials
+        duplicate_readings_report audit_device_pre_consent audit_cross_owner_pairs pseudonymity_audit alignment_hot_instants
+        consent_coverage_per_customer training_rows_per_device estimate_alignment_rows audit_null_keys rule_drop_report
+        table_row_counts row_count_contract forbidden_columns consent_not_null_check missing_consent_count
+        customers_without_consent preview_rows consenting_emails audit_withdrawn_consent alignment_coverage_per_device
+        audit_readings_before_registration consent_cutoff_drop_reasons device_gate_drop_reasons""",
+    accounts: "consent_changes repair_device_links",
+    steps: "step_detection_model",
+    ingest: """
+        ingest_customer_lines ingest_accelerometer_lines ingest_step_trainer_lines quarantine_malformed_lines scan_json_recursive
+        profile_json_keys landing_file_inventory late_arrivals arrival_lag_profile register_landing_tables""",
+    stores: """
+        landing_to_training_run training_run_from_feeds sink_json_append sink_schema_update sink_partitioned sink_replace
+        erase_customers erase_all_zones latest_customer_per_email erasure_audit_trail""",
+    refresh: "refresh_from_landing",
+    stream_zones: "stream_customer_trusted stream_accelerometer_trusted stream_step_trainer_trusted",
+    stream_alignment: "stream_training_alignment stream_step_detection",
+    stream_ingest: "stream_ingest_landing_lines",
+}
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every runnable job by its name."""
+    return {name: getattr(module, name) for module, names in JOBS.items() for name in names.split()}
 
 
 def main(argv: list[str] | None = None) -> int:

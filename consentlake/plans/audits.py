@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from consentlake.operators import audits as a
 from consentlake.operators import checks as c
 from consentlake.operators import zones as z
-from consentlake.plans.zones import ZONE_CTES, Zones, build_zones, stored_zones
+from consentlake.plans.zones import JOB_ORDER, ZONE_CTES, Zones, build_zones, run_jobs, stored_zones
 from consentlake.sinks.lake import Lake
 from consentlake.sources.landing import LandingFeeds, read_landing
 
@@ -278,20 +278,28 @@ def predicted_counts(feeds: LandingFeeds) -> DataFrame:
     )
 
 
-def row_count_contract(spark: SparkSession, landing: str, expected: dict[str, int] | None = None) -> DataFrame:
+def stored_row_counts(lake: Lake, feeds: LandingFeeds, expected: dict[str, int] | None = None) -> DataFrame:
     """Expected against actual row counts per table; fails the run on a mismatch.
 
-    Without an explicit ``expected`` map, the expectations are the counts of
-    ``predicted_counts``, so the job cross-checks the zone jobs against an
-    independent replay of their rules.
+    The zone tables are counted as they are stored. Without an explicit ``expected`` map,
+    the expectations are the counts of ``predicted_counts``, an independent replay of the
+    zone rules over the landing feeds.
     """
-    feeds, zones = _inputs(spark, landing)
-    actual = c.table_row_counts(all_tables(feeds, zones))
+    actual = c.table_row_counts(all_tables(feeds, stored_zones(lake)))
     if expected is None:
         expected = {r["table_name"]: r["rows"] for r in predicted_counts(feeds).collect()}
     return c.enforce(c.row_count_contract(actual, expected))
 
 
+def row_count_contract(spark: SparkSession, landing: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """Hold the row counts of the landing feeds and the stored zone tables against expected
+    ones. If no run has stored the zone tables yet, they are stored first."""
+    feeds, lake = read_landing(spark, landing), Lake.for_source(spark, landing)
+    if not all(map(lake.exists, JOB_ORDER)):
+        run_jobs(lake, feeds)
+    return stored_row_counts(lake, feeds, expected)
+
+
 def forbidden_columns(spark: SparkSession, landing: str) -> DataFrame:
     """Identifier columns (user, email) per landing and zone table; fails the run if
     the training table has one."""

@@ -17,6 +17,7 @@ from consentlake import schemas
 from consentlake.functions.dates import utc_day
 from consentlake.operators import erasure, snapshot
 from consentlake.operators import zones as z
+from consentlake.plans.refresh import note_full_run, replace_in_place
 from consentlake.plans.zones import JOB_ORDER, ZONE_CTES, build_zones, run_jobs
 from consentlake.sinks.lake import Lake
 from consentlake.sinks.ledger import RunLedger
@@ -43,6 +44,7 @@ def run_landing_to_training(lake: Lake, landing: str, run_id: str | None = None)
             continue
         run_jobs(lake, feeds, upto=name, skip=set(JOB_ORDER[: JOB_ORDER.index(name)]))
         ledger.record(run_id, name, "done")
+    note_full_run(lake, feeds)
     return lake.table("machine_learning_curated")
 
 
@@ -122,7 +124,7 @@ def replace_staged(lake: Lake, df: DataFrame, name: str) -> DataFrame:
     replaced from the staged copy.
     """
     staged = lake.replace(df, f"{name}__staged")
-    return lake.replace(staged, name)
+    return replace_in_place(lake, staged, name)
 
 
 ERASABLE = (("customer_trusted", "email"), ("customers_curated", "email"), ("accelerometer_trusted", "user"))
@@ -150,7 +152,7 @@ def erase_everywhere(lake: Lake, requests: DataFrame, run_id: str,
             ledger.record(run_id, name, "staged", detail)
             state = "staged"
         if state == "staged":
-            lake.replace(lake.table(f"{name}__staged"), name)
+            replace_in_place(lake, lake.table(f"{name}__staged"), name)
             ledger.record(run_id, name, "replaced", detail)
         reports.append(json.loads(detail))
     return spark.createDataFrame(

@@ -66,31 +66,31 @@ def stored_zones(lake: Lake) -> Zones:
 
 def job_customer_trusted(lake: Lake, customer_landing: DataFrame) -> DataFrame:
     """Job 1: store the consenting customer records as ``customer_trusted``."""
-    return lake.replace(z.require_consent(customer_landing), "customer_trusted")
+    return lake.replace(z.require_consent(customer_landing), "customer_trusted", parts=True)
 
 
 def job_accelerometer_trusted(lake: Lake, accelerometer_landing: DataFrame) -> DataFrame:
     """Job 2: gate phone readings on ``customer_trusted`` read back by name."""
     trusted = lake.table("customer_trusted")
-    return lake.replace(z.consent_gate(accelerometer_landing, trusted), "accelerometer_trusted")
+    return lake.replace(z.consent_gate(accelerometer_landing, trusted), "accelerometer_trusted", parts=True)
 
 
 def job_customers_curated(lake: Lake) -> DataFrame:
     """Job 3: keep trusted customers that have a trusted reading."""
     out = z.active_customers(lake.table("customer_trusted"), lake.table("accelerometer_trusted"))
-    return lake.replace(out, "customers_curated")
+    return lake.replace(out, "customers_curated", parts=True)
 
 
 def job_step_trainer_trusted(lake: Lake, step_trainer_landing: DataFrame) -> DataFrame:
     """Job 4: gate device readings on the serials of ``customers_curated``."""
     out = z.device_gate(step_trainer_landing, lake.table("customers_curated"))
-    return lake.replace(out, "step_trainer_trusted")
+    return lake.replace(out, "step_trainer_trusted", parts=True)
 
 
 def store_training_table(lake: Lake, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as the training table; refused before any write if a column
     identifies people."""
-    return lake.replace(refuse_identifiers(rows, "machine_learning_curated"), "machine_learning_curated")
+    return lake.replace(refuse_identifiers(rows, "machine_learning_curated"), "machine_learning_curated", parts=True)
 
 
 def job_machine_learning_curated(lake: Lake) -> DataFrame:

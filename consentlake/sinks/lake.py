@@ -27,6 +27,9 @@ from consentlake.session import checkpoint_dir
 ROOT_CONF = "consentlake.lake.root"
 #: Names one database for all landing folders, so that their batches merge.
 DATABASE_CONF = "consentlake.lake.database"
+#: Partition of a table that grows by parts: the refresh that brought its rows. :meth:`Lake.table`
+#: leaves it out.
+PART = "refresh_id"
 RECORDS = "_tables"
 RECORD_SCHEMA = "table_name string, format string, schema string, partition_by string, options string, recorded_at timestamp"
 
@@ -146,6 +149,8 @@ class Lake:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)}{cols} USING {fmt} LOCATION '{self.location(name)}'"
         )
+        if schema is None and PART in self.spark.table(self.qualified(name)).columns:
+            self._recover_partitions(name)
 
     def names(self) -> list[str]:
         """All stored tables, whichever application stored them."""
@@ -154,11 +159,11 @@ class Lake:
         found = [entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def put_part(self, df: DataFrame, name: str, key: str, value: int) -> None:
+    def put_part(self, df: DataFrame, name: str, value: int, key: str = PART) -> None:
         """Store ``df`` as the partition ``key=value`` of a table, in place of an earlier attempt."""
         df.write.mode("overwrite").parquet(f"{self.location(name)}/{key}={value}")
         if not self._registered(name):
-            if not self._recorded(name):
+            if key != PART and not self._recorded(name):
                 self._record(name, StructType(df.schema.fields).add(key, "long"), "parquet", (key,), None)
             self.attach(name)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION (`{key}` = {value})")
@@ -167,6 +172,10 @@ class Lake:
         """The stored table, attached if an earlier application stored it, and
         its file listing refreshed (another session or application may have
         written since this session last read it)."""
+        return self.parts(name).drop(PART)
+
+    def parts(self, name: str) -> DataFrame:
+        """The stored table with the part that each row came with, if it is kept in parts."""
         self.attach(name)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
@@ -177,8 +186,13 @@ class Lake:
         return {key: recorded[key] for key in ("fmt", "partition_by", "options")}
 
     def replace(self, df: DataFrame, name: str, fmt: str | None = None,
-                partition_by: tuple[str, ...] = (), options: dict | None = None) -> DataFrame:
-        """Replace the table's files and catalog entry with ``df``; return it read back."""
+                partition_by: tuple[str, ...] = (), options: dict | None = None, parts: bool = False) -> DataFrame:
+        """Replace the table's files and catalog entry with ``df``; return it read back.
+
+        With ``parts``, the rows are part 0 of a table that refreshes can add to.
+        """
+        if parts:
+            df, partition_by = df.withColumn(PART, F.lit(0)), (PART,)
         writer = df.write.mode("overwrite").format(fmt or self.fmt).option("path", self.location(name))
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
@@ -186,7 +200,7 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))
         # Also when an earlier version had a record that no longer holds.
-        if partition_by or (fmt or self.fmt) != "parquet" or self._recorded(name):
+        if (partition_by or (fmt or self.fmt) != "parquet" or self._recorded(name)) and not parts:
             self._record(name, self.spark.table(self.qualified(name)).schema, fmt or self.fmt, partition_by, options)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.table(name)

@@ -77,6 +77,20 @@ def read_landing(spark: SparkSession, folder: str) -> LandingFeeds:
     return LandingFeeds(**{feed: read(feed) for feed in ("customer", "accelerometer", "step_trainer")})
 
 
+def read_landing_files(spark: SparkSession, files: dict[str, list[str]]) -> LandingFeeds:
+    """Read some files of each feed, Parquet or JSON lines; a feed without files is empty."""
+
+    def read(feed: str) -> DataFrame:
+        paths = files.get(feed)
+        if not paths:
+            return spark.createDataFrame([], schemas.FEEDS[feed])
+        if paths[0].endswith(".parquet"):
+            return conform(spark.read.parquet(*paths), schemas.FEEDS[feed])
+        return read_feed(spark, paths, feed)[0]
+
+    return LandingFeeds(**{feed: read(feed) for feed in ("customer", "accelerometer", "step_trainer")})
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read any other input table (raw lines, erasure requests) as stored."""
     return spark.read.parquet(table_path(folder, name))

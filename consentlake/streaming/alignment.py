@@ -59,7 +59,7 @@ def align_stream(device: DataFrame, phone: DataFrame, lake: Lake, name: str,
         days = [row["day"] for row in new.select("day").distinct().collect()]
         earlier = arrived.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
         pairs = _pairs(new, new.union(earlier)).union(_pairs(earlier, new))
-        lake.put_part(finish(pairs), name, "batch_id", batch_id)
+        lake.put_part(finish(pairs), name, batch_id, "batch_id")
 
     one = device.select(F.lit(False).alias("from_phone"), F.col("sensorreadingtime").alias("instant"), *DEVICE, *[F.lit(None).cast("double").alias(c) for c in PHONE])
     other = phone.select(F.lit(True).alias("from_phone"), F.col("timestamp").alias("instant"), F.lit(None).cast("string").alias(DEVICE[0]), F.lit(None).cast("int").alias(DEVICE[1]), *PHONE)

@@ -34,7 +34,7 @@ QUARANTINE = "landing_quarantine"
 
 
 def _write_batch(df: DataFrame, lake: Lake, name: str, batch_id: int) -> None:
-    lake.put_part(df, name, "batch_id", batch_id)
+    lake.put_part(df, name, batch_id, "batch_id")
 
 
 def route_batch(lake: Lake):

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from consentlake.operators.checks import CheckFailed
 from consentlake.plans import audits as plans
 from consentlake.plans import zones as zone_plans
+from consentlake.plans.zones import run_jobs
+from consentlake.sinks.lake import Lake
+from consentlake.sources.landing import read_landing
 from tests.conftest import data_dir, duck, rows, same_rows
 
 CASES = [
@@ -60,17 +65,20 @@ def test_estimate_is_within_five_percent(spark):
     assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_row_count_contract_reports_every_table_then_fails(spark):
-    folder = data_dir("sf0.001")
-    report = plans.row_count_contract(spark, folder)
-    assert {r["status"] for r in report.collect()} == {"PASS"}
-    assert report.count() == 8
-    counts = {r["table_name"]: r["rows"] for r in plans.table_row_counts(spark, folder).collect()}
-    wrong = dict(counts, customer_trusted=counts["customer_trusted"] + 1)
+def test_row_count_contract_reports_every_table_then_fails(spark, scratch_dir):
+    feeds = read_landing(spark, data_dir("sf0.001"))
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), "row_counts")
+    run_jobs(lake, feeds)
+    report = plans.stored_row_counts(lake, feeds).collect()
+    assert {r["status"] for r in report} == {"PASS"} and len(report) == 8
     with pytest.raises(CheckFailed) as failure:
-        plans.row_count_contract(spark, folder, expected=wrong)
+        plans.stored_row_counts(lake, feeds, expected={r["table_name"]: r["expected"] + (r["table_name"] == "customer_trusted") for r in report})
     assert "customer_landing" in str(failure.value) and "FAIL" in str(failure.value)
 
+    lake.put_part(lake.table("customers_curated"), "customers_curated", 1)  # its rows twice
+    with pytest.raises(CheckFailed, match="customers_curated"):
+        plans.stored_row_counts(lake, feeds)
+
 
 def test_forbidden_columns_lists_identifiers_and_not_the_training_table(spark):
     got = rows(plans.forbidden_columns(spark, data_dir("sf0.001")))

@@ -3,11 +3,15 @@ run-time splitting of a hot key."""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from consentlake.operators import zones as z
 from consentlake.plans import zones as plans
+from consentlake.plans.stores import landing_to_training_run
+from consentlake.schemas import FEEDS
 from consentlake.sources.landing import read_landing
 from tests.conftest import data_dir
 
@@ -117,7 +121,20 @@ def _all_jobs():
 
 @pytest.mark.parametrize("name,job", _all_jobs(), ids=[n for n, _ in _all_jobs()])
 def test_no_job_plans_a_cross_join_or_python(spark, name, job):
-    df = job(spark, data_dir("sf0.001"))
+    landing = data_dir("sf0.001")
+    if name == "training_run_from_feeds":
+        landing = _json_feeds(spark, landing)
+    if name == "refresh_from_landing":
+        landing_to_training_run(spark, landing)
+    df = job(spark, landing)
     text = plan_text(df)
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in text, (name, forbidden)
+
+
+def _json_feeds(spark, landing: str) -> str:
+    folder = tempfile.mkdtemp(prefix="consentlake-feeds-")
+    feeds = read_landing(spark, landing)
+    for feed in FEEDS:
+        getattr(feeds, feed).write.json(f"{folder}/{feed}")
+    return folder
