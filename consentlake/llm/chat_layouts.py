@@ -80,7 +80,8 @@ def canonical_turns(record: dict) -> list[tuple[str, str]] | None:
         if "[]." in path:
             entries, name = path.split("[].")
             said = role.split("[].")[1]
-            turns += [(ROLES.get(entry.get(said) or "", entry.get(said) or ""), entry.get(name) or "") for entry in record[entries]]
+            names = ROLES if said == "from" else {}
+            turns += [(names.get(entry.get(said) or "", entry.get(said) or ""), entry.get(name) or "") for entry in record[entries]]
         else:
             turns.append((role[1:], "\n".join(filter(None, (record[name] for name in path.split("+"))))))
     return turns

@@ -283,5 +283,5 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     Of a doc_id that repeats, one row stays.
     """
     kept = group_documents(docs, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(kept, docs.doc_id == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, docs.doc_id == kept.kept_id, "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id is null"))

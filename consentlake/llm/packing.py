@@ -121,16 +121,17 @@ class _Stream:
         self.held = len(stream) - begin
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, plain: bool = True) -> DataFrame:
     """One row per piece of a document: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
 
     ``ids`` are little-endian 32-bit integers. Each document ends with ``end_id``; null and
     empty texts have it alone. A sequence's pieces follow each other by ``offset``; it is
-    padded to 1,024 unless its length is a power of two. Repeated rows are packed one by one.
+    padded to 1,024 unless its length is a power of two. Repeated rows are packed one by one. For ``plain`` see
+    :func:`~consentlake.llm.token_ids.encoder`.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, plain)
         stream = _Stream(encode.closing(), TaskContext.get().partitionId())
         end = np.array([end_id], encode.dtype)
 

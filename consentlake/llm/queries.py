@@ -78,7 +78,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Store all documents as token ids and read them back: place, number and checksum."""
     docs = _table(spark, folder, "documents")
-    manifest = token_store.write_tokens(docs, new_folder(spark), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    manifest = token_store.write_tokens(docs, new_folder(spark), tokenizer_file("byte_bpe_50k.json"), end_id=2, plain=False)
     return token_store.read_tokens(spark, manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -106,7 +106,7 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences: each piece's place and checksum."""
-    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0, plain=False)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

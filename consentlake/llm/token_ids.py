@@ -31,12 +31,14 @@ class Encoder(dict):
     follows them. Texts with other white space around their spaces are encoded in one piece.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self._tokenizer.encode_special_tokens = plain
+        special = [] if plain else [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values() if token.special]
+        self._special = re.compile("|".join(special)) if special else None
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._as_bytes = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in _LETTERS + " "}
         self._model = self._tokenizer.model
@@ -69,6 +71,8 @@ class Encoder(dict):
 
     def ids(self, text: str | None) -> np.ndarray:
         """A text's ids; none for null and empty texts."""
+        if self._special and self._special.search(text or ""):
+            return np.frombuffer(self._encode(text), self.dtype)
         first, *words = (text or "").split(" ")
         try:
             if words and (not first or first[-1].isspace()):
@@ -84,8 +88,12 @@ class Encoder(dict):
 
 
 @functools.lru_cache(1)
-def encoder(path: str) -> Encoder:
-    """The process's encoder for a tokenizer file."""
-    encode = Encoder(path)
+def encoder(path: str, plain: bool = True) -> Encoder:
+    """The process's encoder for a tokenizer file.
+
+    With ``plain``, the name of a special token in a text is text like any other, so no
+    document can end a sequence. Otherwise it gives that token.
+    """
+    encode = Encoder(path, plain)
     gc.freeze()  # else every garbage collection walks through all remembered words
     return encode

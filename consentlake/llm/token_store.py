@@ -152,15 +152,16 @@ class Manifest:
         return shard.ids(row) if row >= 0 and shard.keys[row] == doc_id else None
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> Manifest:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, plain: bool = True) -> Manifest:
     """Encode every text, add ``end_id``, and write shards in ascending doc_id order.
 
     Null and empty texts have the end id alone; rows without doc_id come first and can't
     be looked up. Only the name, size and doc_id range of each shard come back to the caller.
+    For ``plain`` see :func:`~consentlake.llm.token_ids.encoder`.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, plain)
         partition, number, shard = TaskContext.get().partitionId(), 0, None
         end = np.array([end_id], encode.dtype)
 

@@ -201,4 +201,5 @@ def read_archives(spark: SparkSession, folder: str, index: DataFrame) -> DataFra
         ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
     ])
     types = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
-    return index.select("bundle", "frame", "offset").repartition("bundle").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, types)
+    bundles = max(1, index.select("bundle").distinct().count())  # one task each; a task per shuffle block would get many
+    return index.select("bundle", "frame", "offset").repartition(bundles, "bundle").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, types)

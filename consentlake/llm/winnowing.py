@@ -1,24 +1,22 @@
-"""Removal of benchmark passages from training documents by winnowed fingerprints.
+"""Benchmark passages in training documents, found by joins of winnowed fingerprints.
 
-Of every window of consecutive 5-word hashes, the smallest is kept as a fingerprint. Two
-texts that share ten words share a whole window, and so the same fingerprint. Only where
-a document's fingerprint is one of the benchmark's are the ten-word windows around it
-looked up, so the search costs little and misses nothing.
+1. Of every window of consecutive 5-word hashes, the smallest is kept as a fingerprint. Two
+   texts that share ten words share a whole window, and so the same fingerprint.
+2. The fingerprints of documents and benchmark items are joined. This leaves few documents.
+3. In these, the ten-word windows around each shared fingerprint are spelled out and joined
+   with the items' own windows, word by word. So hits are exact and none is missed.
 
-The benchmark is taken in blocks of bounded size. Each block is sent to every task and
-costs one pass over the documents, which are never shuffled.
+Items of fewer than ten words are one window, found by the hash of all their words.
+Both tables are worked off in Spark tasks. Copies of a text are searched once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentlake.llm import words as W
@@ -33,8 +31,6 @@ WINDOW = SPAN - GRAM + 1
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _FOLD = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
-RESULT = "struct<n_words:bigint,hits:array<int>,items:array<string>>"
-
 
 def split_words(text: str | None) -> list[str]:
     """Words of letters, digits and non-ASCII characters; A-Z as a-z."""
@@ -57,107 +53,110 @@ def _fingerprints(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
     return at[kept], grams[kept]
 
 
-class Passages:
-    """Windows of benchmark items: exact words to item ids, and the hashes that find them."""
-
-    def __init__(self, items: list[tuple[str, str]]):
-        self.windows: dict[tuple[str, ...], list[str]] = defaultdict(list)
-        hashes: dict[int, set[int]] = defaultdict(set)
-        for item, text in items:
-            words = split_words(text)
-            size = min(SPAN, len(words))
-            for at in range(len(words) - size + 1 if words else 0):
-                self.windows[tuple(words[at : at + size])].append(item)
-        for window in self.windows:
-            found = next(W.blocks(pa.array([" ".join(window)])))
-            found = W.find_words(found, W.ALPHANUMERIC, W.FOLDED)
-            _, grams = _fingerprints(found) if len(window) == SPAN else W.ngrams(found, len(window))
-            hashes[len(window)].update(grams.tolist())
-        self.hashes = {size: np.array(sorted(values), np.uint64) for size, values in hashes.items()}
-
-    def near(self, words: W.Words) -> dict[int, np.ndarray]:
-        """Per window size, the positions where a window may begin."""
-        found = {}
-        for size, values in self.hashes.items():
-            at, grams = _fingerprints(words) if size == SPAN else W.ngrams(words, size)
-            at = at[values[np.minimum(np.searchsorted(values, grams), len(values) - 1)] == grams]
-            if size == SPAN:  # the fingerprint is anywhere in the window
-                at = np.unique((at[:, None] - np.arange(WINDOW)).ravel())
-                at = at[(at >= 0) & (at + SPAN <= len(words.text))]
-                at = at[words.text[at] == words.text[at + SPAN - 1]]
-            if len(at):
-                found[size] = at
-        return found
-
-
-def _search(passages: Passages, texts: pa.Array) -> pa.Array:
-    counts, hits, items = [np.zeros(0, np.int64)], [], []
-    for block in W.blocks(texts):
-        words = W.find_words(block, W.ALPHANUMERIC, W.FOLDED)
-        counts.append(np.bincount(words.text, minlength=len(block)))
-        hit: dict[int, set[int]] = defaultdict(set)
-        item: dict[int, set[str]] = defaultdict(set)
-        first = np.searchsorted(words.text, np.arange(len(block)))
-        for size, starts in passages.near(words).items():
-            for at in starts.tolist():
-                span = block.data[words.start[at] : words.end[at + size - 1]].tobytes().decode("utf-8", "replace")
-                if found := passages.windows.get(tuple(split_words(span))):
-                    text = int(words.text[at])
-                    begin = at - int(first[text])
-                    hit[text].update(range(begin, begin + size))
-                    item[text].update(found)
-        hits += [sorted(hit[row]) if row in hit else [] for row in range(len(block))]
-        items += [sorted(item[row]) if row in item else [] for row in range(len(block))]
-    return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate(counts), pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-        ["n_words", "hits", "items"],
-    )
+def _lists(texts: list[np.ndarray], values: list[np.ndarray], count: int) -> pa.ListArray:
+    """One list per text, of values whose texts are given."""
+    text, value = np.concatenate(texts), np.concatenate(values)
+    order = np.argsort(text, kind="stable")
+    ends = np.searchsorted(text[order], np.arange(count + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value[order].view(np.int64)))
+
+
+def _prints(sizes: list[int]):
+    """Fingerprints of texts, with the hashes of all word sequences of the given sizes."""
+
+    def prints(texts: pa.Array) -> pa.Array:
+        at_text, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for block in W.blocks(texts):
+            words = W.find_words(block, W.ALPHANUMERIC, W.FOLDED)
+            for at, grams in (_fingerprints(words), *(W.ngrams(words, size) for size in sizes)):
+                at_text.append(words.text[at] + block.row)
+                found.append(grams)
+        return _lists(at_text, found, len(texts))
+
+    return arrow_column(prints, "array<bigint>")
+
+
+def _count(texts: pa.Array) -> pa.Array:
+    counts = [np.bincount(W.find_words(block, W.ALPHANUMERIC, W.FOLDED).text, minlength=len(block)) for block in W.blocks(texts)]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
+
+
+def _windows(sizes: list[int]):
+    """Spell out the windows of texts around given fingerprints: position of the first word, words."""
 
+    def windows(texts: pa.Array, prints: pa.Array) -> pa.Array:
+        found = []
+        for text, known in zip(texts, prints, strict=True):
+            block = next(W.blocks(pa.array([text.as_py()])))
+            words, known = W.find_words(block, W.ALPHANUMERIC, W.FOLDED), known.values.to_numpy().view(np.uint64)
+            spelled = split_words(text.as_py())
+            at, grams = _fingerprints(words)
+            # the fingerprint is anywhere in the window
+            first = np.unique((at[np.isin(grams, known)][:, None] - np.arange(WINDOW)).ravel())
+            starts = [(at, SPAN) for at in first[(first >= 0) & (first + SPAN <= len(spelled))].tolist()]
+            for size in sizes:
+                at, grams = W.ngrams(words, size)
+                starts += [(at, size) for at in at[np.isin(grams, known)].tolist()]
+            found.append([{"at": at, "words": " ".join(spelled[at : at + size])} for at, size in starts])
+        return pa.array(found, pa.list_(pa.struct([("at", pa.int32()), ("words", pa.string())])))
 
-def _passage_blocks(benchmark: DataFrame, size: int) -> Iterator[Passages]:
-    """Benchmark items in blocks of up to ``size`` characters (one item at least)."""
-    items: list[tuple[str, str]] = []
-    held = 0
-    rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    for item, text in rows.toLocalIterator():
-        if items and held + len(text) > size:
-            yield Passages(items)
-            items, held = [], 0
-        items.append((item, text))
-        held += len(text)
-    yield Passages(items)
+    return arrow_column(windows, "array<struct<at:int,words:string>>")
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = 2_000_000) -> DataFrame:
+def _item_windows(texts: pa.Array) -> pa.Array:
+    """All windows of benchmark items, and their numbers of words."""
+    found = []
+    for text in texts:
+        words = split_words(text.as_py())
+        size = min(SPAN, len(words))
+        found.append([{"words": " ".join(words[at : at + size]), "size": size} for at in range(len(words) - size + 1 if words else 0)])
+    return pa.array(found, pa.list_(pa.struct([("words", pa.string()), ("size", pa.int32())])))
+
+
+def _key(text: Column) -> list[Column]:
+    """128 bits that stand for a text."""
+    return [F.xxhash64(text).alias("key1"), F.xxhash64(F.lit(1), text).alias("key2")]
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, shortest: int) -> DataFrame:
+    """One row per text with hits: key1, key2, hits, items."""
+    spelled = arrow_column(_item_windows, "array<struct<words:string,size:int>>")
+    windows = stored(
+        benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(spelled("text")).alias("window"))
+        .where(F.col("window.size") >= shortest).groupBy("window.words", "window.size").agg(F.collect_set("item").alias("items"))
+    )
+    sizes = sorted(row.size for row in windows.where(F.col("size") < SPAN).select(F.col("size").alias("size")).distinct().toLocalIterator())
+    wanted = stored(windows.select(F.explode(_prints(sizes)("words")).alias("print")).distinct())
+
+    texts = docs.where("text is not null").select(*_key(F.col("text")), "text")
+    shared = texts.select("key1", "key2", F.explode(_prints(sizes)("text")).alias("print")).join(wanted, "print")
+    known = stored(shared.groupBy("key1", "key2").agg(F.collect_set("print").alias("prints")))
+    near = texts.join(known, ["key1", "key2"]).dropDuplicates(["key1", "key2"])
+    found = near.select("key1", "key2", F.explode(_windows(sizes)("text", "prints")).alias("window")).select("key1", "key2", "window.*").join(windows, "words")
+    covered = F.sequence("at", F.col("at") + F.col("size") - 1)
+    distinct = lambda lists: F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists))))
+    return stored(found.groupBy("key1", "key2").agg(distinct(covered).alias("hits"), distinct("items").alias("items")))
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: ``row`` (its columns), ``n_words``, ``hits`` and ``items``.
 
     ``hits`` are the positions of words inside any occurrence of a ten-word window of a
-    benchmark item, or of a whole item that is shorter; ``items`` are those items' ids.
-    Null texts have no words; items without id or text are left out. Repeated rows are
-    searched one by one.
+    benchmark item, or of a whole item that is shorter; ``items`` are those items' ids as
+    text. Null texts have no words; an item without id counts for hits alone. Repeated rows
+    are all returned.
     """
-    result = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    found = None
-    for passages in _passage_blocks(benchmark, block_chars):
-        if found is not None:
-            result = stored(result)
-        search = arrow_column(lambda texts, passages=passages: _search(passages, texts), RESULT)
-        new = search("text")
-        if found is None:
-            result = result.select("row", "text", new.alias("found"))
-        else:
-            result = result.select("row", "text", "found", new.alias("new")).select(
-                "row", "text",
-                F.struct(
-                    F.col("found.n_words").alias("n_words"),
-                    F.array_union("found.hits", "new.hits").alias("hits"),
-                    F.array_union("found.items", "new.items").alias("items"),
-                ).alias("found"),
-            )
-        found = "found"
-    return result.select("row", "found.n_words", "found.hits", "found.items")
+    found = _hits(docs, benchmark, shortest=1)
+    rows = docs.select(F.struct("*").alias("row"), arrow_column(_count, "bigint")("text").alias("n_words"), *_key(F.col("text")))
+    none = lambda name, kind: F.coalesce(name, F.array().cast(f"array<{kind}>")).alias(name)
+    return rows.join(found, ["key1", "key2"], "left").select("row", "n_words", none("hits", "int"), none("items", "string"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, unchanged."""
-    return find_passages(docs, benchmark).where(F.size("hits") == 0).select("row.*")
+    """The documents without any ten-word passage of the benchmark, unchanged.
+
+    Items of fewer words are left out: their words also meet by chance.
+    """
+    found = _hits(docs, benchmark, shortest=SPAN).select("key1", "key2")
+    rows = docs.select(F.struct("*").alias("row"), *_key(F.col("text")))
+    return rows.join(found, ["key1", "key2"], "left_anti").select("row.*")

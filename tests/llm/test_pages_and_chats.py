@@ -122,7 +122,7 @@ def test_layouts(spark):
 
 
 def test_rows_by_turn(spark):
-    rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, 0, None, "c"), (2, 0, "user", HARD), (1, 1, "assistant", "b")]
+    rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, 0, None, "c"), (2, 0, "user", HARD), (1, 1, "assistant", "b"), (3, 0, "human", "d")]
     records = chat_layouts.records_from_rows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
     found = {row.conv_id: ([(t.role, t.text) for t in row.turns], row.loss_text) for row in chat_layouts.read_formatted(chat_layouts.format_records(records)).collect()}
-    assert found == {1: ([("", "c"), ("user", ""), ("assistant", "b"), ("assistant", "b")], "bb"), 2: ([("user", HARD)], "")}
+    assert found == {1: ([("", "c"), ("user", ""), ("assistant", "b"), ("assistant", "b")], "bb"), 2: ([("user", HARD)], ""), 3: ([("human", "d")], "")}
