@@ -31,9 +31,9 @@ SMALL = 64_000_000
 def neighbours(docs: DataFrame) -> DataFrame:
     """One row per word: piece, position, lang (null: ``und``), word, and the piece's next word."""
     pieces = docs.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(F.translate("text", UPPER, LOWER), r"[.,;:!?\n-\r]")).alias("piece")
+        F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(F.replace("text", F.lit("\t"), F.lit(" ")), r"[.,;:!?\n-\r]")).alias("piece")
     )
-    split = pieces.select("lang", F.monotonically_increasing_id().alias("piece"), F.regexp_extract_all("piece", F.lit(r"[^ \t]+"), F.lit(0)).alias("words"))
+    split = pieces.select("lang", F.monotonically_increasing_id().alias("piece"), F.array_remove(F.split("piece", " "), "").alias("words"))
     pairs = F.posexplode(F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next")))
     return split.select("piece", "lang", pairs.alias("position", "pair")).select("piece", "position", "lang", "pair.word", "pair.next")
 
@@ -81,10 +81,12 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     texts have no words; repeated rows count as often as they occur.
     """
     occurrences = neighbours(docs.select("lang", "text"))
-    counts = stored(occurrences.groupBy("lang", "word").agg(F.count("*").alias("a")))
-    words = stored(counts.where(F.col("a") >= least).withColumn("id", F.monotonically_increasing_id()))
-    sizes = counts.groupBy("lang").agg(F.sum("a").alias("n"))
-    known = _sendable(words.select("lang", "word", "id"))
+    # A-Z count as a-z. It is much less work to fold each spelling once than all texts.
+    spellings = stored(occurrences.groupBy("lang", "word").agg(F.count("*").alias("a")).withColumn("folded", F.translate("word", UPPER, LOWER)))
+    counts = spellings.groupBy("lang", "folded").agg(F.sum("a").alias("a"))
+    words = stored(counts.where(F.col("a") >= least).withColumn("id", F.monotonically_increasing_id())).withColumnRenamed("folded", "word")
+    sizes = spellings.groupBy("lang").agg(F.sum("a").alias("n"))
+    known = _sendable(stored(spellings.select("lang", "word", "folded").join(words.select("lang", F.col("word").alias("folded"), "id"), ["lang", "folded"]).select("lang", "word", "id")))
     following = known.select("lang", F.col("word").alias("next"), F.col("id").alias("right"))
     merged = occurrences.join(known.withColumnRenamed("id", "left"), ["lang", "word"]).join(following, ["lang", "next"])
     merged = merged.select("piece", "position", "left", "right")
