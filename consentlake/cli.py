@@ -37,7 +37,7 @@ JOBS = {
         customer_trusted accelerometer_trusted customers_curated step_trainer_trusted machine_learning_curated consent_gate_semi
         device_gate_semi accelerometer_trusted_no_cutoff customers_curated_no_cutoff step_trainer_trusted_no_cutoff
         machine_learning_curated_no_cutoff step_trainer_trusted_by_trusted_gate machine_learning_curated_by_trusted_gate
-        owner_scoped_alignment device_consent_cutoff machine_learning_curated_sql""",
+        owner_scoped_alignment align_nearest_readings device_consent_cutoff machine_learning_curated_sql""",
     audits: """
         audit_pre_consent audit_inactive_customers audit_gate_loss audit_reused_serials audit_join_fanout audit_bad_birthdays
         readings_at_consent audit_repeated_emails audit_case_mismatched_users audit_orphan_readings audit_unknown_serials

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consentlake.operators import zones as z
 from consentlake.operators.checks import refuse_identifiers
+from consentlake.operators.nearest import align_nearest
 from consentlake.operators.sql import zone_tables_sql
 from consentlake.schemas import TRAINING_COLUMNS
 from consentlake.sinks.lake import Lake
@@ -200,6 +201,13 @@ def owner_scoped_alignment(spark: SparkSession, landing: str) -> DataFrame:
     return z.keep_columns(out, TRAINING_COLUMNS)
 
 
+def align_nearest_readings(spark: SparkSession, landing: str) -> DataFrame:
+    """Device readings with their owners' nearest phone readings, up to half a second away."""
+    feeds = read_landing(spark, landing)
+    zones = build_zones(feeds)
+    return align_nearest(feeds.step_trainer, zones.customers_curated, zones.accelerometer_trusted)
+
+
 def machine_learning_curated_sql(spark: SparkSession, landing: str) -> DataFrame:
     """The training table computed through the Spark SQL forms of the five rules,
     each statement run over named DataFrames."""
@@ -284,3 +292,14 @@ DEVICE_CONSENT_CUTOFF_SQL = (
     f"WITH {ZONE_CTES} SELECT s.* FROM step_trainer_landing s JOIN customers_curated c "
     "ON s.serialnumber = c.serialnumber AND s.sensorreadingtime >= c.sharewithresearchasofdate"
 )
+ALIGN_NEAREST_READINGS_SQL = f"""
+WITH {ZONE_CTES},
+o AS (SELECT DISTINCT serialnumber, email FROM customers_curated),
+p AS (SELECT DISTINCT o.serialnumber, a."timestamp" AS t, a.x, a.y, a.z FROM accelerometer_trusted a JOIN o ON o.email = a."user"),
+d AS (SELECT DISTINCT serialnumber, sensorreadingtime AS s FROM step_trainer_landing),
+m AS (SELECT d.serialnumber, d.s, arg_min(p.t, (abs(p.t - d.s), p.t)) AS t
+      FROM d JOIN p ON d.serialnumber = p.serialnumber AND p.t BETWEEN d.s - 500 AND d.s + 500 GROUP BY d.serialnumber, d.s)
+SELECT r.sensorreadingtime, r.serialnumber, r.distancefromobject, p.x, p.y, p.z, m.t - m.s AS offset_ms
+FROM step_trainer_landing r JOIN m ON r.serialnumber = m.serialnumber AND r.sensorreadingtime = m.s
+JOIN p ON p.serialnumber = m.serialnumber AND p.t = m.t
+"""
