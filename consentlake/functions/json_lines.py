@@ -49,6 +49,11 @@ OUTCOME = f"CASE WHEN {BLANK} THEN 'blank' WHEN {ACCEPTED} THEN 'accepted' ELSE
 # The parse as a generator's only row: nothing that reads ``_w`` is moved below it, so each
 # line is parsed once, whatever filters and columns follow.
 PARSED_ONCE = f"inline(array(struct({WRAPPED} AS _w)))"
+# The line with every number outside a string put in quotes, as written.
+_QUOTED_NUMBERS = (
+    "regexp_replace(value, "
+    """'(?s)\\\\G((?:[^"0-9-]|"(?:[^"\\\\\\\\]|\\\\\\\\.)*+")*+)([-0-9][-+.0-9eE]*+)', '$1"$2"')"""
+)
 FEED = "regexp_extract(path, '^landing/([^/]+)/', 1)"
 NESTED = "(path rlike '/replay/[^/]+$')"
 
@@ -67,9 +72,18 @@ def parse(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.expr(PARSED_ONCE))
 
 
+def _entry(column: str) -> str:
+    return f"try_element_at(filter(map_entries(try_element_at(_w, 1)), e -> lower(e.key) = '{column}'), -1)"
+
+
 def field(column: str) -> str:
     """The JSON value (variant) of the last key spelling ``column`` in any case."""
-    return f"try_element_at(filter(map_entries(try_element_at(_w, 1)), e -> lower(e.key) = '{column}'), -1).value"
+    return f"{_entry(column)}.value"
+
+
+def _number_text(column: str) -> str:
+    """The column's number as the line writes it: ``1.50`` and ``1e5``, not ``1.5`` and ``100000.0``."""
+    return f"try_element_at(cast(try_parse_json({_QUOTED_NUMBERS}) AS map<string,string>), {_entry(column)}.key)"
 
 
 def typed(column: str, data_type: DataType) -> str:
@@ -78,7 +92,9 @@ def typed(column: str, data_type: DataType) -> str:
     kind = f"schema_of_variant({v})"
     text = f"cast({v} AS string)"
     if isinstance(data_type, StringType):
-        return text
+        # A parsed number loses its spelling. Only lines with such a number are read again.
+        respelled = f"{kind} IN ('DOUBLE', 'FLOAT') OR {kind} LIKE 'DECIMAL%' OR ({text} = '0' AND {kind} <> 'STRING')"
+        return f"CASE WHEN {respelled} THEN {_number_text(column)} ELSE {text} END"
     if isinstance(data_type, (LongType, IntegerType)):
         target = data_type.simpleString()
         return (
