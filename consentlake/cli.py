@@ -3,11 +3,13 @@
     python -m consentlake list
     python -m consentlake run JOB --landing FOLDER [--lake ROOT] [--out PATH]
     python -m consentlake step ZONE_TABLE --landing FOLDER --lake ROOT
+    python -m consentlake merge TABLE --landing FOLDER --lake ROOT
 
 ``run`` runs any job of ``consentlake.plans`` or ``consentlake.streaming``
 taking a session and a landing folder (zone jobs build their upstream tables
 first).  ``step`` runs one zone job alone: it reads its upstream tables by
 name from the lake, as stored by earlier applications, and replaces its own.
+``merge`` merges the small files of a stored table that appends have filled.
 Stored tables go to the lake (``--lake`` or the ``consentlake.lake.root``
 setting, else the session's checkpoint folder); ``--out`` also writes the
 result as Parquet.
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from consentlake.plans import accounts, audits, ingest, refresh, steps, stores, zones
 from consentlake.session import build_session
 from consentlake.sinks.lake import Lake
+from consentlake.sinks.merging import merge_small_files
 from consentlake.sources.landing import read_landing
 from consentlake.streaming import alignment as stream_alignment
 from consentlake.streaming import ingest as stream_ingest
@@ -53,7 +56,7 @@ JOBS = {
         profile_json_keys landing_file_inventory late_arrivals arrival_lag_profile register_landing_tables""",
     stores: """
         landing_to_training_run training_run_from_feeds sink_json_append sink_schema_update sink_partitioned sink_replace
-        erase_customers erase_all_zones latest_customer_per_email erasure_audit_trail""",
+        erase_customers erase_all_zones erase_linked_accounts latest_customer_per_email erasure_audit_trail""",
     refresh: "refresh_from_landing",
     stream_zones: "stream_customer_trusted stream_accelerometer_trusted stream_step_trainer_trusted",
     stream_alignment: "stream_training_alignment stream_step_detection",
@@ -87,8 +90,18 @@ def main(argv: list[str] | None = None) -> int:
     step.add_argument("--landing", required=True)
     step.add_argument("--lake", required=True)
     step.add_argument("--master")
+    merge = sub.add_parser("merge", help="merge the small files of a stored, partitioned table")
+    merge.add_argument("table")
+    merge.add_argument("--landing", required=True)
+    merge.add_argument("--lake", required=True)
+    merge.add_argument("--master")
     args = parser.parse_args(argv)
 
+    if args.command == "merge":
+        spark = build_session(f"consentlake-merge-{args.table}", master=args.master, conf={"consentlake.lake.root": args.lake})
+        merge_small_files(Lake.for_source(spark, args.landing), args.table).show(1000, truncate=False)
+        return 0
+
     if args.command == "step":
         spark = build_session(f"consentlake-{args.table}", master=args.master,
                               conf={"consentlake.lake.root": args.lake})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.functions.dates import utc_day
-from consentlake.operators import erasure, snapshot
+from consentlake.operators import erasure, people, snapshot
 from consentlake.operators import zones as z
 from consentlake.plans.refresh import note_full_run, replace_in_place
 from consentlake.plans.zones import JOB_ORDER, ZONE_CTES, build_zones, run_jobs
@@ -198,6 +198,26 @@ def erase_all_zones(spark: SparkSession, landing: str) -> DataFrame:
     return erase_everywhere(lake, requests, run_id=uuid.uuid4().hex)
 
 
+def erase_people(lake: Lake, customer: DataFrame, requests: DataFrame) -> DataFrame:
+    """Erase all accounts of the people behind ``requests`` from the stored trusted customers.
+
+    Returns the erased accounts. What ties each further account to a request is stored as
+    ``erased_account_ties``, before anything is erased.
+    """
+    accounts, ties = people.requested_people(customer, requests)
+    lake.replace(ties, "erased_account_ties")
+    replace_staged(lake, erasure.erase(lake.table("customer_trusted"), accounts.select(F.col("account").alias("email"))), "customer_trusted")
+    return accounts
+
+
+def erase_linked_accounts(spark: SparkSession, landing: str) -> DataFrame:
+    """Erase requesters' further accounts too, told by name and phone or device, and list them all."""
+    lake = Lake.for_source(spark, landing)
+    feeds = read_landing(spark, landing)
+    run_jobs(lake, feeds, upto="customer_trusted")
+    return erase_people(lake, feeds.customer, read_table(spark, landing, "erasure_requests"))
+
+
 # --- snapshot --------------------------------------------------------------------
 
 SNAPSHOT = "customer_latest"

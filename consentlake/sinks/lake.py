@@ -31,6 +31,9 @@ DATABASE_CONF = "consentlake.lake.database"
 #: leaves it out.
 PART = "refresh_id"
 RECORDS = "_tables"
+#: Partitions that lie outside their table's folder. A row without partition ends earlier ones.
+MOVES = "_partition_moves"
+MOVE_SCHEMA = "table_name string, partition string, location string, recorded_at timestamp"
 RECORD_SCHEMA = "table_name string, format string, schema string, partition_by string, options string, recorded_at timestamp"
 
 
@@ -53,6 +56,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.database = database
         self.fmt = fmt
+        self._followed: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/{database}'")
 
     @classmethod
@@ -139,6 +143,12 @@ class Lake:
         The table's record says how; without one, it is plain Parquet, which keeps
         its schema in the files, unless ``schema`` and ``fmt`` say otherwise.
         """
+        self._attach(name, schema, fmt)
+        if name not in self._followed:
+            self._point(name, self._moves(name))
+            self._followed.add(name)
+
+    def _attach(self, name: str, schema: StructType | None, fmt: str | None) -> None:
         if self._registered(name):
             return
         if schema is None and (recorded := self._recorded(name)):
@@ -152,6 +162,39 @@ class Lake:
         if schema is None and PART in self.spark.table(self.qualified(name)).columns:
             self._recover_partitions(name)
 
+    def _moves(self, name: str) -> list[tuple[dict, str]]:
+        """Where the table's moved partitions lie now: the latest note on each counts."""
+        try:
+            notes = self.spark.read.schema(MOVE_SCHEMA).parquet(self.location(MOVES))
+        except AnalysisException:
+            return []
+        found: dict[str, str] = {}
+        for row in notes.where(F.col("table_name") == name).orderBy("recorded_at").collect():  # some per partition
+            if row["partition"] is None:
+                found.clear()
+            else:
+                found[row["partition"]] = row["location"]
+        return [(json.loads(partition), location) for partition, location in found.items()]
+
+    def _note_moves(self, name: str, moves: list[tuple[str | None, str | None]]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(name, *move, now) for move in moves], MOVE_SCHEMA).coalesce(1).write.mode("append").parquet(self.location(MOVES))
+
+    def _point(self, name: str, moves: list[tuple[dict, str]]) -> None:
+        for partition, location in moves:
+            literal = lambda value: "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+            spec = ", ".join(f"`{key}` = {literal(value)}" for key, value in partition.items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION ({spec}) SET LOCATION '{location}'")
+
+    def move_partitions(self, name: str, moves: list[tuple[dict, str]]) -> None:
+        """Let partitions (column to value) be read from other folders from now on.
+
+        One file notes all of them, so they move together for every later application.
+        """
+        self._note_moves(name, [(json.dumps(partition, default=str), location) for partition, location in moves])
+        self._point(name, moves)
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def names(self) -> list[str]:
         """All stored tables, whichever application stored them."""
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.database}")
@@ -193,6 +236,8 @@ class Lake:
         """
         if parts:
             df, partition_by = df.withColumn(PART, F.lit(0)), (PART,)
+        if self._moves(name):
+            self._note_moves(name, [(None, None)])
         writer = df.write.mode("overwrite").format(fmt or self.fmt).option("path", self.location(name))
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
