@@ -50,7 +50,7 @@ JOBS = {
         customers_without_consent preview_rows consenting_emails audit_withdrawn_consent alignment_coverage_per_device
         audit_readings_before_registration consent_cutoff_drop_reasons device_gate_drop_reasons""",
     accounts: "consent_changes repair_device_links",
-    steps: "step_detection_model",
+    steps: "step_detection_model step_feature_windows",
     ingest: """
         ingest_customer_lines ingest_accelerometer_lines ingest_step_trainer_lines quarantine_malformed_lines scan_json_recursive
         profile_json_keys landing_file_inventory late_arrivals arrival_lag_profile register_landing_tables""",

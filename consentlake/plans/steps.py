@@ -8,7 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from consentlake.operators import steps
-from consentlake.plans.zones import run_jobs
+from consentlake.operators.motion import motion_windows
+from consentlake.operators.zones import align_by_owner
+from consentlake.plans.zones import ZONE_CTES, build_zones, run_jobs
 from consentlake.schemas import TRAINING_COLUMNS
 from consentlake.sinks.lake import Lake
 from consentlake.sinks.ledger import RunLedger
@@ -52,3 +54,31 @@ def load_detector(spark: SparkSession, landing: str) -> PipelineModel | None:
         step_detection_model(spark, landing)
     folder = ledger.states(MODEL)["trained"][1]
     return PipelineModel.load(folder) if folder else None
+
+
+def step_feature_windows(spark: SparkSession, landing: str) -> DataFrame:
+    """Movement and distances in the two seconds up to each owner-aligned device reading, with its label."""
+    feeds = read_landing(spark, landing)
+    zones = build_zones(feeds)
+    anchors = align_by_owner(zones.step_trainer_trusted, zones.customers_curated, zones.accelerometer_trusted)
+    windows = motion_windows(anchors, feeds.step_trainer, zones.customers_curated, zones.accelerometer_trusted)
+    return windows.join(steps.agreed_labels(read_table(spark, landing, "step_labels")), ["serialnumber", "sensorreadingtime"], "left")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+STEP_FEATURE_WINDOWS_SQL = f"""
+WITH {ZONE_CTES},
+o AS (SELECT DISTINCT serialnumber AS s, email FROM customers_curated WHERE serialnumber IS NOT NULL),
+p AS (SELECT o.s, a."timestamp" AS t, sqrt(x * x + y * y + z * z) AS m
+      FROM (SELECT DISTINCT "user", "timestamp", x, y, z FROM accelerometer_trusted) a JOIN o ON o.email = a."user"),
+d AS (SELECT DISTINCT serialnumber AS s, sensorreadingtime AS t, distancefromobject AS cm FROM step_trainer_landing),
+k AS (SELECT DISTINCT d.s, d.t FROM d JOIN p ON d.s = p.s AND d.t = p.t),
+f AS (SELECT k.s, k.t, count(p.t) AS n, avg(m) AS mean, min(m) AS low, max(m) AS high
+      FROM k JOIN p ON p.s = k.s AND p.t > k.t - 2000 AND p.t <= k.t GROUP BY k.s, k.t),
+g AS (SELECT k.s, k.t, count(d.t) AS n, avg(nullif(cm, -1)) AS mean
+      FROM k JOIN d ON d.s = k.s AND d.t > k.t - 2000 AND d.t <= k.t GROUP BY k.s, k.t),
+l AS (SELECT serialnumber AS s, sensorreadingtime AS t, min(is_step) AS is_step FROM step_labels
+      WHERE is_step IS NOT NULL GROUP BY 1, 2 HAVING min(is_step) = max(is_step))
+SELECT s, t, f.n, g.n, f.mean, f.low, f.high, g.mean, l.is_step FROM f JOIN g USING (s, t) LEFT JOIN l USING (s, t)
+"""

@@ -21,6 +21,7 @@ INPUT_TABLES = [
     "step_trainer_landing",
     "landing_lines",
     "erasure_requests",
+    "step_labels",
 ]
 
 

@@ -32,11 +32,11 @@ def test_equals_plain_python(spark):
     records = [
         (pick(None, f"u{n % 90}@x.test", f" U{n % 90}@X.test "), pick(None, "", f"Name {rng.randrange(12)}", f"name {rng.randrange(12)} "),
          pick(None, "", f"+1 {rng.randrange(12)}", f"1{rng.randrange(12)}"), pick(None, "", f"s{rng.randrange(20)}", "shared"))
-        for n in range(160)
+        for n in range(400)
     ]
-    asked = [("U3@x.test",), ("u4@x.test ",), ("u4@x.test",), ("nobody@x.test",), (None,)]
+    requested = {f"u{n}@x.test" for n in range(3, 90, 8)}
+    asked = [("U3@x.test",), ("nobody@x.test",), (None,), *[(f"{account} ",) for account in requested]]
     rows, person = _persons(records)
-    requested = {"u3@x.test", "u4@x.test"}
     wanted = {person[account] for account in requested & set(person)}
     expected = {(a, p, a in requested, sum(row[0] == a for row in rows)) for a, p in person.items() if p in wanted}
     people, ties = requested_people(spark.createDataFrame(records, COLUMNS), spark.createDataFrame(asked, "email string"))
