@@ -1,54 +1,193 @@
 """Phrases whose words keep company, mined with sorted relations of their occurrences.
 
-1. Texts are split into pieces, between punctuation marks and line ends, as no phrase
-   crosses these. Words are counted, and frequent ones get a number.
-2. Neighbouring frequent words of a piece make the first stored relation of occurrences:
-   piece, position, and the numbers of both words.
-3. Occurrences are counted by phrase, and only those of frequent phrases go on. The relation
-   is then merged with itself: an occurrence and the one at the next position of its piece
-   make an occurrence of a phrase that is one word longer. This repeats for each length.
-
-Both inputs of that merge are the same relation in the same order, so it is one pass with
-a window of two rows. A phrase is known by the two phrases it was merged from, each by the
-number that its own level's table gives it; so keys stay short, and counts are exact.
+1. Words are counted, and frequent ones get a number. No phrase crosses a punctuation mark
+   or line end.
+2. The occurrences of frequent words are a relation sorted by text and position. It is merged
+   with itself: an occurrence and the one at the next position of its piece make an occurrence
+   of a phrase that is one word longer. These are counted by phrase, over all texts.
+3. The next length merges only the occurrences of phrases that turned out to be frequent, and
+   so on for each length.
+
+The relation of a text is made anew from the text for each length, in the task that reads it.
+So occurrences are neither stored nor shuffled, only counts are. A phrase is known by the
+numbers of its words, packed into as few 64-bit keys as they need, and its count is exact.
+Words are matched to their numbers by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentlake.llm.storage import stored
+from consentlake.llm import words as W
+from consentlake.llm.files import open_folder
+from consentlake.llm.storage import new_folder, stored
+from consentlake.llm.vectorized import arrow_column
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Bytes that no phrase crosses, and bytes of words.
+ENDS = np.isin(W.BYTE, list(b".,;:!?\n\v\f\r"))
+INSIDE = ~ENDS & ~np.isin(W.BYTE, list(b" \t"))
+#: Each byte with A-Z as a-z.
+SMALL = np.where((W.BYTE >= 0x41) & (W.BYTE <= 0x5A), W.BYTE + 32, W.BYTE).astype(np.uint8)
 
+#: Occurrences that a task counts at once, and counts that it hands over at once.
+PENDING, HANDED = 1 << 22, 1 << 18
+#: Occurrences per partition of the counts.
+PER_PARTITION = 2_000_000
+#: Most bits of a sieve, 32 MB. A fuller one lets more rare phrases through to be counted.
+SIEVE_BITS = 1 << 28
 
-#: Bytes of a table of frequent words or phrases up to which every task gets all of it.
-#: A larger one is joined by sorting.
-SMALL = 64_000_000
 
+def _find(block: W.Block, seeds: np.ndarray) -> W.Words:
+    """The words of a block; the hashes differ by language, which ``seeds`` gives for each text."""
+    words = W.find_words(block, INSIDE, W.FOLDED)
+    words.hash = W.mix(words.hash ^ seeds[block.row + words.text])
+    return words
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """One row per word: piece, position, lang (null: ``und``), word, and the piece's next word."""
-    pieces = docs.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(F.replace("text", F.lit("\t"), F.lit(" ")), r"[.,;:!?\n-\r]")).alias("piece")
-    )
-    split = pieces.select("lang", F.monotonically_increasing_id().alias("piece"), F.array_remove(F.split("piece", " "), "").alias("words"))
-    pairs = F.posexplode(F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next")))
-    return split.select("piece", "lang", pairs.alias("position", "pair")).select("piece", "position", "lang", "pair.word", "pair.next")
+
+def _seeds(seeds: pa.Array) -> np.ndarray:
+    return seeds.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct words by language: lang, word (A-Z as a-z), n."""
+    for batch in batches:
+        seeds = _seeds(batch["seed"])
+        for block in W.blocks(batch["text"]):
+            words = _find(block, seeds)
+            _, first, count = np.unique(words.hash, return_index=True, return_counts=True)
+            start, size = words.start[first], words.end[first] - words.start[first]
+            ends = np.concatenate(([0], np.cumsum(size)))
+            data = SMALL[block.data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]]
+            text = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
+            yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(block.row + words.text[first])), text, pa.array(count)], ["lang", "word", "n"])
+
+
+def _hashes(words: pa.Array, seeds: pa.Array) -> pa.Array:
+    """The hash of each word, given the seed of its language."""
+    found = [_find(block, _seeds(seeds)).hash for block in W.blocks(words)]
+    return pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(folder: str) -> np.ndarray:
+    """The sorted hashes of all frequent words; a word's number is its place here."""
+    system, path = open_folder(folder)
+    return np.sort(pq.read_table(path, filesystem=system, columns=["hash"])["hash"].to_numpy().view(np.uint64))
+
+
+def _numbers(folder: str, hashes: np.ndarray) -> np.ndarray:
+    """The numbers of words; -1 for rare ones."""
+    known = _vocabulary(folder)
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
+
+
+def _packed(number: np.ndarray, at: np.ndarray, length: int, bits: int) -> list[np.ndarray]:
+    """Keys of the phrases at the given positions: as many numbers in each as 63 bits hold."""
+    keys = []
+    for step in range(length):
+        if step % (63 // bits):
+            keys[-1] = keys[-1] << bits | number[at + step]
+        else:
+            keys.append(number[at + step])
+    return keys
 
 
-def _frequent(relation: DataFrame, least: int) -> DataFrame:
-    """Phrases with enough occurrences: left, right, number of occurrences ``a``, and ``id``."""
-    counts = relation.groupBy("left", "right").agg(F.count("*").alias("a")).where(F.col("a") >= least)
-    return stored(counts.withColumn("id", F.monotonically_increasing_id()))
+def _unpacked(length: int, bits: int) -> Column:
+    """The numbers in the columns ``key0``, ``key1`` and so on."""
+    each = 63 // bits
+    last = lambda step: min(step - step % each + each, length) - 1
+    return F.array(*[F.shiftright(f"key{step // each}", bits * (last(step) - step)).bitwiseAND(F.lit(2**bits - 1)) for step in range(length)])
 
 
-def _sendable(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is measured to be small."""
-    text = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
-    size = table.agg(F.coalesce(F.sum(sum(text, F.lit(40))), F.lit(0))).first()[0]
-    return F.broadcast(table) if size <= SMALL else table
+def _place(keys: list[np.ndarray], size: int) -> np.ndarray:
+    """The bit of a sieve that stands for a phrase."""
+    value = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        value = W.mix(value ^ W.mix(key.view(np.uint64) + np.uint64(1)))
+    return (value & np.uint64(size - 1)).view(np.int64)
+
+
+@lru_cache(maxsize=4)
+def _sieve(folder: str, size: int) -> np.ndarray:
+    system, path = open_folder(folder)
+    rows = pq.read_table(path, filesystem=system, columns=["at", "bits"])
+    bits = np.zeros(size // 64, np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
+
+
+def _make_sieve(level: DataFrame, keys: list[str]) -> tuple[str, int]:
+    """Store a bit array that has the bits of all phrases of ``level``; return its folder and size."""
+    size = min(SIEVE_BITS, 1 << (16 * level.count() + 64).bit_length())
+    place = arrow_column(lambda *values: pa.array(_place([value.to_numpy() for value in values], size)), "bigint")
+    folder = new_folder(level.sparkSession)
+    placed = level.select(place(*keys).alias("place"))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    placed.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).write.parquet(folder)
+    return folder, size
+
+
+def _counted(keys: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct keys and how often each occurs."""
+    if len(keys) == 1:
+        found, count = np.unique(keys[0], return_counts=True)
+        return [found], count
+    order = np.lexsort(keys)
+    keys = [key[order] for key in keys]
+    new = np.concatenate(([True], np.any([key[1:] != key[:-1] for key in keys], axis=0)))[: len(order)]
+    first = np.flatnonzero(new)
+    return [key[first] for key in keys], np.diff(np.append(first, len(order)))
+
+
+def _count_phrases(vocabulary: str, sieves: list[tuple[str, int]], length: int, bits: int):
+    """Count the phrases of ``length`` words whose parts are frequent: their keys and n."""
+
+    def occurrences(block: W.Block, seeds: np.ndarray) -> list[np.ndarray]:
+        words = _find(block, seeds)
+        number = _numbers(vocabulary, words.hash)
+        # Both grow along the block, so the sum is equal only within a piece of one text.
+        piece = np.cumsum(ENDS[block.data])[words.start] + words.text
+        at = np.flatnonzero(number >= 0)
+        for size in range(2, length + 1):
+            at = at[:-1][at[1:] == at[:-1] + 1]  # the next position is there as well
+            at = at[piece[at] == piece[at + size - 1]]
+            keys = _packed(number, at, size, bits)
+            if size < length:
+                folder, room = sieves[size - 2]
+                place = _place(keys, room)
+                at = at[_sieve(folder, room)[place >> 6] >> (place & 63) & 1 == 1]
+        return keys
+
+    def counts(pending: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, count = _counted([np.concatenate(parts) for parts in zip(*pending, strict=True)])
+        for first in range(0, len(count), HANDED):
+            part = [pa.array(values[first : first + HANDED]) for values in (*keys, count)]
+            yield pa.RecordBatch.from_arrays(part, [*(f"key{at}" for at in range(len(keys))), "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, waiting = [], 0
+        for batch in batches:
+            seeds = _seeds(batch["seed"])
+            for block in W.blocks(batch["text"]):
+                pending.append(occurrences(block, seeds))
+                waiting += len(pending[-1][0])
+                if waiting >= PENDING:
+                    yield from counts(pending)
+                    pending, waiting = [], 0
+        if pending:
+            yield from counts(pending)
+
+    return count
 
 
 def _named(level: DataFrame, below: DataFrame) -> DataFrame:
@@ -80,30 +219,35 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     left out if a longer one has at least ``share`` percent of its occurrences. Null and empty
     texts have no words; repeated rows count as often as they occur.
     """
-    occurrences = neighbours(docs.select("lang", "text"))
-    # A-Z count as a-z. It is much less work to fold each spelling once than all texts.
-    spellings = stored(occurrences.groupBy("lang", "word").agg(F.count("*").alias("a")).withColumn("folded", F.translate("word", UPPER, LOWER)))
-    counts = spellings.groupBy("lang", "folded").agg(F.sum("a").alias("a"))
-    words = stored(counts.where(F.col("a") >= least).withColumn("id", F.monotonically_increasing_id())).withColumnRenamed("folded", "word")
-    sizes = spellings.groupBy("lang").agg(F.sum("a").alias("n"))
-    known = _sendable(stored(spellings.select("lang", "word", "folded").join(words.select("lang", F.col("word").alias("folded"), "id"), ["lang", "folded"]).select("lang", "word", "id")))
-    following = known.select("lang", F.col("word").alias("next"), F.col("id").alias("right"))
-    merged = occurrences.join(known.withColumnRenamed("id", "left"), ["lang", "word"]).join(following, ["lang", "next"])
-    merged = merged.select("piece", "position", "left", "right")
-    nothing = F.array().cast("array<bigint>")
-    below = words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", nothing.alias("firsts"), nothing.alias("rests"))
+    spark = docs.sparkSession
+    lang = F.coalesce("lang", F.lit("und"))
+    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
+    counts = texts.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("a"))
+    # The rare words of a language become one row without word.
+    counts = stored(counts.groupBy("lang", F.when(F.col("a") >= least, F.col("word")).alias("word")).agg(F.sum("a").alias("a")))
+    sizes = counts.groupBy("lang").agg(F.sum("a").alias("n"))
+    vocabulary = new_folder(spark)
+    counts.where("word is not null").withColumn("hash", arrow_column(_hashes, "bigint")("word", F.xxhash64("lang"))).write.parquet(vocabulary)
+    words = spark.read.parquet(vocabulary)
+    frequent, total = words.agg(F.count("*"), F.coalesce(F.sum("a"), F.lit(0))).first()
+    bits = max(1, frequent.bit_length())
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PER_PARTITION)
 
-    found = []
-    neighbour = Window.partitionBy("piece").orderBy("position")
+    number = arrow_column(lambda hashes: pa.array(_numbers(vocabulary, hashes.to_numpy().view(np.uint64))), "bigint")
+    nothing = F.array().cast("array<bigint>")
+    below = stored(words.select(
+        F.array(number("hash")).alias("id"), "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", nothing.alias("firsts"), nothing.alias("rests"),
+    ))
+    found, sieves = [], []
     for length in range(2, longest + 1):
-        if length > 2:
-            relation = merged.join(_sendable(level.drop("a")), ["left", "right"]).select("piece", "position", "id")
-            merged = relation.select(
-                "piece", "position", F.col("id").alias("left"), F.lead("id").over(neighbour).alias("right"), F.lead("position").over(neighbour).alias("next"),
-            ).where(F.col("next") == F.col("position") + 1).select("piece", "position", "left", "right")
+        keys = [f"key{at}" for at in range(-(-length // (63 // bits)))]
+        columns = ", ".join(f"{name} bigint" for name in (*keys, "n"))
+        occurring = texts.select("seed", "text").mapInArrow(_count_phrases(vocabulary, list(sieves), length, bits), columns)
+        # Tasks have counted already, so rows go straight to where they are summed.
+        level = stored(occurring.repartition(partitions, *keys).groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least))
         if length < longest:
-            merged = stored(merged)
-        level = _frequent(merged, least)
+            sieves.append(_make_sieve(level, keys))
+        level = level.select(_unpacked(length, bits).alias("id"), "a").select("id", "a", F.slice("id", 1, length - 1).alias("left"), F.slice("id", 2, length - 1).alias("right"))
         below = stored(_named(level, below))
         if found:  # a phrase's most frequent extension by one word
             longer = level.select("a", F.explode(F.array("left", "right")).alias("id")).groupBy("id").agg(F.max("a").alias("longer"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from consentlake.llm import byte_shards, collocations, lexical_search
+from consentlake.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, query string, row string, shard string"
 
@@ -109,6 +110,25 @@ def test_phrases(docs, empty, longest):
     assert collocations.mine_phrases(empty, longest=longest).count() == 0
 
 
+def test_phrases_move_counts_only(docs, monkeypatch):
+    """However many words are frequent, their occurrences are neither stored nor joined."""
+    rows = []
+    monkeypatch.setattr(collocations, "stored", lambda frame: rows.append((kept := stored(frame)).count()) or kept)
+    repeated = docs.limit(0).union(docs.sparkSession.createDataFrame([(n, "c1 c2 c3 " * 500, "en", "x", "y", "z") for n in range(40)], SCHEMA))
+    assert collocations.mine_phrases(repeated).count() == 3
+    assert max(rows) <= 4
+
+
+def test_phrases_of_several_keys():
+    number, bits = np.arange(2**30, 2**30 + 9), 31
+    keys = collocations._packed(number, np.array([0, 5, 0]), 3, bits)
+    assert len(keys) == 2
+    (first, second), count = collocations._counted(keys)
+    assert sorted(zip(first.tolist(), second.tolist(), count.tolist(), strict=True)) == [
+        (2**30 + at << bits | 2**30 + at + 1, 2**30 + at + 2, times) for at, times in ((0, 2), (5, 1))
+    ]
+
+
 def test_best_phrases(docs):
     found = collocations.top_phrases(docs, count=5, least=4).collect()
     expected = _phrases([(text, ["und", "de", "en"][n % 3]) for n, text in enumerate(_texts())], 3, 4)
