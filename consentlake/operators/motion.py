@@ -28,7 +28,9 @@ def motion_windows(anchors: DataFrame, device: DataFrame, curated: DataFrame, ph
     line = lambda rows, at, which, magnitude, away: rows.select(
         "serialnumber", F.col(at).alias("at"), F.lit(which).alias("which"), column("double", "magnitude", magnitude), column("double", "distance", away)
     )
-    moved = phone.select("user", "timestamp", "x", "y", "z").where("timestamp is not null").distinct().join(owners, "user")
+    # Dealt by instant as well, or one task would hold all distinct readings of a busy account.
+    taken = phone.select("user", "timestamp", "x", "y", "z").where("timestamp is not null").repartition("user", "timestamp").distinct()
+    moved = taken.join(owners, "user")
     measured = device.select("serialnumber", "sensorreadingtime", "distancefromobject").dropna(subset=["serialnumber", "sensorreadingtime"]).distinct()
     readings = line(moved, "timestamp", "phone", size, F.lit(None)).union(line(measured, "sensorreadingtime", "device", F.lit(None), distance))
     stretch = lambda at: at - F.pmod(at, F.lit(STRETCH))

@@ -208,13 +208,14 @@ def align_by_owner(device: DataFrame, curated: DataFrame, phone: DataFrame) -> D
         phone["user"].alias("_p_user"), phone["timestamp"].alias("_p_time"),
         phone["x"].alias("_p_x"), phone["y"].alias("_p_y"), phone["z"].alias("_p_z"),
     )
-    owned = device.join(owners, device["serialnumber"] == owners["_o_serial"], "inner")
-    joined = owned.join(
-        p, (owned["_o_email"] == p["_p_user"]) & (owned["sensorreadingtime"] == p["_p_time"]), "inner"
+    # Phone readings meet their few accounts first: a device on many records would meet them all.
+    owned = p.join(owners, p["_p_user"] == owners["_o_email"], "inner")
+    joined = device.join(
+        owned, (device["serialnumber"] == owned["_o_serial"]) & (device["sensorreadingtime"] == owned["_p_time"]), "inner"
     )
     return joined.select(
-        *[joined[f"`{c}`"] for c in STEP_TRAINER_COLUMNS],
-        p["_p_x"].alias("x"), p["_p_y"].alias("y"), p["_p_z"].alias("z"),
+        *_own(device, STEP_TRAINER_COLUMNS),
+        owned["_p_x"].alias("x"), owned["_p_y"].alias("y"), owned["_p_z"].alias("z"),
     )
 
 

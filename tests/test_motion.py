@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from consentlake import schemas
+from consentlake.operators.zones import align_by_owner
 from consentlake.operators import motion
 from consentlake.plans import steps
 from tests.conftest import data_dir, duck, same_rows
@@ -24,3 +26,10 @@ def test_windows_reach_across_stretches_and_leave_out_their_first_instant(spark)
     curated = spark.createDataFrame([("u", "s"), ("u", "s"), (None, "s"), ("v", None)], "email string, serialnumber string")
     found = motion.motion_windows(device.where(f"sensorreadingtime = {start}"), device, curated, phone).collect()
     assert [tuple(row) for row in found] == [("s", start, 3, 3, 3.0, 1.0, 5.0, 5.0)]
+
+
+def test_a_shared_device_does_not_meet_all_its_records_twice(spark):
+    device = spark.createDataFrame([], schemas.STEP_TRAINER)
+    found = align_by_owner(device, spark.createDataFrame([], schemas.CUSTOMER), spark.createDataFrame([], schemas.ACCELEROMETER))
+    join = found._jdf.queryExecution().analyzed().children().apply(0)
+    assert join.nodeName() == "Join" and "Join" not in join.children().apply(0).toString()
