@@ -35,10 +35,13 @@ PHONE = ["x", "y", "z"]
 ARRIVAL = "from_phone boolean, instant bigint, serialnumber string, distancefromobject int, x double, y double, z double"
 
 
-def _pairs(device: DataFrame, phone: DataFrame) -> DataFrame:
-    device = device.where("not from_phone").select(F.col("instant").alias("sensorreadingtime"), *DEVICE)
-    phone = phone.where("from_phone").select(F.col("instant").alias("sensorreadingtime"), *PHONE)
-    return device.join(phone, "sensorreadingtime").select(*schemas.TRAINING_COLUMNS)
+def _pairs(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Pairs of arrivals of which at least one came with the batch. Each reading is moved once."""
+    new = F.col("batch_id") == batch_id
+    device = arrived.where("not from_phone").select(F.col("instant").alias("sensorreadingtime"), *DEVICE, new.alias("new_device"))
+    phone = arrived.where("from_phone").select(F.col("instant").alias("taken"), *PHONE, new.alias("new_phone"))
+    met = (F.col("sensorreadingtime") == F.col("taken")) & (F.col("new_device") | F.col("new_phone"))
+    return device.join(phone, met).select(*schemas.TRAINING_COLUMNS)
 
 
 def align_stream(device: DataFrame, phone: DataFrame, lake: Lake, name: str,
@@ -57,8 +60,7 @@ def align_stream(device: DataFrame, phone: DataFrame, lake: Lake, name: str,
         new = arrived.where(F.col("batch_id") == batch_id)
         # One number per day that the batch touches, so that only these days are read.
         days = [row["day"] for row in new.select("day").distinct().collect()]
-        earlier = arrived.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-        pairs = _pairs(new, new.union(earlier)).union(_pairs(earlier, new))
+        pairs = _pairs(arrived.where((F.col("batch_id") <= batch_id) & F.col("day").isin(days)), batch_id)
         lake.put_part(finish(pairs), name, batch_id, "batch_id")
 
     one = device.select(F.lit(False).alias("from_phone"), F.col("sensorreadingtime").alias("instant"), *DEVICE, *[F.lit(None).cast("double").alias(c) for c in PHONE])

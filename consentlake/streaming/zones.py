@@ -124,7 +124,10 @@ def append_phone_readings(spark: SparkSession, landing: str) -> Lake:
 
 def append_device_readings(spark: SparkSession, landing: str) -> Lake:
     """Gate newly landed device readings on the curated customers; return the lake that holds them."""
-    curated = run_jobs(Lake.for_source(spark, landing), read_landing(spark, landing), upto="customers_curated")
+    batch, feeds = Lake.for_source(spark, landing), read_landing(spark, landing)
+    trusted = run_jobs(batch, feeds, upto="customer_trusted")
+    # Only the readings' users and instants are needed here, so the readings aren't stored again.
+    curated = batch.replace(z.active_customers(trusted, z.consent_gate(feeds.accelerometer, trusted)), "customers_curated", parts=True)
     lake = gate_lake(spark, landing, curated.select("serialnumber"))
     src = read_stream(spark, landing, schemas.STEP_TRAINER, "step_trainer_landing", max_files_per_trigger=FILES_PER_BATCH)
     run_to_completion(start_append(step_trainer_trusted_stream(src, curated), lake, "step_trainer_trusted"))

@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from consentlake.streaming import alignment
 from consentlake import schemas
 from consentlake.plans import ingest as ingest_plans
 from consentlake.plans import zones as zone_plans
 from consentlake.sinks.lake import Lake
 from consentlake.sources.landing import read_landing
-from consentlake.streaming import alignment
 from consentlake.streaming import ingest as si
 from consentlake.streaming import zones as sz
 from tests.conftest import data_dir, rows
@@ -146,3 +146,8 @@ def test_replayed_batches_do_not_duplicate(spark, scratch_dir):
     customers = sz.read_stream(spark, folder, schemas.CUSTOMER, "customer_landing")
     sz.run_to_completion(sz.start_append(sz.customer_trusted_stream(customers), lake, "ct"))
     assert rows(lake.table("ct")) == first
+
+
+def test_a_batch_is_paired_in_one_join(spark):
+    arrived = spark.createDataFrame([], f"{alignment.ARRIVAL}, batch_id bigint, day bigint")
+    assert alignment._pairs(arrived, 3)._jdf.queryExecution().analyzed().toString().count("Join") == 1
