@@ -62,9 +62,11 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words that lie in benchmark passages, and the items these come from."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = winnowing.find_passages(docs, _table(spark, folder, "benchmark"))
-    return found.select(
-        "row.doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+    # Each column is used once here, so the optimizer sees that the join needs no texts.
+    counted = found.select("row.doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"), "items")
+    return counted.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 

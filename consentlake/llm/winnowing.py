@@ -147,9 +147,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are all returned.
     """
     found = _hits(docs, benchmark, shortest=1)
-    rows = docs.select(F.struct("*").alias("row"), arrow_column(_count, "bigint")("text").alias("n_words"), *_key(F.col("text")))
+    # Columns stay apart until after the join, so that it moves only those the caller reads.
+    own = {column: f"row_{at}" for at, column in enumerate(docs.columns)}
+    rows = docs.select(*[F.col(f"`{column}`").alias(name) for column, name in own.items()], arrow_column(_count, "bigint")("text").alias("n_words"), *_key(F.col("text")))
     none = lambda name, kind: F.coalesce(name, F.array().cast(f"array<{kind}>")).alias(name)
-    return rows.join(found, ["key1", "key2"], "left").select("row", "n_words", none("hits", "int"), none("items", "string"))
+    joined = rows.join(found, ["key1", "key2"], "left").select(*own.values(), "n_words", none("hits", "int"), none("items", "string"))
+    return joined.select(F.struct(*[F.col(name).alias(column) for column, name in own.items()]).alias("row"), "n_words", "hits", "items")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
