@@ -47,8 +47,12 @@ ACCEPTED = (
 )
 OUTCOME = f"CASE WHEN {BLANK} THEN 'blank' WHEN {ACCEPTED} THEN 'accepted' ELSE 'rejected' END"
 # The parse as a generator's only row: nothing that reads ``_w`` is moved below it, so each
-# line is parsed once, whatever filters and columns follow.
-PARSED_ONCE = f"inline(array(struct({WRAPPED} AS _w)))"
+# line is parsed once, whatever filters and columns follow. It is made in a column below the
+# generator, since Spark takes a generator's output to be no larger than its input. Without
+# that column, typed rows would seem far smaller than they are, and a join would collect a
+# whole feed on the driver to broadcast it.
+PARSED = f"{WRAPPED} AS _parsed"
+PARSED_ONCE = "inline(array(struct(_parsed AS _w)))"
 # The line with every number outside a string put in quotes, as written.
 _QUOTED_NUMBERS = (
     "regexp_replace(value, "
@@ -69,7 +73,7 @@ def parse(lines: DataFrame) -> DataFrame:
     is made here so that results don't depend on who built the session.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return lines.select("*", F.expr(PARSED_ONCE))
+    return lines.select("*", F.expr(PARSED)).select("*", F.expr(PARSED_ONCE)).drop("_parsed")
 
 
 def _entry(column: str) -> str:

@@ -96,8 +96,8 @@ def register_landing_tables(spark: SparkSession, landing: str) -> DataFrame:
         name = f"{feed}_landing"
         spark.sql(
             f"CREATE VIEW IF NOT EXISTS `{db}`.`{name}` AS SELECT {', '.join(j.typed_columns(schema))} "
-            f"FROM (SELECT value, {j.PARSED_ONCE} FROM `{db}`.`{LINES_TABLE}` "
-            f"WHERE startswith(path, 'landing/{feed}/')) WHERE {j.ACCEPTED}"
+            f"FROM (SELECT value, {j.PARSED_ONCE} FROM (SELECT value, {j.PARSED} FROM `{db}`.`{LINES_TABLE}` "
+            f"WHERE startswith(path, 'landing/{feed}/'))) WHERE {j.ACCEPTED}"
         )
         counts.append(spark.table(f"`{db}`.`{name}`").agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))

@@ -49,6 +49,6 @@ def declare_feed_folder(spark: SparkSession, database: str, feed: str, folder: s
     )
     spark.sql(
         f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {', '.join(j.typed_columns(schemas.FEEDS[feed]))} "
-        f"FROM (SELECT value, {j.PARSED_ONCE} FROM {raw}) WHERE {j.ACCEPTED}"
+        f"FROM (SELECT value, {j.PARSED_ONCE} FROM (SELECT value, {j.PARSED} FROM {raw})) WHERE {j.ACCEPTED}"
     )
     return view

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from consentlake.operators import zones
 from consentlake.operators.sql import zone_tables_sql
 from consentlake.plans import zones as plans
 from consentlake.sources import json_files
@@ -49,3 +50,19 @@ def test_declared_feed_folder_is_typed_and_repeatable(spark, scratch_dir):
     got = {tuple(r) for r in spark.table(view).collect()}
     assert got == {("a@x", 10, 0.5, -1.0, 2.5), ("b@x", 11, None, None, None)}
     assert spark.table(view).columns == ["user", "timestamp", "x", "y", "z"]
+
+
+def test_a_feed_of_json_lines_is_not_broadcast_as_if_it_were_small(spark, scratch_dir):
+    # Made-up device readings, about twenty times as large as what may be broadcast.
+    top = os.path.join(scratch_dir, "step_trainer")
+    spark.range(3000).selectExpr("id AS sensorReadingTime", "concat('serial-', id) AS serialNumber", "1 AS distanceFromObject").write.json(top)
+    view = json_files.declare_feed_folder(spark, "feed_size_test", "step_trainer", top)
+    customers = spark.range(1_000_000).selectExpr("concat('serial-', id) AS serialnumber")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        for readings in (json_files.read_feed(spark, top, "step_trainer")[0], spark.table(view)):
+            plan = zones.device_gate(readings, customers)._jdf.queryExecution().executedPlan().toString()
+            assert "Broadcast" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
